@@ -21,30 +21,38 @@ from pyspark.sql import functions as F
 _HOUR = r"(?:[01]\d|2[0-3])"
 _MIN = r"[0-5]\d"
 # Groups: 1-3 extended date, 4-6 basic date, 7-10 extended time (hh, mm, ss, fraction),
-# 11-14 basic time (hh, mm, ss, fraction).
+# 11-14 basic time (hh, mm, ss, fraction).  Year 0000 does not exist.
 ISO_PATTERN = (
-    r"^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
+    r"^(?:(?!0000)(\d{4})-(\d{2})-(\d{2})|(?!0000)(\d{4})(\d{2})(\d{2}))"
     r"(?:."
     rf"(?:({_HOUR})(?::({_MIN})(?::({_MIN})(?:[.,](\d{{1,9}}))?)?)?"
     rf"|({_HOUR})({_MIN})({_MIN})(?:[.,](\d{{1,9}}))?)"
     rf"(?:Z|[+-]{_HOUR}:{_MIN})?"
     r")?$"
 )
-_CANONICAL = "$1$4-$2$5-$3$6|$7$11|$8$12|$9$13|$10$14"
+# Canonical form with empty slots for absent parts: "yyyy-MM-dd hh:mm:ss.f".
+_CANONICAL = "$1$4-$2$5-$3$6 $7$11:$8$12:$9$13.$10$14"
+# Fill absent parts in order (hour, minute, second, fraction), then keep 6 fraction digits.
+_FILLS = [
+    (r" :", " 00:"),
+    (r"::", ":00:"),
+    (r":\.", ":00."),
+    (r"\.$", ".0"),
+    (r"(\.\d{6})\d+$", "$1"),
+]
 
 
 def parse_iso_timestamp(text: Column | str) -> Column:
-    """Parse ISO-8601 text to ``timestamp_ntz``; NULL for NULL or text outside the grammar."""
+    """Parse ISO-8601 text to ``timestamp_ntz``; NULL for NULL or text outside the grammar.
+
+    One chain of rewrites, each reading the previous one once, so the
+    expression stays linear in size however often it is used.
+    """
     s = F.col(text) if isinstance(text, str) else text
-    parts = F.split(F.regexp_replace(s, ISO_PATTERN, _CANONICAL), r"\|")
-    date = parts.getItem(0)
-    hh = F.coalesce(F.nullif(parts.getItem(1), F.lit("")), F.lit("00"))
-    mm = F.coalesce(F.nullif(parts.getItem(2), F.lit("")), F.lit("00"))
-    ss = F.coalesce(F.nullif(parts.getItem(3), F.lit("")), F.lit("00"))
-    frac = F.rpad(F.substring(parts.getItem(4), 1, 6), 6, "0")
-    canonical = F.concat(date, F.lit(" "), hh, F.lit(":"), mm, F.lit(":"), ss, F.lit("."), frac)
-    ok = s.rlike(ISO_PATTERN) & ~date.startswith("0000")
-    return F.when(ok, canonical.try_cast("timestamp_ntz"))
+    canonical = F.regexp_replace(s, ISO_PATTERN, _CANONICAL)
+    for pattern, replacement in _FILLS:
+        canonical = F.regexp_replace(canonical, pattern, replacement)
+    return F.when(s.rlike(ISO_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 
 def iso_text(ts: Column | str) -> Column:

@@ -26,71 +26,117 @@ ENVELOPE_TIMESTAMPS = [
 ]
 
 
-def timestamp_value(v: Column) -> Column:
-    """Parse a JSON timestamp member: only strings parse; anything else is NULL."""
-    return F.when(json_kind(v) == "string", parse_iso_timestamp(F.variant_get(v, "$", "string")))
+# Members of a document that validation and mapping read.
+DOCUMENT_MEMBERS = [
+    "envelopeId",
+    "status",
+    "emailSubject",
+    "sender",
+    "voidedReason",
+    "recipients",
+    *[field for field, _ in ENVELOPE_TIMESTAMPS],
+]
 
 
-def is_bad_timestamp(v: Column) -> Column:
-    """A truthy value that is not a string, which the sync cannot read as a time."""
-    return (json_kind(v) != "string") & is_truthy(v)
+def m(name: str) -> str:
+    """Column holding document member ``name`` as VARIANT after ``classify_documents``."""
+    return f"m_{name}"
 
 
-def envelope_stage_reason(v: Column | str = "v") -> Column:
-    """Reason an envelope document is rejected at the envelope stage, or NULL when it is accepted."""
+def timestamp_text(v: Column | str) -> Column:
+    """The text of a JSON timestamp member when it is a string; NULL otherwise."""
     v = F.col(v) if isinstance(v, str) else v
-    doc_kind = json_kind(v)
-    id_kind = json_kind(member(v, "envelopeId"))
-    sender_kind = json_kind(member(v, "sender"))
-    bad_ts = None
-    for field, _ in ENVELOPE_TIMESTAMPS:
-        cond = is_bad_timestamp(member(v, field))
-        bad_ts = cond if bad_ts is None else (bad_ts | cond)
-    return (
-        F.when(doc_kind != "object", F.lit("not_object"))
-        .when(id_kind.isin("absent", "null"), F.lit("missing_id"))
-        .when((sender_kind != "absent") & (sender_kind != "object"), F.lit("bad_sender"))
-        .when(bad_ts, F.lit("bad_timestamp"))
-    )
+    return F.when(json_kind(v) == "string", F.variant_get(v, "$", "string"))
 
 
-def document_envelope_id(v: Column | str = "v") -> Column:
-    """The document's envelopeId as text, NULL for non-objects and absent or null ids."""
+def timestamp_value(v: Column | str) -> Column:
+    """Parse a JSON timestamp member: only strings parse; anything else is NULL."""
+    return parse_iso_timestamp(timestamp_text(v))
+
+
+def is_bad_timestamp(v: Column | str) -> Column:
+    """A truthy value that is not a string, which the sync cannot read as a time."""
     v = F.col(v) if isinstance(v, str) else v
-    return F.when(json_kind(v) == "object", json_text(member(v, "envelopeId")))
+    return (json_kind(v) != "string") & is_truthy(v)
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:
-    """Add ``envelope_id`` and ``envelope_reason`` (NULL when the document is accepted)."""
-    return docs.withColumn("envelope_id", document_envelope_id("v")).withColumn(
-        "envelope_reason", envelope_stage_reason("v")
+    """Validate documents at the envelope stage.
+
+    Adds ``is_object``, ``envelope_id`` (the envelopeId as text) and
+    ``envelope_reason`` (NULL when accepted).  Members are extracted once into
+    columns and then inspected, so no check re-walks the document; only the
+    results are kept, which keeps a cached batch small.
+    """
+    keep = list(docs.columns)
+    members = docs.select(
+        *keep,
+        F.try_variant_get("v", "$", "map<string,variant>").isNotNull().alias("is_object"),
+        *[member("v", name).alias(m(name)) for name in DOCUMENT_MEMBERS],
+    )
+    bad_ts = None
+    for field, _ in ENVELOPE_TIMESTAMPS:
+        cond = is_bad_timestamp(m(field))
+        bad_ts = cond if bad_ts is None else (bad_ts | cond)
+    kinds = members.select(
+        "*",
+        json_kind(m("envelopeId")).alias("_k_id"),
+        json_kind(m("sender")).alias("_k_sender"),
+        bad_ts.alias("_bad_ts"),
+    )
+    reason = (
+        F.when(~F.col("is_object"), F.lit("not_object"))
+        .when(F.col("_k_id").isin("absent", "null"), F.lit("missing_id"))
+        .when((F.col("_k_sender") != "absent") & (F.col("_k_sender") != "object"), F.lit("bad_sender"))
+        .when(F.col("_bad_ts"), F.lit("bad_timestamp"))
+    )
+    return kinds.select(
+        *keep,
+        "is_object",
+        F.when(F.col("is_object"), json_text(m("envelopeId"))).alias("envelope_id"),
+        reason.alias("envelope_reason"),
     )
-
-
-def envelope_columns(v: Column | str, as_of) -> list[Column]:
-    """The fourteen typed envelope columns of an accepted document (``raw_json`` excluded)."""
-    v = F.col(v) if isinstance(v, str) else v
-    sender = member(v, "sender")
-    ts = {col: timestamp_value(member(v, field)) for field, col in ENVELOPE_TIMESTAMPS}
-    return [
-        json_text(member(v, "envelopeId")).alias("envelope_id"),
-        json_text(member(v, "status")).alias("status"),
-        json_text(member(v, "emailSubject")).alias("subject"),
-        json_text(member(sender, "userName")).alias("sender_name"),
-        json_text(member(sender, "email")).alias("sender_email"),
-        *[ts[c].alias(c) for _, c in ENVELOPE_TIMESTAMPS],
-        json_text(member(v, "voidedReason")).alias("void_reason"),
-        hours_between(ts["sent_at"], ts["completed_at"]).alias("hours_to_sign"),
-    ]
 
 
 def map_envelopes(classified: DataFrame, as_of) -> DataFrame:
-    """Accepted documents as envelope rows, repeats kept, with their arrival order."""
-    return classified.where(F.col("envelope_reason").isNull()).select(
+    """Accepted documents as envelope rows, repeats kept, with their arrival order.
+
+    ``synced_at`` is ``as_of``; with ``as_of=None`` it is the document's own
+    fetch time, which is what a replay of one run per listing stamps.
+    """
+    accepted = classified.where(F.col("envelope_reason").isNull()).select(
+        *ARRIVAL, "envelope_id", "doc", *[member("v", name).alias(m(name)) for name in DOCUMENT_MEMBERS]
+    )
+    texts = accepted.select(
         *ARRIVAL,
-        *envelope_columns("v", as_of),
+        "envelope_id",
+        json_text(m("status")).alias("status"),
+        json_text(m("emailSubject")).alias("subject"),
+        member(m("sender"), "userName").alias("_sender_name"),
+        member(m("sender"), "email").alias("_sender_email"),
+        *[timestamp_text(m(field)).alias(f"_t_{col}") for field, col in ENVELOPE_TIMESTAMPS],
+        json_text(m("voidedReason")).alias("void_reason"),
         F.col("doc").alias("raw_json"),
-        F.lit(as_of).cast("timestamp_ntz").alias("synced_at"),
+    )
+    typed = texts.select(
+        *ARRIVAL,
+        "envelope_id",
+        "status",
+        "subject",
+        json_text("_sender_name").alias("sender_name"),
+        json_text("_sender_email").alias("sender_email"),
+        *[parse_iso_timestamp(f"_t_{col}").alias(col) for _, col in ENVELOPE_TIMESTAMPS],
+        "void_reason",
+        "raw_json",
+    )
+    return typed.select(
+        *ARRIVAL,
+        "envelope_id", "status", "subject", "sender_name", "sender_email",
+        *[col for _, col in ENVELOPE_TIMESTAMPS],
+        "void_reason",
+        hours_between("sent_at", "completed_at").alias("hours_to_sign"),
+        "raw_json",
+        (F.col("fetched_at") if as_of is None else F.lit(as_of).cast("timestamp_ntz")).alias("synced_at"),
     )
 
 
@@ -98,15 +144,15 @@ def parse_feed_timestamps(docs: DataFrame) -> DataFrame:
     """One row per object document and envelope timestamp member: raw text, parsed value, error flag."""
     fields = F.array(*[F.lit(f) for f, _ in ENVELOPE_TIMESTAMPS])
     values = F.array(*[member("v", f) for f, _ in ENVELOPE_TIMESTAMPS])
-    objects = docs.where(json_kind("v") == "object")
+    objects = docs.where(F.try_variant_get("v", "$", "map<string,variant>").isNotNull())
     exploded = objects.select(
         *ARRIVAL, F.explode(F.arrays_zip(fields.alias("field"), values.alias("value"))).alias("z")
-    )
-    value = F.col("z.value")
-    return exploded.select(
+    ).select(*ARRIVAL, F.col("z.field").alias("field"), F.col("z.value").alias("value"))
+    staged = exploded.select(
         *ARRIVAL,
-        F.col("z.field").alias("field"),
-        json_text(value).alias("raw"),
-        timestamp_value(value).alias("parsed"),
-        is_bad_timestamp(value).alias("error"),
+        "field",
+        json_text("value").alias("raw"),
+        timestamp_text("value").alias("_text"),
+        is_bad_timestamp("value").alias("error"),
     )
+    return staged.select(*ARRIVAL, "field", "raw", parse_iso_timestamp("_text").alias("parsed"), "error")

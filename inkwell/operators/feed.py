@@ -59,6 +59,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _items(parsed_pages: DataFrame) -> Column:
+    """Documents paired with their texts in one array, so exploding copies each document once
+    instead of carrying the whole page's texts into every output row."""
+    texts = F.coalesce(F.col("texts"), F.array_repeat(F.lit(None).cast("string"), F.size("docs")))
+    return F.when(F.col("docs").isNotNull(), F.arrays_zip(F.col("docs").alias("v"), texts.alias("text")))
+
+
 def explode_documents(parsed_pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per document of every page whose envelopes member is an array.
 
@@ -79,11 +86,10 @@ def explode_documents(parsed_pages: DataFrame, keep_pages: bool = False) -> Data
     exploded = parsed_pages.select(
         "fetched_at",
         "start_position",
-        "texts",
         *extra,
-        explode("docs").alias("position", "v"),
-    )
-    text = F.element_at("texts", F.col("position") + 1)
+        explode(_items(parsed_pages)).alias("position", "item"),
+    ).select("*", F.col("item.v").alias("v"), F.col("item.text").alias("_text"))
+    text = F.col("_text")
     is_object = F.try_variant_get("v", "$", "map<string,variant>").isNotNull()
     doc = F.when(is_object & text.isNotNull(), text).otherwise(F.coalesce(F.to_json("v"), F.lit("null")))
     out = exploded.select(

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member
-from inkwell.operators.documents import is_bad_timestamp, timestamp_value
+from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member, parse_iso_timestamp
+from inkwell.operators.documents import is_bad_timestamp, m, timestamp_text
 from inkwell.operators.feed import ARRIVAL
 
 # Recipient arrays of a collection, in the order the sync reads them (array_rank 0..3).
@@ -45,53 +45,62 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 
 def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``source`` (embedded, fetched or missing), ``collection`` (JSON text) and ``cv`` (VARIANT)."""
-    with_member = docs.withColumn("_rv", member("v", "recipients"))
-    with_flag = with_member.withColumn("_embedded", is_truthy("_rv"))
-    embedded_v = F.col("_rv")
+    """Add ``source`` (embedded, fetched or missing), ``collection`` (JSON text) and ``cv`` (VARIANT).
+
+    Takes classified documents (with ``m_recipients``).  Only envelopes whose
+    documents need the fallback look up a response, and the response side is
+    reduced to one row per envelope id before the join.
+    """
+    with_member = docs.withColumn(m("recipients"), member("v", "recipients"))
+    with_flag = with_member.withColumn("_embedded", is_truthy(m("recipients")))
     need = with_flag.where(~F.col("_embedded")).select("envelope_id").distinct()
-    # Only envelopes that need a fallback look it up; the response side is one row per id.
     wanted = latest_responses(responses.join(need, "envelope_id", "left_semi"))
     joined = with_flag.join(wanted, "envelope_id", "left")
     fetched = F.col("response_body").isNotNull()
+    embedded = F.col("_embedded")
     return joined.select(
-        *[c for c in docs.columns],
-        F.when(F.col("_embedded"), F.lit("embedded"))
-        .when(fetched, F.lit("fetched"))
-        .otherwise(F.lit("missing"))
-        .alias("source"),
-        F.when(F.col("_embedded"), F.to_json(embedded_v))
-        .when(fetched, F.col("response_body"))
-        .alias("collection"),
-        F.when(F.col("_embedded"), embedded_v)
-        .when(fetched, F.try_parse_json("response_body"))
-        .alias("cv"),
+        *docs.columns,
+        F.when(embedded, F.lit("embedded")).when(fetched, F.lit("fetched")).otherwise(F.lit("missing")).alias("source"),
+        F.when(embedded, F.to_json(m("recipients"))).when(fetched, F.col("response_body")).alias("collection"),
+        F.when(embedded, F.col(m("recipients"))).when(fetched, F.try_parse_json("response_body")).alias("cv"),
     )
 
 
-def _elements(cv: Column) -> Column:
-    """All elements of the four arrays as structs (array_rank, array_position, x)."""
-    parts = []
-    for rank, name in enumerate(RECIPIENT_ARRAYS):
-        arr = F.coalesce(
-            F.try_variant_get(cv, f"$.{name}", "array<variant>"),
-            F.array().cast("array<variant>"),
-        )
-        parts.append(F.transform(arr, _tag(rank)))
-    return F.concat(*parts)
-
-
 def _tag(rank: int):
+    """Tag each element of array ``rank`` with its position and the members validation reads."""
+
     def tag(x: Column, i: Column) -> Column:
-        return F.struct(F.lit(rank).alias("array_rank"), i.alias("array_position"), x.alias("x"))
+        return F.struct(
+            F.lit(rank).alias("array_rank"),
+            i.alias("array_position"),
+            x.alias("x"),
+            F.try_variant_get(x, "$", "map<string,variant>").isNotNull().alias("is_object"),
+            *[member(x, field).alias(field) for field, _ in RECIPIENT_TIMESTAMPS],
+            member(x, "routingOrder").alias("routingOrder"),
+        )
 
     return tag
 
 
-def routing_order(x: Column) -> Column:
+def _checked(e: Column) -> Column:
+    """Per element: whether a timestamp is a truthy non-string, and the routing order (NULL if unreadable)."""
+    bad = None
+    for field, _ in RECIPIENT_TIMESTAMPS:
+        cond = is_bad_timestamp(e[field])
+        bad = cond if bad is None else (bad | cond)
+    return F.struct(
+        e["array_rank"].alias("array_rank"),
+        e["array_position"].alias("array_position"),
+        e["x"].alias("x"),
+        e["is_object"].alias("is_object"),
+        bad.alias("bad_ts"),
+        routing_order(e["routingOrder"]).alias("routing_order"),
+    )
+
+
+def routing_order(r: Column) -> Column:
     """routingOrder as an integer: 0 when absent, numbers truncated toward zero, integer text parsed.
     NULL marks a value that cannot be read (null, empty, non-integer text, containers)."""
-    r = member(x, "routingOrder")
     kind = json_kind(r)
     text = F.variant_get(r, "$", "string")
     return (
@@ -102,64 +111,84 @@ def routing_order(x: Column) -> Column:
     )
 
 
-def recipient_stage_reason(source: Column, cv: Column, elements: Column) -> Column:
-    """First recipient-stage problem of a document's collection, or NULL."""
+def classify_recipients(with_collections: DataFrame) -> DataFrame:
+    """Validate each document's collection at the recipient stage.
+
+    Adds ``elements`` (every element of the four arrays with its rank, position
+    and checks) and ``recipient_reason`` (NULL when every recipient can be
+    written).  The checks run per document with higher-order functions, so
+    validation needs no shuffle.
+    """
+    arrays = with_collections.select(
+        "*",
+        F.try_variant_get("cv", "$", "map<string,variant>").isNotNull().alias("_cv_object"),
+        *[F.variant_get("cv", f"$.{name}", "variant").alias(f"_a_{name}") for name in RECIPIENT_ARRAYS],
+    )
     arrays_bad = None
-    for name in RECIPIENT_ARRAYS:
-        kind = json_kind(F.variant_get(cv, f"$.{name}", "variant"))
+    parts = []
+    for rank, name in enumerate(RECIPIENT_ARRAYS):
+        kind = json_kind(f"_a_{name}")
         cond = (kind != "absent") & (kind != "array")
         arrays_bad = cond if arrays_bad is None else (arrays_bad | cond)
-    not_object = F.exists(elements, lambda e: json_kind(e["x"]) != "object")
-
-    def bad_ts(e: Column) -> Column:
-        out = None
-        for field, _ in RECIPIENT_TIMESTAMPS:
-            cond = is_bad_timestamp(member(e["x"], field))
-            out = cond if out is None else (out | cond)
-        return out
-
-    return (
-        F.when(source == "missing", F.lit("missing_recipients"))
-        .when(cv.isNull() | (json_kind(cv) != "object"), F.lit("bad_recipients"))
-        .when(arrays_bad, F.lit("bad_recipients"))
-        .when(not_object, F.lit("bad_recipients"))
-        .when(F.exists(elements, bad_ts), F.lit("bad_timestamp"))
-        .when(F.exists(elements, lambda e: routing_order(e["x"]).isNull()), F.lit("bad_routing_order"))
+        arr = F.coalesce(F.try_variant_get(f"_a_{name}", "$", "array<variant>"), F.array().cast("array<variant>"))
+        parts.append(F.transform(arr, _tag(rank)))
+    tagged = arrays.select(
+        *with_collections.columns,
+        "_cv_object",
+        arrays_bad.alias("_arrays_bad"),
+        F.when(F.col("_cv_object"), F.concat(*parts)).alias("_tagged"),
     )
-
-
-def classify_recipients(with_collections: DataFrame) -> DataFrame:
-    """Add ``elements`` and ``recipient_reason`` (NULL when every recipient can be written)."""
-    cv = F.col("cv")
-    elements = F.when(F.col("cv").isNotNull() & (json_kind(cv) == "object"), _elements(cv))
-    out = with_collections.withColumn("elements", elements)
-    return out.withColumn("recipient_reason", recipient_stage_reason(F.col("source"), cv, F.col("elements")))
+    checked = tagged.select("*", F.transform("_tagged", _checked).alias("elements"))
+    reason = (
+        F.when(F.col("source") == "missing", F.lit("missing_recipients"))
+        .when(~F.col("_cv_object"), F.lit("bad_recipients"))
+        .when(F.col("_arrays_bad"), F.lit("bad_recipients"))
+        .when(F.exists("elements", lambda e: ~e["is_object"]), F.lit("bad_recipients"))
+        .when(F.exists("elements", lambda e: e["bad_ts"]), F.lit("bad_timestamp"))
+        .when(F.exists("elements", lambda e: e["routing_order"].isNull()), F.lit("bad_routing_order"))
+    )
+    return checked.select(*with_collections.columns, "elements", reason.alias("recipient_reason"))
 
 
 def flatten_recipients(classified: DataFrame) -> DataFrame:
     """One typed row per recipient of every document without a recipient-stage rejection."""
     ok = classified.where(F.col("recipient_reason").isNull())
-    exploded = ok.select(*ARRIVAL, "envelope_id", F.explode("elements").alias("e"))
-    x = F.col("e.x")
-    ts = {col: timestamp_value(member(x, field)) for field, col in RECIPIENT_TIMESTAMPS}
-    return exploded.select(
+    exploded = ok.select(*ARRIVAL, "envelope_id", F.explode("elements").alias("e")).select(
         *ARRIVAL,
+        "envelope_id",
         F.col("e.array_rank").cast("int").alias("array_rank"),
         F.col("e.array_position").cast("int").alias("array_position"),
-        "envelope_id",
-        json_text(member(x, "recipientId")).alias("recipient_id"),
-        json_text(member(x, "name")).alias("name"),
-        json_text(member(x, "email")).alias("email"),
-        json_text(member(x, "roleName")).alias("role_name"),
-        json_text(member(x, "status")).alias("status"),
-        routing_order(x).alias("routing_order"),
-        ts["sent_at"].alias("sent_at"),
-        ts["delivered_at"].alias("delivered_at"),
-        ts["signed_at"].alias("signed_at"),
-        ts["declined_at"].alias("declined_at"),
-        json_text(member(x, "declinedReason")).alias("decline_reason"),
-        hours_between(ts["sent_at"], ts["signed_at"]).alias("hours_to_sign"),
+        F.col("e.routing_order").alias("routing_order"),
+        *[member("e.x", name).alias(f"_{name}") for name in _TEXT_MEMBERS],
+        *[member("e.x", field).alias(f"_{field}") for field, _ in RECIPIENT_TIMESTAMPS],
+    )
+    texts = exploded.select(
+        *ARRIVAL, "array_rank", "array_position", "envelope_id", "routing_order",
+        *[json_text(f"_{name}").alias(col) for name, col in _TEXT_MEMBERS.items()],
+        *[timestamp_text(f"_{field}").alias(f"_t_{col}") for field, col in RECIPIENT_TIMESTAMPS],
+    )
+    typed = texts.select(
+        *ARRIVAL, "array_rank", "array_position", "envelope_id", "routing_order",
+        *_TEXT_MEMBERS.values(),
+        *[parse_iso_timestamp(f"_t_{col}").alias(col) for _, col in RECIPIENT_TIMESTAMPS],
     )
+    return typed.select(
+        *ARRIVAL, "array_rank", "array_position", "envelope_id",
+        "recipient_id", "name", "email", "role_name", "status", "routing_order",
+        "sent_at", "delivered_at", "signed_at", "declined_at", "decline_reason",
+        hours_between("sent_at", "signed_at").alias("hours_to_sign"),
+    )
+
+
+# Recipient text members and the columns they fill.
+_TEXT_MEMBERS = {
+    "recipientId": "recipient_id",
+    "name": "name",
+    "email": "email",
+    "roleName": "role_name",
+    "status": "status",
+    "declinedReason": "decline_reason",
+}
 
 
 def lookup_latest_response(lookups: DataFrame, responses: DataFrame) -> DataFrame:

@@ -115,10 +115,12 @@ def apply_batch(
     responses: DataFrame,
     as_of,
     batch_id: int | None = None,
+    before_commit=None,
 ) -> DataFrame:
     """Merge the documents of ``pages`` into the store's latest state and commit a new version.
 
-    Order of writes: recipients, envelopes, rejects, sync_state (the cursor), then
+    Order of writes: recipients, envelopes, rejects, sync_state (the cursor), any
+    extra tables ``before_commit(version, previous_state, batch)`` writes, then
     the commit row.  Returns this run's counters as a one-row DataFrame.
     """
     state = store.current()
@@ -130,6 +132,8 @@ def apply_batch(
         store.write_rejects(version, batch.rejects)
         counts = batch.counts()
         store.write_sync_state(version, advance_cursor(state.sync_state, as_of))
+        if before_commit is not None:
+            before_commit(version, state, batch)
         store.commit(version, as_of, batch_id)
     finally:
         batch.release()
@@ -142,11 +146,16 @@ def incremental_sync(
     responses: DataFrame,
     as_of,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    before_commit=None,
 ) -> DataFrame:
     """One sync run: pages at or after the cursor (inclusive, whole seconds) are merged and the cursor
-    becomes ``as_of``.  Returns the envelopes table after the run."""
+    becomes ``as_of``.  Returns the envelopes table after the run.
+
+    A run that stops before its commit leaves the previous version readable;
+    running it again with the same input and ``as_of`` rewrites the same version.
+    """
     bound = cursor_bound(store, as_of, lookback_days)
-    apply_batch(store, changed_since(pages, bound), responses, as_of)
+    apply_batch(store, changed_since(pages, bound), responses, as_of, before_commit=before_commit)
     return store.current().envelopes
 
 
@@ -167,10 +176,36 @@ def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, fro
 
 
 def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Replay every listing in fetch order, one run per listing with ``as_of`` = its fetched_at.
+    """Rebuild the tables from an empty store as if every listing had been applied in fetch order,
+    one run per listing with ``as_of`` = its fetched_at.
+
+    Replaying N listings as N runs rewrites both tables N times.  Because each run
+    is a last-arrival-wins merge, the replay has a closed form: one merge of all
+    documents in arrival order, where each row's ``synced_at`` is the fetch time of
+    the listing that last wrote it, ids follow first arrival, and the cursor ends
+    at the last listing.  That single pass is what runs here.
+    """
+    state = store.current()
+    version = store.next_version()
+    batch = prepare_batch(pages, responses, None)
+    last_listing = pages.agg(F.max("fetched_at")).first()[0]
+    try:
+        store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
+        store.write_envelopes(version, upsert_envelopes(state.envelopes, batch.envelope_rows))
+        store.write_rejects(version, batch.rejects)
+        cursor = state.sync_state if last_listing is None else advance_cursor(state.sync_state, last_listing)
+        store.write_sync_state(version, cursor)
+        store.commit(version, last_listing)
+    finally:
+        batch.release()
+    return store.current().envelopes
+
+
+def replay_listings(store: SyncStore, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Apply every listing as its own run, in fetch order (one merge and one cursor write each).
 
-    The loop is over listings (one per fetch time), not over rows; each step is a
-    distributed merge of that listing's pages.
+    Gives the same tables as ``rebuild_from_history``; useful to audit a short
+    history run by run.  The loop is over listings, not rows.
     """
     listings = [r[0] for r in pages.select("fetched_at").distinct().orderBy("fetched_at").collect()]
     for fetched_at in listings:
