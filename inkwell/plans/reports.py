@@ -410,3 +410,177 @@ def approx_distinct_recipients(recipients: DataFrame, envelopes: DataFrame, lg_c
         F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)).cast("bigint").alias("distinct_emails"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same reports written as plain SQL over tables named envelopes and
+# recipients (DuckDB dialect), used to cross-check the DataFrame versions.
+# Means and rates use the same integer arithmetic as the DataFrame code.
+
+_FLAG_SUMS_SQL = """
+    sum(CASE WHEN status = 'completed' THEN 1 ELSE 0 END)::BIGINT"""
+_MEAN_SQL = """
+    CASE WHEN count(hours_to_sign) = 0 THEN NULL ELSE
+      sign(sum(round(hours_to_sign * 100)::BIGINT))
+      * ((2 * abs(sum(round(hours_to_sign * 100)::BIGINT)) + 10 * count(hours_to_sign))
+         // (20 * count(hours_to_sign)))::DOUBLE / 10.0 + 0.0 END"""
+
+ENVELOPE_DETAIL_SQL = """
+SELECT envelope_id, subject, status, sender_name, sender_email, created_at, sent_at, delivered_at,
+       completed_at, voided_at, void_reason, hours_to_sign,
+       CASE WHEN status = 'completed' THEN 1 ELSE 0 END AS is_completed,
+       CASE WHEN status = 'voided' THEN 1 ELSE 0 END AS is_voided,
+       CASE WHEN status = 'declined' THEN 1 ELSE 0 END AS is_declined,
+       CASE WHEN status IN ('sent', 'delivered') THEN 1 ELSE 0 END AS is_pending,
+       strftime(created_at, '%Y-%m') AS year_month,
+       synced_at
+FROM envelopes
+"""
+
+RECIPIENT_DETAIL_SQL = """
+SELECT r.envelope_id, r.name AS recipient_name, r.email AS recipient_email, r.role_name,
+       r.status AS recipient_status, r.routing_order, r.sent_at, r.delivered_at, r.signed_at,
+       r.declined_at, r.decline_reason, r.hours_to_sign, e.subject, e.sender_name,
+       e.status AS envelope_status, e.created_at AS envelope_created_at
+FROM recipients r JOIN envelopes e ON e.envelope_id = r.envelope_id
+"""
+
+HEADLINE_FIGURES_SQL = f"""
+SELECT count(*)::BIGINT AS total_envelopes,
+       {_FLAG_SUMS_SQL} AS total_completed,
+       sum(CASE WHEN status = 'voided' THEN 1 ELSE 0 END)::BIGINT AS total_voided,
+       sum(CASE WHEN status = 'declined' THEN 1 ELSE 0 END)::BIGINT AS total_declined,
+       sum(CASE WHEN status IN ('sent', 'delivered') THEN 1 ELSE 0 END)::BIGINT AS total_pending,
+       CASE WHEN count(*) = 0 THEN NULL ELSE
+         ((2000 * sum(CASE WHEN status = 'completed' THEN 1 ELSE 0 END) + count(*)) // (2 * count(*)))::DOUBLE / 10.0
+       END AS completion_rate_pct,
+       {_MEAN_SQL} AS avg_hours_to_sign
+FROM envelopes
+"""
+
+MONTHLY_VOLUME_SQL = f"""
+SELECT strftime(created_at, '%Y-%m') AS year_month, count(*)::BIGINT AS total_sent,
+       {_FLAG_SUMS_SQL} AS total_completed, {_MEAN_SQL} AS avg_hours_to_sign
+FROM envelopes GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+SENDER_RANKING_SQL = f"""
+SELECT sender_name, sender_email, count(*)::BIGINT AS total_sent,
+       {_FLAG_SUMS_SQL} AS total_completed, {_MEAN_SQL} AS avg_hours_to_sign
+FROM envelopes GROUP BY 1, 2 ORDER BY total_sent DESC
+"""
+
+SENDER_MONTHLY_VOLUME_SQL = f"""
+SELECT sender_name, sender_email, strftime(created_at, '%Y-%m') AS year_month, count(*)::BIGINT AS total_sent,
+       {_FLAG_SUMS_SQL} AS total_completed, {_MEAN_SQL} AS avg_hours_to_sign
+FROM envelopes GROUP BY 1, 2, 3
+"""
+
+STATUS_COUNTS_SQL = """
+SELECT status, count(*)::BIGINT AS envelopes,
+       CASE WHEN status IN ('completed', 'voided', 'declined', 'sent', 'delivered') THEN 1 ELSE 0 END AS flagged
+FROM envelopes GROUP BY status
+"""
+
+DAILY_VOLUME_SQL = """
+SELECT created_at::DATE AS day, count(*)::BIGINT AS total,
+       sum(CASE WHEN status = 'completed' THEN 1 ELSE 0 END)::BIGINT AS completed,
+       sum(CASE WHEN status = 'voided' THEN 1 ELSE 0 END)::BIGINT AS voided,
+       sum(CASE WHEN status = 'declined' THEN 1 ELSE 0 END)::BIGINT AS declined,
+       sum(CASE WHEN status IN ('sent', 'delivered') THEN 1 ELSE 0 END)::BIGINT AS pending
+FROM envelopes GROUP BY 1
+"""
+
+COMPLETION_FUNNEL_SQL = """
+SELECT count(*)::BIGINT AS total, count(created_at)::BIGINT AS with_created, count(sent_at)::BIGINT AS with_sent,
+       count(delivered_at)::BIGINT AS with_delivered, count(completed_at)::BIGINT AS with_completed,
+       count(voided_at)::BIGINT AS with_voided, count(*) FILTER (WHERE status = 'declined')::BIGINT AS declined
+FROM envelopes
+"""
+
+VOID_REASONS_SQL = """
+SELECT void_reason, count(*)::BIGINT AS envelopes, min(voided_at) AS first_voided_at, max(voided_at) AS last_voided_at
+FROM envelopes WHERE status = 'voided' GROUP BY void_reason
+"""
+
+SEND_TIME_HEATMAP_SQL = """
+SELECT isodow(sent_at)::INTEGER AS weekday, hour(sent_at)::INTEGER AS hour, count(*)::BIGINT AS envelopes,
+       sum(CASE WHEN status = 'completed' THEN 1 ELSE 0 END)::BIGINT AS completed
+FROM envelopes WHERE sent_at IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_COMPLETION_LAG_SQL = """
+SELECT strftime(created_at, '%Y-%m') AS created_month, strftime(completed_at, '%Y-%m') AS completed_month,
+       ((year(completed_at) - year(created_at)) * 12 + month(completed_at) - month(created_at))::INTEGER AS lag_months,
+       count(*)::BIGINT AS envelopes
+FROM envelopes WHERE completed_at IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SIGN_TIME_BY_ROLE_SQL = f"""
+SELECT role_name, count(*)::BIGINT AS recipients, count(signed_at)::BIGINT AS signed,
+       count(*) FILTER (WHERE status = 'declined')::BIGINT AS declined, {_MEAN_SQL} AS avg_hours_to_sign
+FROM recipients GROUP BY role_name
+"""
+
+SIGN_TIME_BY_ROUTING_ORDER_SQL = f"""
+SELECT routing_order, count(*)::BIGINT AS recipients, count(signed_at)::BIGINT AS signed,
+       count(*) FILTER (WHERE status IN ('sent', 'delivered', 'created'))::BIGINT AS pending,
+       {_MEAN_SQL} AS avg_hours_to_sign
+FROM recipients GROUP BY routing_order
+"""
+
+DECLINE_REASONS_SQL = """
+SELECT decline_reason, count(*)::BIGINT AS declines, count(DISTINCT envelope_id)::BIGINT AS envelopes
+FROM recipients WHERE status = 'declined' GROUP BY decline_reason
+"""
+
+RECIPIENT_ACTIVITY_SQL = """
+SELECT email, count(*)::BIGINT AS rows, count(DISTINCT envelope_id)::BIGINT AS envelopes,
+       count(signed_at)::BIGINT AS signed, count(*) FILTER (WHERE status = 'declined')::BIGINT AS declined
+FROM recipients WHERE email IS NOT NULL GROUP BY email
+"""
+
+ENVELOPE_RECIPIENT_COUNTS_SQL = """
+SELECT e.envelope_id, e.status, count(r.envelope_id)::BIGINT AS recipients,
+       count(r.signed_at)::BIGINT AS signed, count(*) FILTER (WHERE r.status = 'declined')::BIGINT AS declined
+FROM envelopes e LEFT JOIN recipients r ON r.envelope_id = e.envelope_id
+GROUP BY e.envelope_id, e.status
+"""
+
+RECIPIENT_STATUS_CROSS_SQL = """
+SELECT e.status AS envelope_status, r.status AS recipient_status, count(*)::BIGINT AS recipients,
+       count(DISTINCT r.envelope_id)::BIGINT AS envelopes
+FROM recipients r JOIN envelopes e ON e.envelope_id = r.envelope_id GROUP BY 1, 2
+"""
+
+WAITING_RECIPIENTS_SQL = """
+WITH unfinished AS (
+  SELECT r.* FROM recipients r
+  WHERE r.envelope_id IN (SELECT envelope_id FROM envelopes WHERE status IN ('sent', 'delivered'))
+    AND NOT coalesce(r.status IN ('completed', 'declined', 'signed'), false)
+), lowest AS (SELECT envelope_id, min(routing_order) AS routing_order FROM unfinished GROUP BY envelope_id)
+SELECT u.envelope_id, u.recipient_id, u.name, u.email, u.status, u.routing_order, u.sent_at
+FROM unfinished u JOIN lowest l ON l.envelope_id = u.envelope_id AND l.routing_order = u.routing_order
+"""
+
+SENDER_DOMAIN_VOLUME_SQL = """
+SELECT CASE WHEN sender_email LIKE '%@%' THEN
+         translate(trim(regexp_replace(sender_email, '^.*@', ''), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS domain,
+       count(*)::BIGINT AS total_sent,
+       sum(CASE WHEN status = 'completed' THEN 1 ELSE 0 END)::BIGINT AS total_completed,
+       count(DISTINCT sender_email)::BIGINT AS senders
+FROM envelopes GROUP BY 1
+"""
+
+TOP_SENDERS_SQL = f"""
+WITH ranked AS (
+  SELECT sender_name, sender_email, count(*)::BIGINT AS total_sent,
+         {_FLAG_SUMS_SQL} AS total_completed, {_MEAN_SQL} AS avg_hours_to_sign
+  FROM envelopes GROUP BY 1, 2
+)
+SELECT (row_number() OVER (ORDER BY total_sent DESC, sender_email ASC NULLS LAST,
+                                    sender_name ASC NULLS LAST))::INTEGER AS rank, *
+FROM ranked QUALIFY rank <= 10
+"""
