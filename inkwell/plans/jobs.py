@@ -40,7 +40,7 @@ from inkwell.operators.merge import (
     upsert_recipients as _upsert_recipients,
 )
 from inkwell.operators.recipients import lookup_latest_response
-from inkwell.plans import publish, reports
+from inkwell.plans import prediction, publish, reports
 from inkwell.plans import sync as sync_plan
 from inkwell.sources.store import StoredTables, SyncStore
 from inkwell.sources.tables import read_table, shared_dir, spread
@@ -453,3 +453,14 @@ def refresh_reports(spark, folder):
 def table_round_trip(spark, folder):
     tables = {name: _t(spark, folder, name) for name in ("envelopes", "recipients", "sync_state")}
     return publish.table_round_trip(spark, shared_dir(spark), tables)["envelopes"]
+
+
+# ------------------------------------------------------------------ predictions
+
+
+def completion_prediction(spark, folder):
+    return prediction.completion_prediction(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
+
+
+def time_to_sign_prediction(spark, folder):
+    return prediction.time_to_sign_prediction(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
