@@ -48,12 +48,12 @@ def last_per_key(batch: DataFrame, keys: list[str], order: list[str], payload: l
     return grouped.select(*[F.col(f"_last.p.{c}").alias(c) for c in payload], "first")
 
 
-def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` where NULL matches NULL, keeping only the left copy of the key columns."""
+def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool = True) -> DataFrame:
+    """Join on ``keys`` (NULL matching NULL when ``null_safe``), keeping only the left copy of the keys."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"]) if null_safe else (left[k] == renamed[f"_r_{k}"])
         cond = c if cond is None else (cond & c)
     out = left.join(renamed, cond, how)
     if how in ("left_anti", "left_semi"):
@@ -96,14 +96,14 @@ def upsert(
     batch_last: DataFrame,
     keys: list[str],
     columns: list[str],
+    null_safe: bool = True,
 ) -> DataFrame:
     """Merge one-row-per-key batch rows (with ``first``) into ``stored``; returns the full new table."""
-    payload = [c for c in columns if c != "id"]
-    with_ids = key_join(batch_last, stored.select(*keys, "id"), keys, "left")
+    with_ids = key_join(batch_last, stored.select(*keys, "id"), keys, "left", null_safe)
     existing = with_ids.where(F.col("id").isNotNull()).select(*columns)
     new = with_ids.where(F.col("id").isNull()).drop("id")
     numbered = dense_ids(new, F.col("first").asc(), max_id(stored)).select(*columns)
-    untouched = key_join(stored, batch_last.select(*keys), keys, "left_anti").select(*columns)
+    untouched = key_join(stored, batch_last.select(*keys), keys, "left_anti", null_safe).select(*columns)
     return untouched.unionByName(existing).unionByName(numbered)
 
 
@@ -111,7 +111,8 @@ def upsert_envelopes(stored: DataFrame, envelope_rows: DataFrame) -> DataFrame:
     """Merge mapped envelope rows (with arrival order) into the stored envelopes table."""
     payload = [c for c in ENVELOPE_COLUMNS if c != "id"]
     last = last_per_key(envelope_rows, ENVELOPE_KEYS, ENVELOPE_ORDER, payload)
-    return upsert(stored, last, ENVELOPE_KEYS, ENVELOPE_COLUMNS)
+    # envelope_id is never NULL in a batch, so a plain equi-join suffices.
+    return upsert(stored, last, ENVELOPE_KEYS, ENVELOPE_COLUMNS, null_safe=False)
 
 
 def upsert_recipients(stored: DataFrame, recipient_rows: DataFrame) -> DataFrame:

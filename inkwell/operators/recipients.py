@@ -47,23 +47,27 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``source`` (embedded, fetched or missing), ``collection`` (JSON text) and ``cv`` (VARIANT).
 
-    Takes classified documents (with ``m_recipients``).  Only envelopes whose
-    documents need the fallback look up a response, and the response side is
-    reduced to one row per envelope id before the join.
+    Documents with embedded recipients pass straight through; only those that
+    need the fallback are joined, to responses reduced to one row per envelope id.
     """
     with_member = docs.withColumn(m("recipients"), member("v", "recipients"))
     with_flag = with_member.withColumn("_embedded", is_truthy(m("recipients")))
-    need = with_flag.where(~F.col("_embedded")).select("envelope_id").distinct()
-    wanted = latest_responses(responses.join(need, "envelope_id", "left_semi"))
-    joined = with_flag.join(wanted, "envelope_id", "left")
+    embedded = with_flag.where(F.col("_embedded")).select(
+        *docs.columns,
+        F.lit("embedded").alias("source"),
+        F.to_json(m("recipients")).alias("collection"),
+        F.col(m("recipients")).alias("cv"),
+    )
+    needing = with_flag.where(~F.col("_embedded"))
+    wanted = latest_responses(responses.join(needing.select("envelope_id").distinct(), "envelope_id", "left_semi"))
     fetched = F.col("response_body").isNotNull()
-    embedded = F.col("_embedded")
-    return joined.select(
+    looked_up = needing.join(wanted, "envelope_id", "left").select(
         *docs.columns,
-        F.when(embedded, F.lit("embedded")).when(fetched, F.lit("fetched")).otherwise(F.lit("missing")).alias("source"),
-        F.when(embedded, F.to_json(m("recipients"))).when(fetched, F.col("response_body")).alias("collection"),
-        F.when(embedded, F.col(m("recipients"))).when(fetched, F.try_parse_json("response_body")).alias("cv"),
+        F.when(fetched, F.lit("fetched")).otherwise(F.lit("missing")).alias("source"),
+        F.col("response_body").alias("collection"),
+        F.try_parse_json("response_body").alias("cv"),
     )
+    return embedded.unionByName(looked_up)
 
 
 def _tag(rank: int):
