@@ -4,7 +4,14 @@ The feed is schemaless: a field may be absent, JSON ``null``, a string, a
 number, a boolean, an object or an array, and the sync treats each case
 differently.  ``from_json`` folds absent and ``null`` together and turns
 numbers into strings, so documents are parsed to VARIANT and inspected with
-these helpers instead.  Everything here is a native Column expression.
+these helpers instead.  Everything here is a native Spark SQL expression.
+
+Each helper takes a SQL expression as text (a column name, a struct field such
+as ``e.x``, or a lambda variable) and returns a Column built with one
+``F.expr`` call; the ``*_sql`` variants return the SQL text so helpers compose
+into larger expressions, for example inside ``transform`` lambdas.  Containers
+are recognised by a shallow cast, so ``schema_of_variant`` (which walks the
+whole value) only ever runs on scalars.
 """
 
 from __future__ import annotations
@@ -13,32 +20,70 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def member(v: Column | str, name: str) -> Column:
-    """The VARIANT value of top-level member ``name`` (SQL NULL when absent)."""
-    return F.variant_get(_col(v), f"$.{name}" if name.isidentifier() else f"$['{name}']", "variant")
+def member_sql(v: str, name: str) -> str:
+    """SQL for the VARIANT value of member ``name`` of ``v`` (NULL when absent)."""
+    return f"variant_get({v}, '$.{name}', 'variant')"
 
 
-def _as_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def is_object_sql(v: str) -> str:
+    return f"(try_variant_get({v}, '$', 'map<string,variant>') IS NOT NULL)"
 
 
-def _as_array(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "array<variant>")
+def kind_sql(v: str) -> str:
+    """SQL for one of absent, null, string, number, boolean, object, array."""
+    return (
+        f"(CASE WHEN {v} IS NULL THEN 'absent' "
+        f"WHEN is_variant_null({v}) THEN 'null' "
+        f"WHEN try_variant_get({v}, '$', 'map<string,variant>') IS NOT NULL THEN 'object' "
+        f"WHEN try_variant_get({v}, '$', 'array<variant>') IS NOT NULL THEN 'array' "
+        f"WHEN schema_of_variant({v}) = 'STRING' THEN 'string' "
+        f"WHEN schema_of_variant({v}) = 'BOOLEAN' THEN 'boolean' "
+        f"ELSE 'number' END)"
+    )
 
 
-def json_kind(v: Column | str) -> Column:
-    """One of absent, null, string, number, boolean, object, array.
+def text_sql(v: str) -> str:
+    """SQL for a string value as it is, any other value as its JSON text, NULL for absent or null."""
+    return (
+        f"(CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN CAST(NULL AS STRING) "
+        f"WHEN try_variant_get({v}, '$', 'map<string,variant>') IS NOT NULL "
+        f"OR try_variant_get({v}, '$', 'array<variant>') IS NOT NULL THEN to_json({v}) "
+        f"WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') "
+        f"ELSE to_json({v}) END)"
+    )
+
+
+def truthy_sql(v: str) -> str:
+    """SQL for Python truthiness of a JSON value: false for absent, null, false, 0, "", [] and {}."""
+    return (
+        f"(CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN false "
+        f"WHEN try_variant_get({v}, '$', 'map<string,variant>') IS NOT NULL "
+        f"THEN size(try_variant_get({v}, '$', 'map<string,variant>')) > 0 "
+        f"WHEN try_variant_get({v}, '$', 'array<variant>') IS NOT NULL "
+        f"THEN size(try_variant_get({v}, '$', 'array<variant>')) > 0 "
+        f"WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') <> '' "
+        f"WHEN schema_of_variant({v}) = 'BOOLEAN' THEN variant_get({v}, '$', 'boolean') "
+        f"ELSE try_variant_get({v}, '$', 'double') <> 0 END)"
+    )
 
-    Containers are recognised by a shallow cast, so ``schema_of_variant`` (which
-    walks the whole value) only ever runs on scalars.
-    """
-    v = _col(v)
+
+def member(v: Column | str, name: str) -> Column:
+    """The VARIANT value of top-level member ``name`` (SQL NULL when absent)."""
+    if isinstance(v, str):
+        return F.expr(member_sql(v, name))
+    return F.variant_get(v, f"$.{name}", "variant")
+
+
+def json_kind(v: Column | str) -> Column:
+    """One of absent, null, string, number, boolean, object, array."""
+    if isinstance(v, str):
+        return F.expr(kind_sql(v))
     scalar = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit("absent"))
         .when(F.is_variant_null(v), F.lit("null"))
-        .when(_as_object(v).isNotNull(), F.lit("object"))
-        .when(_as_array(v).isNotNull(), F.lit("array"))
+        .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit("object"))
+        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
         .when(scalar == "STRING", F.lit("string"))
         .when(scalar == "BOOLEAN", F.lit("boolean"))
         .otherwise(F.lit("number"))
@@ -47,10 +92,10 @@ def json_kind(v: Column | str) -> Column:
 
 def json_text(v: Column | str) -> Column:
     """A string value as it is, any other value as its JSON text, NULL for absent or null."""
-    v = _col(v)
+    if isinstance(v, str):
+        return F.expr(text_sql(v))
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(_as_object(v).isNotNull() | _as_array(v).isNotNull(), F.to_json(v))
         .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
         .otherwise(F.to_json(v))
     )
@@ -58,17 +103,20 @@ def json_text(v: Column | str) -> Column:
 
 def is_truthy(v: Column | str) -> Column:
     """Python truthiness of a JSON value: false for absent, null, false, 0, "", [] and {}."""
-    v = _col(v)
+    if isinstance(v, str):
+        return F.expr(truthy_sql(v))
+    return is_truthy_column(v)
+
+
+def is_truthy_column(v: Column) -> Column:
+    obj = F.try_variant_get(v, "$", "map<string,variant>")
+    arr = F.try_variant_get(v, "$", "array<variant>")
     scalar = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
-        .when(_as_object(v).isNotNull(), F.size(_as_object(v)) > 0)
-        .when(_as_array(v).isNotNull(), F.size(_as_array(v)) > 0)
+        .when(obj.isNotNull(), F.size(obj) > 0)
+        .when(arr.isNotNull(), F.size(arr) > 0)
         .when(scalar == "STRING", F.variant_get(v, "$", "string") != F.lit(""))
         .when(scalar == "BOOLEAN", F.variant_get(v, "$", "boolean"))
         .otherwise(F.try_variant_get(v, "$", "double") != F.lit(0.0))
     )
-
-
-def _col(v: Column | str) -> Column:
-    return F.col(v) if isinstance(v, str) else v

@@ -22,8 +22,21 @@ def round_half_even_2dp(x: Column) -> Column:
     return text.cast("double") + F.lit(0.0)
 
 
+def round_half_even_2dp_sql(x: str) -> str:
+    return f"(CAST(regexp_replace(format_number({x}, 2), ',', '') AS DOUBLE) + 0.0D)"
+
+
+def hours_between_sql(start: str, end: str) -> str:
+    """SQL for signed hours from ``start`` to ``end``, rounded to 2 decimals (ties to even)."""
+    return round_half_even_2dp_sql(f"CAST(timestampdiff(MICROSECOND, {start}, {end}) AS DOUBLE) / 3600000000.0D")
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Signed hours from ``start`` to ``end``, rounded to 2 decimals; NULL if either is NULL."""
+    """Signed hours from ``start`` to ``end``, rounded to 2 decimals; NULL if either is NULL.
+
+    String arguments are column names or SQL expressions."""
+    if isinstance(start, str) and isinstance(end, str):
+        return F.expr(hours_between_sql(start, end))
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     micros = F.timestamp_diff("MICROSECOND", s, e)

@@ -42,17 +42,32 @@ _FILLS = [
 ]
 
 
-def parse_iso_timestamp(text: Column | str) -> Column:
-    """Parse ISO-8601 text to ``timestamp_ntz``; NULL for NULL or text outside the grammar.
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def iso_timestamp_sql(s: str) -> str:
+    """SQL parsing the text expression ``s`` to ``timestamp_ntz`` (NULL outside the grammar).
 
     One chain of rewrites, each reading the previous one once, so the
     expression stays linear in size however often it is used.
     """
-    s = F.col(text) if isinstance(text, str) else text
-    canonical = F.regexp_replace(s, ISO_PATTERN, _CANONICAL)
+    canonical = f"regexp_replace({s}, {sql_string(ISO_PATTERN)}, {sql_string(_CANONICAL)})"
+    for pattern, replacement in _FILLS:
+        canonical = f"regexp_replace({canonical}, {sql_string(pattern)}, {sql_string(replacement)})"
+    return f"(CASE WHEN {s} RLIKE {sql_string(ISO_PATTERN)} THEN try_cast({canonical} AS timestamp_ntz) END)"
+
+
+def parse_iso_timestamp(text: Column | str) -> Column:
+    """Parse ISO-8601 text (a column name or SQL text expression, or a Column) to ``timestamp_ntz``;
+    NULL for NULL or text outside the grammar."""
+    if isinstance(text, str):
+        return F.expr(iso_timestamp_sql(text))
+    canonical = F.regexp_replace(text, ISO_PATTERN, _CANONICAL)
     for pattern, replacement in _FILLS:
         canonical = F.regexp_replace(canonical, pattern, replacement)
-    return F.when(s.rlike(ISO_PATTERN), canonical.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(ISO_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 
 def iso_text(ts: Column | str) -> Column:

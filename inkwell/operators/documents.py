@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member, parse_iso_timestamp
+from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql, text_sql, truthy_sql
+from inkwell.functions.timestamps import iso_timestamp_sql, sql_string
 from inkwell.operators.feed import ARRIVAL
 
 # Envelope timestamp members and the columns they fill, in column order.
@@ -43,20 +45,32 @@ def m(name: str) -> str:
     return f"m_{name}"
 
 
+def timestamp_text_sql(v: str) -> str:
+    return f"(CASE WHEN {kind_sql(v)} = 'string' THEN variant_get({v}, '$', 'string') END)"
+
+
+def bad_timestamp_sql(v: str) -> str:
+    return f"({kind_sql(v)} <> 'string' AND {truthy_sql(v)})"
+
+
 def timestamp_text(v: Column | str) -> Column:
     """The text of a JSON timestamp member when it is a string; NULL otherwise."""
-    v = F.col(v) if isinstance(v, str) else v
+    if isinstance(v, str):
+        return F.expr(timestamp_text_sql(v))
     return F.when(json_kind(v) == "string", F.variant_get(v, "$", "string"))
 
 
 def timestamp_value(v: Column | str) -> Column:
     """Parse a JSON timestamp member: only strings parse; anything else is NULL."""
+    if isinstance(v, str):
+        return F.expr(iso_timestamp_sql(timestamp_text_sql(v)))
     return parse_iso_timestamp(timestamp_text(v))
 
 
 def is_bad_timestamp(v: Column | str) -> Column:
     """A truthy value that is not a string, which the sync cannot read as a time."""
-    v = F.col(v) if isinstance(v, str) else v
+    if isinstance(v, str):
+        return F.expr(bad_timestamp_sql(v))
     return (json_kind(v) != "string") & is_truthy(v)
 
 
@@ -71,18 +85,15 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     keep = list(docs.columns)
     members = docs.select(
         *keep,
-        F.try_variant_get("v", "$", "map<string,variant>").isNotNull().alias("is_object"),
-        *[member("v", name).alias(m(name)) for name in DOCUMENT_MEMBERS],
+        F.expr(is_object_sql("v")).alias("is_object"),
+        *[F.expr(member_sql("v", name)).alias(m(name)) for name in DOCUMENT_MEMBERS],
     )
-    bad_ts = None
-    for field, _ in ENVELOPE_TIMESTAMPS:
-        cond = is_bad_timestamp(m(field))
-        bad_ts = cond if bad_ts is None else (bad_ts | cond)
+    bad_ts = " OR ".join(bad_timestamp_sql(m(field)) for field, _ in ENVELOPE_TIMESTAMPS)
     kinds = members.select(
         "*",
-        json_kind(m("envelopeId")).alias("_k_id"),
-        json_kind(m("sender")).alias("_k_sender"),
-        bad_ts.alias("_bad_ts"),
+        F.expr(kind_sql(m("envelopeId"))).alias("_k_id"),
+        F.expr(kind_sql(m("sender"))).alias("_k_sender"),
+        F.expr(f"({bad_ts})").alias("_bad_ts"),
     )
     reason = (
         F.when(~F.col("is_object"), F.lit("not_object"))
@@ -93,7 +104,7 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return kinds.select(
         *keep,
         "is_object",
-        F.when(F.col("is_object"), json_text(m("envelopeId"))).alias("envelope_id"),
+        F.expr(f"CASE WHEN is_object THEN {text_sql(m('envelopeId'))} END").alias("envelope_id"),
         reason.alias("envelope_reason"),
     )
 
@@ -105,15 +116,15 @@ def map_envelopes(classified: DataFrame, as_of) -> DataFrame:
     fetch time, which is what a replay of one run per listing stamps.
     """
     accepted = classified.where(F.col("envelope_reason").isNull()).select(
-        *ARRIVAL, "envelope_id", "doc", *[member("v", name).alias(m(name)) for name in DOCUMENT_MEMBERS]
+        *ARRIVAL, "envelope_id", "doc", *[F.expr(member_sql("v", name)).alias(m(name)) for name in DOCUMENT_MEMBERS]
     )
     texts = accepted.select(
         *ARRIVAL,
         "envelope_id",
         json_text(m("status")).alias("status"),
         json_text(m("emailSubject")).alias("subject"),
-        member(m("sender"), "userName").alias("_sender_name"),
-        member(m("sender"), "email").alias("_sender_email"),
+        F.expr(member_sql(m("sender"), "userName")).alias("_sender_name"),
+        F.expr(member_sql(m("sender"), "email")).alias("_sender_email"),
         *[timestamp_text(m(field)).alias(f"_t_{col}") for field, col in ENVELOPE_TIMESTAMPS],
         json_text(m("voidedReason")).alias("void_reason"),
         F.col("doc").alias("raw_json"),

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member, parse_iso_timestamp
-from inkwell.operators.documents import is_bad_timestamp, m, timestamp_text
+from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql
+from inkwell.functions.timestamps import sql_string
+from inkwell.operators.documents import bad_timestamp_sql, m, timestamp_text
 from inkwell.operators.feed import ARRIVAL
 
 # Recipient arrays of a collection, in the order the sync reads them (array_rank 0..3).
@@ -70,48 +72,43 @@ def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
     return embedded.unionByName(looked_up)
 
 
-def _tag(rank: int):
-    """Tag each element of array ``rank`` with its position and the members validation reads."""
+def _tagged_sql(rank: int, array_col: str) -> str:
+    """SQL tagging each element of one array with its rank, position and the members validation reads."""
+    fields = ", ".join(f"'{f}', {member_sql('x', f)}" for f, _ in RECIPIENT_TIMESTAMPS)
+    return (
+        f"transform(coalesce(try_variant_get({array_col}, '$', 'array<variant>'), CAST(array() AS array<variant>)), "
+        f"(x, i) -> named_struct('array_rank', {rank}, 'array_position', i, 'x', x, "
+        f"'is_object', {is_object_sql('x')}, {fields}, 'routingOrder', {member_sql('x', 'routingOrder')}))"
+    )
 
-    def tag(x: Column, i: Column) -> Column:
-        return F.struct(
-            F.lit(rank).alias("array_rank"),
-            i.alias("array_position"),
-            x.alias("x"),
-            F.try_variant_get(x, "$", "map<string,variant>").isNotNull().alias("is_object"),
-            *[member(x, field).alias(field) for field, _ in RECIPIENT_TIMESTAMPS],
-            member(x, "routingOrder").alias("routingOrder"),
-        )
 
-    return tag
+def routing_order_sql(r: str) -> str:
+    """SQL for routingOrder as an integer: 0 when absent, numbers truncated toward zero, integer text
+    parsed; NULL marks a value that cannot be read (null, empty, non-integer text, containers)."""
+    kind = kind_sql(r)
+    text = f"variant_get({r}, '$', 'string')"
+    return (
+        f"(CASE WHEN {r} IS NULL THEN 0 "
+        f"WHEN {kind} = 'number' THEN try_cast(try_variant_get({r}, '$', 'double') AS INT) "
+        f"WHEN {kind} = 'boolean' THEN CASE WHEN variant_get({r}, '$', 'boolean') THEN 1 ELSE 0 END "
+        f"WHEN {kind} = 'string' AND {text} RLIKE {sql_string(_INTEGER_TEXT)} "
+        f"THEN try_cast(regexp_replace({text}, {sql_string(r'^[+]|^\s+|\s+$')}, '') AS INT) END)"
+    )
 
 
-def _checked(e: Column) -> Column:
-    """Per element: whether a timestamp is a truthy non-string, and the routing order (NULL if unreadable)."""
-    bad = None
-    for field, _ in RECIPIENT_TIMESTAMPS:
-        cond = is_bad_timestamp(e[field])
-        bad = cond if bad is None else (bad | cond)
-    return F.struct(
-        e["array_rank"].alias("array_rank"),
-        e["array_position"].alias("array_position"),
-        e["x"].alias("x"),
-        e["is_object"].alias("is_object"),
-        bad.alias("bad_ts"),
-        routing_order(e["routingOrder"]).alias("routing_order"),
-    )
+def routing_order(r: Column | str) -> Column:
+    """routingOrder as an integer (see ``routing_order_sql``); ``r`` is a member VARIANT."""
+    if isinstance(r, str):
+        return F.expr(routing_order_sql(r))
+    raise TypeError("routing_order takes a SQL expression")
 
 
-def routing_order(r: Column) -> Column:
-    """routingOrder as an integer: 0 when absent, numbers truncated toward zero, integer text parsed.
-    NULL marks a value that cannot be read (null, empty, non-integer text, containers)."""
-    kind = json_kind(r)
-    text = F.variant_get(r, "$", "string")
+def _checked_sql(tagged: str) -> str:
+    bad = " OR ".join(bad_timestamp_sql(f"e.{f}") for f, _ in RECIPIENT_TIMESTAMPS)
     return (
-        F.when(kind == "absent", F.lit(0))
-        .when(kind == "number", F.try_variant_get(r, "$", "double").try_cast("int"))
-        .when(kind == "boolean", F.when(F.variant_get(r, "$", "boolean"), 1).otherwise(0))
-        .when((kind == "string") & text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("int"))
+        f"transform({tagged}, e -> named_struct('array_rank', e.array_rank, 'array_position', e.array_position, "
+        f"'x', e.x, 'is_object', e.is_object, 'bad_ts', ({bad}), "
+        f"'routing_order', {routing_order_sql('e.routingOrder')}))"
     )
 
 
@@ -125,31 +122,27 @@ def classify_recipients(with_collections: DataFrame) -> DataFrame:
     """
     arrays = with_collections.select(
         "*",
-        F.try_variant_get("cv", "$", "map<string,variant>").isNotNull().alias("_cv_object"),
-        *[F.variant_get("cv", f"$.{name}", "variant").alias(f"_a_{name}") for name in RECIPIENT_ARRAYS],
-    )
-    arrays_bad = None
-    parts = []
-    for rank, name in enumerate(RECIPIENT_ARRAYS):
-        kind = json_kind(f"_a_{name}")
-        cond = (kind != "absent") & (kind != "array")
-        arrays_bad = cond if arrays_bad is None else (arrays_bad | cond)
-        arr = F.coalesce(F.try_variant_get(f"_a_{name}", "$", "array<variant>"), F.array().cast("array<variant>"))
-        parts.append(F.transform(arr, _tag(rank)))
+        F.expr(is_object_sql("cv")).alias("_cv_object"),
+        *[F.expr(member_sql("cv", name)).alias(f"_a_{name}") for name in RECIPIENT_ARRAYS],
+    )
+    arrays_bad = " OR ".join(
+        f"({kind_sql(f'_a_{name}')} NOT IN ('absent', 'array'))" for name in RECIPIENT_ARRAYS
+    )
+    concat = ", ".join(_tagged_sql(rank, f"_a_{name}") for rank, name in enumerate(RECIPIENT_ARRAYS))
     tagged = arrays.select(
         *with_collections.columns,
         "_cv_object",
-        arrays_bad.alias("_arrays_bad"),
-        F.when(F.col("_cv_object"), F.concat(*parts)).alias("_tagged"),
-    )
-    checked = tagged.select("*", F.transform("_tagged", _checked).alias("elements"))
-    reason = (
-        F.when(F.col("source") == "missing", F.lit("missing_recipients"))
-        .when(~F.col("_cv_object"), F.lit("bad_recipients"))
-        .when(F.col("_arrays_bad"), F.lit("bad_recipients"))
-        .when(F.exists("elements", lambda e: ~e["is_object"]), F.lit("bad_recipients"))
-        .when(F.exists("elements", lambda e: e["bad_ts"]), F.lit("bad_timestamp"))
-        .when(F.exists("elements", lambda e: e["routing_order"].isNull()), F.lit("bad_routing_order"))
+        F.expr(f"({arrays_bad})").alias("_arrays_bad"),
+        F.expr(f"CASE WHEN _cv_object THEN concat({concat}) END").alias("_tagged"),
+    )
+    checked = tagged.select("*", F.expr(_checked_sql("_tagged")).alias("elements"))
+    reason = F.expr(
+        "CASE WHEN source = 'missing' THEN 'missing_recipients' "
+        "WHEN NOT _cv_object THEN 'bad_recipients' "
+        "WHEN _arrays_bad THEN 'bad_recipients' "
+        "WHEN exists(elements, e -> NOT e.is_object) THEN 'bad_recipients' "
+        "WHEN exists(elements, e -> e.bad_ts) THEN 'bad_timestamp' "
+        "WHEN exists(elements, e -> e.routing_order IS NULL) THEN 'bad_routing_order' END"
     )
     return checked.select(*with_collections.columns, "elements", reason.alias("recipient_reason"))
 
