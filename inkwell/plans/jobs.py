@@ -188,6 +188,14 @@ def waiting_recipients(spark, folder):
     return reports.waiting_recipients(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
 
 
+def recipient_response_time(spark, folder):
+    return reports.recipient_response_time(_t(spark, folder, "recipients"))
+
+
+def sender_completion_trend(spark, folder):
+    return reports.sender_completion_trend(_t(spark, folder, "envelopes"))
+
+
 def recipient_status_by_envelope_status(spark, folder):
     return reports.recipient_status_by_envelope_status(_t(spark, folder, "recipients"), _t(spark, folder, "envelopes"))
 

@@ -412,6 +412,47 @@ def approx_distinct_recipients(recipients: DataFrame, envelopes: DataFrame, lg_c
 
 
 
+def recipient_response_time(recipients: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per exact recipient email: rows, signatures, declines, exact mean hours to sign and an
+    approximate 90th percentile (a partial-aggregating sketch, so one very busy address is
+    combined map-side instead of gathered in one task)."""
+    return recipients.where(F.col("email").isNotNull()).groupBy("email").agg(
+        _count().alias("rows"),
+        F.count("signed_at").alias("signed"),
+        F.count_if(F.col("status") == "declined").alias("declined"),
+        _mean_hours().alias("avg_hours_to_sign"),
+        F.percentile_approx("hours_to_sign", 0.9, accuracy).alias("p90_hours_to_sign"),
+    )
+
+
+def sender_completion_trend(envelopes: DataFrame) -> DataFrame:
+    """Per exact sender email and creation month: volume, completion rate and mean hours to sign,
+    with the change in completion rate since the sender's previous month with envelopes.
+
+    The window runs over the monthly aggregate (at most one row per sender and month),
+    never over envelope rows.
+    """
+    monthly = envelopes.groupBy("sender_email", year_month("created_at").alias("year_month")).agg(
+        _count().alias("total_sent"),
+        _sum_flag(is_completed()).alias("total_completed"),
+        _mean_hours().alias("avg_hours_to_sign"),
+    )
+    rated = monthly.withColumn("completion_rate_pct", percent_1dp(F.col("total_completed"), F.col("total_sent")))
+    w = Window.partitionBy("sender_email").orderBy(F.col("year_month").asc_nulls_first())
+    previous = F.lag("completion_rate_pct").over(w)
+    return rated.select(
+        "sender_email",
+        "year_month",
+        "total_sent",
+        "total_completed",
+        "completion_rate_pct",
+        "avg_hours_to_sign",
+        F.when(F.col("year_month").isNotNull(), F.round(F.col("completion_rate_pct") - previous, 1)).alias(
+            "rate_change_pct"
+        ),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The same reports written as plain SQL over tables named envelopes and

@@ -111,3 +111,58 @@ def test_audit_hours_to_sign_flags_only_disagreements(spark, stored):
     assert flagged[("envelopes", 10**9 + 1)] == (1.0, None)
     for (table, _), (s, e) in flagged.items():
         assert s is None or e is None or not math.isclose(s, e) or s != e
+
+
+def _mean_1dp(hundredths):
+    from fractions import Fraction
+
+    if not hundredths:
+        return None
+    mean = Fraction(sum(hundredths), 100 * len(hundredths))
+    rounded = int(abs(mean) * 10 + Fraction(1, 2))
+    return float((1 if mean >= 0 else -1) * Fraction(rounded, 10)) + 0.0
+
+
+def test_recipient_response_time_matches_brute_force(stored):
+    _, recipients = stored
+    groups = defaultdict(list)
+    for r in recipients.collect():
+        if r.email is not None:
+            groups[r.email].append(r)
+    got = {r.email: r for r in reports.recipient_response_time(recipients).collect()}
+    assert set(got) == set(groups)
+    for email, rows in groups.items():
+        hours = sorted(r.hours_to_sign for r in rows if r.hours_to_sign is not None)
+        g = got[email]
+        assert g.rows == len(rows)
+        assert g.signed == sum(r.signed_at is not None for r in rows)
+        assert g.declined == sum(r.status == "declined" for r in rows)
+        assert g.avg_hours_to_sign == _mean_1dp([round(h * 100) for h in hours])
+        if hours:
+            assert g.p90_hours_to_sign in hours
+        else:
+            assert g.p90_hours_to_sign is None
+
+
+def test_sender_completion_trend_matches_brute_force(stored):
+    envelopes, _ = stored
+    groups = defaultdict(list)
+    for r in envelopes.select("sender_email", "created_at", "status").collect():
+        groups[(r.sender_email, _month(r.created_at))].append(r.status)
+    rate = {k: round(100 * sum(s == "completed" for s in v) / len(v) + 1e-9, 1) for k, v in groups.items()}
+    got = {(r.sender_email, r.year_month): r for r in reports.sender_completion_trend(envelopes).collect()}
+    assert set(got) == set(groups)
+    by_sender = defaultdict(list)
+    for sender, month in groups:
+        by_sender[sender].append(month)
+    for sender, months in by_sender.items():
+        ordered = sorted(months, key=lambda m: (m is not None, m or ""))
+        for i, month in enumerate(ordered):
+            row = got[(sender, month)]
+            assert row.total_sent == len(groups[(sender, month)])
+            assert abs(row.completion_rate_pct - rate[(sender, month)]) < 1e-9
+            if month is None or i == 0:
+                assert row.rate_change_pct is None
+            else:
+                prev = rate[(sender, ordered[i - 1])]
+                assert abs(row.rate_change_pct - round(rate[(sender, month)] - prev, 1)) < 1e-6
