@@ -258,12 +258,12 @@ def parse_feed_timestamps(spark, folder):
     return _parse_feed_timestamps(_documents(spark, folder))
 
 
-def _batch(spark, folder, pages: DataFrame | None = None, as_of=None) -> sync_plan.SyncBatch:
+def _batch(spark, folder, pages: DataFrame | None = None, as_of=None, cache: bool = False) -> sync_plan.SyncBatch:
     if pages is None:
         pages = _t(spark, folder, "envelope_pages")
     if as_of is None:
         as_of = feed_as_of(spark, folder)
-    return sync_plan.prepare_batch(pages, _t(spark, folder, "recipient_responses"), as_of)
+    return sync_plan.prepare_batch(pages, _t(spark, folder, "recipient_responses"), as_of, cache=cache)
 
 
 def map_envelopes(spark, folder):
@@ -368,10 +368,10 @@ def advance_cursor(spark, folder):
     return _advance_cursor(_t(spark, folder, "sync_state"), feed_as_of(spark, folder))
 
 
-def _cursor_batch(spark, folder) -> tuple[sync_plan.SyncBatch, object]:
+def _cursor_batch(spark, folder, cache: bool = False) -> tuple[sync_plan.SyncBatch, object]:
     as_of = feed_as_of(spark, folder)
     pages = _changed_since(_t(spark, folder, "envelope_pages"), stored_cursor(spark, folder, as_of))
-    return _batch(spark, folder, pages, as_of), as_of
+    return _batch(spark, folder, pages, as_of, cache), as_of
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -381,19 +381,22 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def upsert_envelopes(spark, folder):
     _ensure_checkpoint_dir(spark)
-    batch, _ = _cursor_batch(spark, folder)
+    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is cached.
+    batch, _ = _cursor_batch(spark, folder, cache=True)
     return _upsert_envelopes(_t(spark, folder, "envelopes"), batch.envelope_rows)
 
 
 def upsert_recipients(spark, folder):
     _ensure_checkpoint_dir(spark)
-    batch, _ = _cursor_batch(spark, folder)
+    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is cached.
+    batch, _ = _cursor_batch(spark, folder, cache=True)
     return _upsert_recipients(_t(spark, folder, "recipients"), batch.recipient_rows)
 
 
 def assign_ids(spark, folder):
     _ensure_checkpoint_dir(spark)
-    batch, _ = _cursor_batch(spark, folder)
+    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is cached.
+    batch, _ = _cursor_batch(spark, folder, cache=True)
     env = _upsert_envelopes(_t(spark, folder, "envelopes"), batch.envelope_rows)
     rec = _upsert_recipients(_t(spark, folder, "recipients"), batch.recipient_rows)
     return assigned_ids(_t(spark, folder, "envelopes"), env, rec)
@@ -405,7 +408,7 @@ def sync_change_log(spark, folder):
 
 
 def sync_run_summary(spark, folder):
-    batch, _ = _cursor_batch(spark, folder)
+    batch, _ = _cursor_batch(spark, folder, cache=True)
     counts = batch.counts()
     batch.release()
     return spark.createDataFrame([counts], sync_plan.SUMMARY_SCHEMA)

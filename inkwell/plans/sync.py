@@ -67,17 +67,22 @@ class SyncBatch:
 SUMMARY_SCHEMA = "found bigint, synced bigint, errors bigint, bad_pages bigint"
 
 
-def prepare_batch(pages: DataFrame, responses: DataFrame, as_of) -> SyncBatch:
-    """Parse, validate and map a set of landed pages."""
+def prepare_batch(pages: DataFrame, responses: DataFrame, as_of, cache: bool = True) -> SyncBatch:
+    """Parse, validate and map a set of landed pages.
+
+    With ``cache`` the parsed documents and collections are persisted, because a
+    sync run reads them for several outputs; call ``release`` afterwards.  A job
+    that needs only one output passes ``cache=False``.
+    """
     parsed = parse_pages(spread(pages))
-    page_rows = classify_documents(explode_documents(parsed, keep_pages=True)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    page_rows = classify_documents(explode_documents(parsed, keep_pages=True))
+    if cache:
+        page_rows = page_rows.persist(StorageLevel.MEMORY_AND_DISK)
     documents = page_rows.where(F.col("position").isNotNull())
     accepted = documents.where(F.col("envelope_reason").isNull())
-    collections = classify_recipients(choose_collections(accepted, responses)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    collections = classify_recipients(choose_collections(accepted, responses))
+    if cache:
+        collections = collections.persist(StorageLevel.MEMORY_AND_DISK)
     envelope_rows = map_envelopes(documents, as_of)
     recipient_rows = flatten_recipients(collections)
     rejects = quarantine(page_rows, collections)
