@@ -8,8 +8,10 @@ models fit with Spark ML's distributed optimisers.
 * ``completion_model`` learns, from envelopes that reached a final status
   (completed, declined, voided), the chance that an envelope completes, and
   scores every pending envelope (sent or delivered).
-* ``time_to_sign_model`` learns hours to sign from completed envelopes (on a
-  log scale, since durations are long-tailed) and predicts it for pending ones.
+* ``time_to_sign_model`` learns hours to sign from completed envelopes with a
+  regularised linear model on a log scale (durations are long-tailed; the
+  penalty keeps predictions near the typical duration when features say little)
+  and predicts it for pending ones.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,8 +111,8 @@ def time_to_sign_training_set(features: DataFrame) -> DataFrame:
 
 def time_to_sign_model(features: DataFrame):
     """Fit the hours-to-sign regressor on completed envelopes (log scale)."""
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
-    return Pipeline(stages=[*_assembler(), gbt]).fit(time_to_sign_training_set(features))
+    lr = LinearRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1, elasticNetParam=0.5)
+    return Pipeline(stages=[*_assembler(), lr]).fit(time_to_sign_training_set(features))
 
 
 def time_to_sign_prediction(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
