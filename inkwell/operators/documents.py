@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member, parse_iso_timestamp
 from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql, text_sql, truthy_sql
-from inkwell.functions.timestamps import iso_timestamp_sql, sql_string
+from inkwell.functions.timestamps import iso_timestamp_sql
 from inkwell.operators.feed import ARRIVAL
 
 # Envelope timestamp members and the columns they fill, in column order.

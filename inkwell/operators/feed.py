@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions import json_kind, json_text, member, truncate_to_second
+from inkwell.functions import json_kind, truncate_to_second
 
 ARRIVAL = ["fetched_at", "start_position", "position"]
 PAGE_SIZE = 100
@@ -179,8 +179,3 @@ def page_rejects(page_documents: DataFrame) -> DataFrame:
         F.lit("unreadable_page").alias("reason"),
         F.col("page_body").alias("raw_json"),
     )
-
-
-def text_member(v: Column | str, name: str) -> Column:
-    """Member ``name`` as text: strings as they are, other values as JSON, absent or null as NULL."""
-    return json_text(member(v, name))

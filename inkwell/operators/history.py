@@ -116,3 +116,13 @@ def lookup_envelope_state(lookups: DataFrame, envelopes: DataFrame, recipients:
         "synced_at",
         F.when(found, F.coalesce(F.col("_n"), F.lit(0).cast("bigint"))).otherwise(F.lit(0).cast("bigint")).alias("recipients"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the lookup answer, used to cross-check the DataFrame version.
+LOOKUP_STATE_SQL = """
+SELECT l.request_id, l.envelope_id, e.envelope_id IS NOT NULL AS found, e.status, e.sender_email,
+       e.created_at, e.completed_at, e.synced_at,
+       (CASE WHEN e.envelope_id IS NULL THEN 0
+             ELSE (SELECT count(*) FROM recipients r WHERE r.envelope_id = l.envelope_id) END)::BIGINT AS recipients
+FROM envelope_lookups l LEFT JOIN envelopes e ON e.envelope_id = l.envelope_id
+"""

@@ -122,11 +122,7 @@ def upsert_recipients(stored: DataFrame, recipient_rows: DataFrame) -> DataFrame
     return upsert(stored, last, RECIPIENT_KEYS, RECIPIENT_COLUMNS)
 
 
-def assigned_ids(
-    stored_envelopes: DataFrame,
-    merged_envelopes: DataFrame,
-    merged_recipients: DataFrame,
-) -> DataFrame:
+def assigned_ids(merged_envelopes: DataFrame, merged_recipients: DataFrame) -> DataFrame:
     """The ids of both merged tables, one row per row: table_name, envelope_id, recipient_id, id."""
     env = merged_envelopes.select(
         F.lit("envelopes").alias("table_name"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member, parse_iso_timestamp
+from inkwell.functions import hours_between, is_truthy, json_text, member, parse_iso_timestamp
 from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql
 from inkwell.functions.timestamps import sql_string
 from inkwell.operators.documents import bad_timestamp_sql, m, timestamp_text

@@ -227,7 +227,11 @@ def pending_envelope_age(envelopes: DataFrame, as_of) -> DataFrame:
     )
 
 
-def slow_signings(envelopes: DataFrame, threshold_hours: float) -> DataFrame:
+# Default threshold of the slow-signing report: one week.
+SLOW_SIGNING_HOURS = 168.0
+
+
+def slow_signings(envelopes: DataFrame, threshold_hours: float = SLOW_SIGNING_HOURS) -> DataFrame:
     """Envelopes whose hours_to_sign exceeds the threshold, whatever their status."""
     return envelopes.where(F.col("hours_to_sign") > F.lit(float(threshold_hours))).select(
         "envelope_id", "sender_name", "sender_email", "sent_at", "completed_at", "hours_to_sign"
@@ -625,3 +629,27 @@ SELECT (row_number() OVER (ORDER BY total_sent DESC, sender_email ASC NULLS LAST
                                     sender_name ASC NULLS LAST))::INTEGER AS rank, *
 FROM ranked QUALIFY rank <= 10
 """
+
+SLOW_SIGNINGS_SQL = f"""
+SELECT envelope_id, sender_name, sender_email, sent_at, completed_at, hours_to_sign
+FROM envelopes WHERE hours_to_sign > {SLOW_SIGNING_HOURS}
+"""
+
+# Age is measured at the latest synced_at of the stored envelopes (the time the data reflects).
+PENDING_AGE_SQL = """
+SELECT envelope_id, status, sender_name, sender_email, sent_at,
+       CAST(printf('%.2f', (epoch_us((SELECT max(synced_at) FROM envelopes)) - epoch_us(sent_at)) / 3600000000.0)
+            AS DOUBLE) + 0.0 AS age_hours
+FROM envelopes WHERE status IN ('sent', 'delivered')
+"""
+
+SENDER_IDENTITY_CONFLICTS_SQL = """
+WITH keyed AS (
+  SELECT translate(trim(sender_email, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email_key,
+         sender_name, sender_email
+  FROM envelopes WHERE sender_email IS NOT NULL
+)
+SELECT email_key, count(DISTINCT (sender_name, sender_email))::BIGINT AS spellings, count(*)::BIGINT AS envelopes
+FROM keyed GROUP BY email_key HAVING count(DISTINCT (sender_name, sender_email)) > 1
+"""

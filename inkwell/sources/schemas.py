@@ -1,7 +1,6 @@
 """Declared schemas of every table the engine reads or writes.  Types are never inferred."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -90,7 +89,6 @@ ENVELOPE_PAYLOAD = [c for c in ENVELOPE_COLUMNS if c != "id"]
 RECIPIENT_PAYLOAD = [c for c in RECIPIENT_COLUMNS if c != "id"]
 
 __all__ = [
-    "ArrayType",
     "DECLARED",
     "ENVELOPE_PAGES",
     "RECIPIENT_RESPONSES",

@@ -5,8 +5,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from inkwell.operators import audits
+from inkwell.operators import audits, history
 from inkwell.plans import reports
 from inkwell.sources.tables import read_table
 
@@ -36,6 +37,13 @@ CASES = {
     "sender_domain_volume": (reports.SENDER_DOMAIN_VOLUME_SQL, lambda e, r: reports.sender_domain_volume(e)),
     "top_senders": (reports.TOP_SENDERS_SQL, lambda e, r: reports.top_senders(e)),
     "orphan_recipients": (audits.ORPHAN_RECIPIENTS_SQL, lambda e, r: audits.orphan_recipients(r, e)),
+    "slow_signings": (reports.SLOW_SIGNINGS_SQL, lambda e, r: reports.slow_signings(e)),
+    "sender_identity_conflicts": (
+        reports.SENDER_IDENTITY_CONFLICTS_SQL, lambda e, r: reports.sender_identity_conflicts(e)),
+    "pending_envelope_age": (
+        reports.PENDING_AGE_SQL,
+        lambda e, r: reports.pending_envelope_age(e, e.agg(F.max("synced_at")).first()[0]),
+    ),
 }
 
 
@@ -53,7 +61,7 @@ def _bag(rows):
 def tables(request, spark, data_dir):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
-    for name in ("envelopes", "recipients", "sync_state"):
+    for name in ("envelopes", "recipients", "sync_state", "envelope_lookups"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con, read_table(spark, folder, "envelopes"), read_table(spark, folder, "recipients")
 
@@ -84,3 +92,10 @@ def test_monthly_and_sender_order(tables):
     assert [m for m in months if m is not None] == sorted(m for m in months if m is not None)
     sent = [r.total_sent for r in reports.vw_sender_ranking(envelopes).collect()]
     assert sent == sorted(sent, reverse=True)
+
+
+def test_lookup_state_matches_sql(tables, spark):
+    con, envelopes, recipients = tables
+    lookups = spark.read.parquet(envelopes.inputFiles()[0].replace("envelopes.parquet", "envelope_lookups.parquet"))
+    got = [tuple(r) for r in history.lookup_envelope_state(lookups, envelopes, recipients).collect()]
+    assert _bag(got) == _bag(con.execute(history.LOOKUP_STATE_SQL).fetchall())
