@@ -296,6 +296,9 @@ def parse_feed_timestamps(spark, folder):
 
 
 def _batch(spark, folder, pages: DataFrame | None = None, as_of=None, cache: bool = False) -> sync_plan.SyncBatch:
+    """The parsed and validated feed.  ``cache`` when the returned DataFrame reads the parsed
+    documents through more than one branch (fallback split, reject union), so each page is
+    parsed once."""
     if pages is None:
         pages = _t(spark, folder, "envelope_pages")
     if as_of is None:
@@ -310,22 +313,22 @@ def map_envelopes(spark, folder):
 
 def flatten_recipients(spark, folder):
     """Every recipient of every accepted document as a typed row."""
-    return _batch(spark, folder).recipient_rows
+    return _batch(spark, folder, cache=True).recipient_rows
 
 
 def recipients_fallback(spark, folder):
     """Each accepted document's recipient collection: embedded, fetched or missing."""
-    return _batch(spark, folder).collections.select(*ARRIVAL, "envelope_id", "source", "collection")
+    return _batch(spark, folder, cache=True).collections.select(*ARRIVAL, "envelope_id", "source", "collection")
 
 
 def quarantine_records(spark, folder):
     """Rejected pages and documents with stage and reason."""
-    return _batch(spark, folder).rejects
+    return _batch(spark, folder, cache=True).rejects
 
 
 def rejects_summary(spark, folder):
     """Rejections per stage and reason over the whole feed."""
-    rejects = _batch(spark, folder).rejects
+    rejects = _batch(spark, folder, cache=True).rejects
     per_env = rejects.groupBy("stage", "reason", "envelope_id").agg(F.count(F.lit(1)).alias("n"))
     return per_env.groupBy("stage", "reason").agg(
         F.sum("n").cast("bigint").alias("rejects"), F.count("envelope_id").alias("envelopes")
