@@ -118,7 +118,7 @@ def lookup_envelope_state(lookups: DataFrame, envelopes: DataFrame, recipients:
     )
 
 
-# Reference SQL (DuckDB dialect) for the lookup answer, used to cross-check the DataFrame version.
+# Cross-check SQL (DuckDB dialect) for the lookup answer, used to cross-check the DataFrame version.
 LOOKUP_STATE_SQL = """
 SELECT l.request_id, l.envelope_id, e.envelope_id IS NOT NULL AS found, e.status, e.sender_email,
        e.created_at, e.completed_at, e.synced_at,

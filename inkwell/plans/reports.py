@@ -457,7 +457,7 @@ def sender_completion_trend(envelopes: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 #
 # The same reports written as plain SQL over tables named envelopes and
 # recipients (DuckDB dialect), used to cross-check the DataFrame versions.

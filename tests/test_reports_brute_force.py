@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute force over the same rows."""
+"""Reports without cross-check SQL, checked against brute force over the same rows."""
 
 import datetime as dt
 import math

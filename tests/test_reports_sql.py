@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each report against its cross-check SQL, run by DuckDB over the same Parquet tables."""
 
 import math
 import os
