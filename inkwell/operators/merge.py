@@ -99,7 +99,13 @@ def upsert(
     null_safe: bool = True,
 ) -> DataFrame:
     """Merge one-row-per-key batch rows (with ``first``) into ``stored``; returns the full new table."""
-    with_ids = key_join(batch_last, stored.select(*keys, "id"), keys, "left", null_safe)
+    looked_up = key_join(batch_last, stored.select(*keys, "id"), keys, "left", null_safe)
+    # A key stored more than once (possible only for NULL recipient ids) keeps its smallest id;
+    # the collapse runs on the batch-sized join result, not on the stored table.
+    rest = [c for c in looked_up.columns if c not in keys and c != "id"]
+    with_ids = looked_up.groupBy(*keys).agg(
+        F.min("id").alias("id"), F.first(F.struct(*rest)).alias("_rest")
+    ).select(*keys, "id", *[F.col(f"_rest.{c}").alias(c) for c in rest])
     existing = with_ids.where(F.col("id").isNotNull()).select(*columns)
     new = with_ids.where(F.col("id").isNull()).drop("id")
     numbered = dense_ids(new, F.col("first").asc(), max_id(stored)).select(*columns)
