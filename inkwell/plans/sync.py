@@ -11,6 +11,7 @@ cursor, the largest stored ids and the counters reach the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -66,6 +67,8 @@ class SyncBatch:
 
 SUMMARY_SCHEMA = "found bigint, synced bigint, errors bigint, bad_pages bigint"
 
+log = logging.getLogger(__name__)
+
 
 def prepare_batch(pages: DataFrame, responses: DataFrame, as_of, cache: bool = True) -> SyncBatch:
     """Parse, validate and map a set of landed pages.
@@ -140,6 +143,10 @@ def apply_batch(
         if before_commit is not None:
             before_commit(version, state, batch)
         store.commit(version, as_of, batch_id)
+        log.info(
+            "sync version %d as of %s: %d documents found, %d synced, %d errors, %d unreadable pages",
+            version, as_of, counts["found"], counts["synced"], counts["errors"], counts["bad_pages"],
+        )
     finally:
         batch.release()
     return store.spark.createDataFrame([counts], SUMMARY_SCHEMA)
