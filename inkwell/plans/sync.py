@@ -147,6 +147,9 @@ def apply_batch(
             "sync version %d as of %s: %d documents found, %d synced, %d errors, %d unreadable pages",
             version, as_of, counts["found"], counts["synced"], counts["errors"], counts["bad_pages"],
         )
+    except BaseException:
+        store.abandon(version)
+        raise
     finally:
         batch.release()
     return store.spark.createDataFrame([counts], SUMMARY_SCHEMA)
@@ -182,6 +185,9 @@ def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, fro
         store.write_rejects(version, batch.rejects)
         store.write_sync_state(version, state.sync_state)
         store.commit(version, as_of)
+    except BaseException:
+        store.abandon(version)
+        raise
     finally:
         batch.release()
     return store.current().envelopes
@@ -208,6 +214,9 @@ def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFram
         cursor = state.sync_state if last_listing is None else advance_cursor(state.sync_state, last_listing)
         store.write_sync_state(version, cursor)
         store.commit(version, last_listing)
+    except BaseException:
+        store.abandon(version)
+        raise
     finally:
         batch.release()
     return store.current().envelopes

@@ -70,7 +70,9 @@ REJECTS = _schema(
 )
 
 # One row per committed sync run of a store.
-COMMIT_LOG = _schema(("version", L), ("as_of", TS), ("batch_id", L), ("committed", BooleanType()))
+COMMIT_LOG = _schema(
+    ("version", L), ("as_of", TS), ("batch_id", L), ("committed", BooleanType()), ("attempt", S)
+)
 
 DECLARED = {
     "envelope_pages": ENVELOPE_PAGES,
