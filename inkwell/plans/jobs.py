@@ -45,6 +45,8 @@ from inkwell.sources.store import StoredTables, SyncStore
 from inkwell.sources.tables import read_table, shared_dir, spread
 
 EPOCH = dt.datetime(1970, 1, 1)
+# Functions below that derive run-time parameters rather than return a result table.
+PARAMETER_HELPERS = ("feed_as_of", "stored_as_of", "stored_cursor")
 
 
 def _session(spark: SparkSession) -> SparkSession:
