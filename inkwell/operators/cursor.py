@@ -41,3 +41,33 @@ def advance_cursor(sync_state: DataFrame, as_of) -> DataFrame:
         iso_text(F.lit(as_of).cast("timestamp_ntz")).alias("value"),
     )
     return others.select("id", "key", "value").unionByName(cursor)
+
+
+# Cross-check SQL (DuckDB dialect) over tables named sync_state and envelope_pages, with the run time
+# taken as the latest landed fetch time, as the runnable jobs do.
+_RUN_TIME_SQL = "(SELECT max(fetched_at) FROM envelope_pages)"
+_STORED_CURSOR_SQL = (
+    f"(SELECT max(CAST(value AS TIMESTAMP)) FROM sync_state WHERE key = '{CURSOR_KEY}')"
+)
+
+READ_CURSOR_SQL = f"""
+SELECT coalesce({_STORED_CURSOR_SQL}, {_RUN_TIME_SQL} - INTERVAL {DEFAULT_LOOKBACK_DAYS} DAY) AS from_ts,
+       (SELECT count(*) FROM sync_state WHERE key = '{CURSOR_KEY}') = 0 AS first_run
+"""
+
+ADVANCE_CURSOR_SQL = f"""
+WITH run AS (SELECT {_RUN_TIME_SQL} AS as_of),
+ids AS (SELECT min(CASE WHEN key = '{CURSOR_KEY}' THEN id END) AS existing, max(id) AS top FROM sync_state)
+SELECT id, key, value FROM sync_state WHERE key IS NULL OR key <> '{CURSOR_KEY}'
+UNION ALL
+SELECT coalesce(existing, coalesce(top, 0) + 1) AS id, '{CURSOR_KEY}' AS key,
+       strftime(as_of, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(as_of) % 1000000 = 0 THEN '' ELSE printf('.%06d', epoch_us(as_of) % 1000000) END AS value
+FROM ids, run
+"""
+
+CHANGED_SINCE_SQL = f"""
+SELECT fetched_at, start_position, body FROM envelope_pages
+WHERE fetched_at >= date_trunc('second',
+        coalesce({_STORED_CURSOR_SQL}, {_RUN_TIME_SQL} - INTERVAL {DEFAULT_LOOKBACK_DAYS} DAY))
+"""
