@@ -209,3 +209,14 @@ __all__ = [
     "lookup_latest_response",
     "routing_order",
 ]
+
+
+# Cross-check SQL (DuckDB dialect) for the per-request recipient lookup.
+LOOKUP_RECIPIENTS_SQL = """
+WITH latest AS (SELECT envelope_id, max(fetched_at) AS fetched_at FROM recipient_responses GROUP BY envelope_id),
+     copies AS (SELECT DISTINCT envelope_id, fetched_at, body FROM recipient_responses)
+SELECT l.request_id, l.envelope_id, c.fetched_at, c.body
+FROM envelope_lookups l
+JOIN latest x ON x.envelope_id = l.envelope_id
+JOIN copies c ON c.envelope_id = x.envelope_id AND c.fetched_at = x.fetched_at
+"""

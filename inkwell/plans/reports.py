@@ -653,3 +653,18 @@ WITH keyed AS (
 SELECT email_key, count(DISTINCT (sender_name, sender_email))::BIGINT AS spellings, count(*)::BIGINT AS envelopes
 FROM keyed GROUP BY email_key HAVING count(DISTINCT (sender_name, sender_email)) > 1
 """
+
+SENDER_COMPLETION_TREND_SQL = f"""
+WITH monthly AS (
+  SELECT sender_email, strftime(created_at, '%Y-%m') AS year_month, count(*)::BIGINT AS total_sent,
+         {_FLAG_SUMS_SQL} AS total_completed, {_MEAN_SQL} AS avg_hours_to_sign
+  FROM envelopes GROUP BY 1, 2
+), rated AS (
+  SELECT *, ((2000 * total_completed + total_sent) // (2 * total_sent))::DOUBLE / 10.0 AS completion_rate_pct
+  FROM monthly
+)
+SELECT sender_email, year_month, total_sent, total_completed, completion_rate_pct, avg_hours_to_sign,
+       CASE WHEN year_month IS NOT NULL THEN round(completion_rate_pct - lag(completion_rate_pct)
+            OVER (PARTITION BY sender_email ORDER BY year_month ASC NULLS FIRST), 1) END AS rate_change_pct
+FROM rated
+"""

@@ -38,6 +38,9 @@ CASES = {
     "top_senders": (reports.TOP_SENDERS_SQL, lambda e, r: reports.top_senders(e)),
     "orphan_recipients": (audits.ORPHAN_RECIPIENTS_SQL, lambda e, r: audits.orphan_recipients(r, e)),
     "slow_signings": (reports.SLOW_SIGNINGS_SQL, lambda e, r: reports.slow_signings(e)),
+    "sender_completion_trend": (reports.SENDER_COMPLETION_TREND_SQL, lambda e, r: reports.sender_completion_trend(e)),
+    "audit_hours_to_sign": (audits.AUDIT_HOURS_SQL, lambda e, r: audits.audit_hours_to_sign(e, r)),
+    "column_quality_profile": (audits.COLUMN_PROFILE_SQL, lambda e, r: audits.column_quality_profile(e, r)),
     "sender_identity_conflicts": (
         reports.SENDER_IDENTITY_CONFLICTS_SQL, lambda e, r: reports.sender_identity_conflicts(e)),
     "pending_envelope_age": (
@@ -99,3 +102,14 @@ def test_lookup_state_matches_sql(tables, spark):
     lookups = spark.read.parquet(envelopes.inputFiles()[0].replace("envelopes.parquet", "envelope_lookups.parquet"))
     got = [tuple(r) for r in history.lookup_envelope_state(lookups, envelopes, recipients).collect()]
     assert _bag(got) == _bag(con.execute(history.LOOKUP_STATE_SQL).fetchall())
+
+
+def test_lookup_recipients_matches_sql(spark, data_dir):
+    from inkwell.operators.recipients import LOOKUP_RECIPIENTS_SQL, lookup_latest_response
+
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    for name in ("envelope_lookups", "recipient_responses"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    got = lookup_latest_response(read_table(spark, folder, "envelope_lookups"), read_table(spark, folder, "recipient_responses"))
+    assert _bag([tuple(r) for r in got.collect()]) == _bag(con.execute(LOOKUP_RECIPIENTS_SQL).fetchall())
