@@ -59,7 +59,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _items(parsed_pages: DataFrame) -> Column:
+def _items() -> Column:
     """Documents paired with their texts in one array, so exploding copies each document once
     instead of carrying the whole page's texts into every output row."""
     texts = F.coalesce(F.col("texts"), F.array_repeat(F.lit(None).cast("string"), F.size("docs")))
@@ -87,7 +87,7 @@ def explode_documents(parsed_pages: DataFrame, keep_pages: bool = False) -> Data
         "fetched_at",
         "start_position",
         *extra,
-        explode(_items(parsed_pages)).alias("position", "item"),
+        explode(_items()).alias("position", "item"),
     ).select("*", F.col("item.v").alias("v"), F.col("item.text").alias("_text"))
     text = F.col("_text")
     is_object = F.try_variant_get("v", "$", "map<string,variant>").isNotNull()
