@@ -96,7 +96,7 @@ def expected(pages, responses):
     latest = {}
     for r in sorted(responses, key=lambda r: r.fetched_at):
         latest[r.envelope_id] = r.body
-    env_rows, rec_rows, rejects = {}, {}, {}
+    env_rows, rec_rows, rejects, sources = {}, {}, {}, {}
     for p in pages:
         try:
             body = json.loads(p.body)
@@ -128,8 +128,10 @@ def expected(pages, responses):
                              text(sender.get("userName")), text(sender.get("email")), *ts,
                              text(doc.get("voidedReason")), hours(ts[1], ts[3]))
             coll = doc.get("recipients")
+            sources[key] = "embedded"
             if not truthy(coll):
                 body_text = latest.get(eid)
+                sources[key] = "missing" if body_text is None else "fetched"
                 if body_text is None:
                     rejects[key] = ("recipients", "missing_recipients", eid)
                     continue
@@ -160,7 +162,7 @@ def expected(pages, responses):
                     routing(e.get("routingOrder"), "routingOrder" in e), *rts,
                     text(e.get("declinedReason")), hours(rts[0], rts[2]),
                 )
-    return env_rows, rec_rows, rejects
+    return env_rows, rec_rows, rejects, sources
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -175,7 +177,7 @@ def both(request, spark, data_dir):
 
 
 def test_map_envelopes(both):
-    batch, (env, _, _) = both
+    batch, (env, _, _, _) = both
     cols = ["envelope_id", "status", "subject", "sender_name", "sender_email", "created_at", "sent_at",
             "delivered_at", "completed_at", "voided_at", "void_reason", "hours_to_sign"]
     got = {(r.fetched_at, r.start_position, r.position): tuple(r[c] for c in cols)
@@ -184,7 +186,7 @@ def test_map_envelopes(both):
 
 
 def test_flatten_recipients(both):
-    batch, (_, rec, _) = both
+    batch, (_, rec, _, _) = both
     cols = ["envelope_id", "recipient_id", "name", "email", "role_name", "status", "routing_order", "sent_at",
             "delivered_at", "signed_at", "declined_at", "decline_reason", "hours_to_sign"]
     got = {(r.fetched_at, r.start_position, r.position, r.array_rank, r.array_position): tuple(r[c] for c in cols)
@@ -193,7 +195,13 @@ def test_flatten_recipients(both):
 
 
 def test_quarantine(both):
-    batch, (_, _, rejects) = both
+    batch, (_, _, rejects, _) = both
     got = {(r.fetched_at, r.start_position, r.position): (r.stage, r.reason, r.envelope_id)
            for r in batch.rejects.collect()}
     assert got == rejects
+
+
+def test_recipient_sources(both):
+    batch, (_, _, _, sources) = both
+    got = {(r.fetched_at, r.start_position, r.position): r.source for r in batch.collections.collect()}
+    assert got == sources
