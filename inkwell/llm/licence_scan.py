@@ -12,7 +12,7 @@ from inkwell.llm.shared import expand_texts
 #: Known licence sentences: identifier and pattern of the whole normalised sentence.  A version that
 #: the sentence states is appended to the identifier.
 SENTENCES = (
-    ("apache-grant", r"(?:\w+ )*licensed under (?:the )?apache licen[cs]e,? (?:version |v)?(?P<version>\d(?:\.\d)?)(?: \W?the licen[cs]e\W*)?"),
+    ("apache-grant", r"(?:\w+ )*licensed under (?:the )?apache licen[cs]e,? (?:version |v)?(?P<version>\d(?:\.\d)?)(?: \(the \W?licen[cs]e\W*)?"),
     ("apache-compliance", r"you may not use this file except in compliance with the licen[cs]e"),
     ("apache-copy", r"you may obtain a copy of the licen[cs]e at .*apache\.org.*"),
     ("mit-grant", r"(?:\w+ )*(?:released|licensed|distributed|available) under (?:the )?(?:terms of the )?mit licen[cs]e"),
