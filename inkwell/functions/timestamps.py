@@ -24,11 +24,11 @@ _MIN = r"[0-5]\d"
 # 11-14 basic time (hh, mm, ss, fraction).  Year 0000 does not exist.
 ISO_PATTERN = (
     r"^(?:(?!0000)(\d{4})-(\d{2})-(\d{2})|(?!0000)(\d{4})(\d{2})(\d{2}))"
-    r"(?:."
+    r"(?:(?s:.)"
     rf"(?:({_HOUR})(?::({_MIN})(?::({_MIN})(?:[.,](\d{{1,9}}))?)?)?"
     rf"|({_HOUR})({_MIN})({_MIN})(?:[.,](\d{{1,9}}))?)"
     rf"(?:Z|[+-]{_HOUR}:{_MIN})?"
-    r")?$"
+    r")?\z"
 )
 # Canonical form with empty slots for absent parts: "yyyy-MM-dd hh:mm:ss.f".
 _CANONICAL = "$1$4-$2$5-$3$6 $7$11:$8$12:$9$13.$10$14"

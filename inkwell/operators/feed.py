@@ -1,7 +1,7 @@
 """Landed list-response pages: parsing, document scan and listing completeness.
 
 A page body is parsed once to VARIANT (``try_parse_json``, which also rejects
-truncated bodies and duplicate keys) and once by ``from_json`` into an array of
+truncated bodies; of a repeated key the last value counts) and once by ``from_json`` into an array of
 document texts, because the JSON text of each document must keep its key order
 while VARIANT sorts object keys.  Both arrays come from the same body, so they
 line up by position.  Everything is a projection of one page row: the scan
@@ -24,19 +24,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``docs`` (array of document variants), ``texts`` (the same documents as JSON text) and ``total``
     (the announced ``totalSetSize`` as a whole number).
 
-    Each body is parsed once: the parsed value and the envelopes member are
-    materialised as columns before anything inspects them.
+    Each body is parsed once, as the only element of an array: the parser stops at the end of a
+    value, so this tells a body with more text behind its object.  The parsed value and the envelopes
+    member are materialised as columns before anything inspects them.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
     parsed = pages.select(
         "fetched_at",
         "start_position",
         "body",
-        F.try_parse_json("body").alias("_pv"),
+        F.try_variant_get(whole, "$", "array<variant>").alias("_parts"),
+    ).select(
+        "fetched_at",
+        "start_position",
+        "body",
+        F.when(F.size("_parts") == 1, F.col("_parts")[0]).alias("_pv"),
     ).select(
         "*",
         F.variant_get("_pv", "$.envelopes", "variant").alias("_env"),
         F.variant_get("_pv", "$.totalSetSize", "variant").alias("_total"),
-        (F.col("_pv").isNotNull() & F.col("body").rlike(r"^\s*\{")).alias("readable"),
+        (F.col("_pv").isNotNull() & F.col("body").rlike(r"(?s)^\s*\{.*\}\s*\z")).alias("readable"),
     ).select(
         "*",
         json_kind("_env").alias("_env_kind"),

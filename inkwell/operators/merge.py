@@ -45,7 +45,8 @@ def last_per_key(batch: DataFrame, keys: list[str], order: list[str], payload: l
     grouped = batch.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
         last.alias("_last"), first.alias("first")
     )
-    return grouped.select(*[F.col(f"_last.p.{c}").alias(c) for c in payload], "first")
+    # Keys come from the grouping, so a reader that needs only keys moves no payload.
+    return grouped.select(*[F.col(f"_k_{c}" if c in keys else f"_last.p.{c}").alias(c) for c in payload], "first")
 
 
 def key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool = True) -> DataFrame:
@@ -99,13 +100,11 @@ def upsert(
     null_safe: bool = True,
 ) -> DataFrame:
     """Merge one-row-per-key batch rows (with ``first``) into ``stored``; returns the full new table."""
-    looked_up = key_join(batch_last, stored.select(*keys, "id"), keys, "left", null_safe)
-    # A key stored more than once (possible only for NULL recipient ids) keeps its smallest id;
-    # the collapse runs on the batch-sized join result, not on the stored table.
-    rest = [c for c in looked_up.columns if c not in keys and c != "id"]
-    with_ids = looked_up.groupBy(*keys).agg(
-        F.min("id").alias("id"), F.first(F.struct(*rest)).alias("_rest")
-    ).select(*keys, "id", *[F.col(f"_rest.{c}").alias(c) for c in rest])
+    # A key stored more than once (possible only for NULL recipient ids) keeps its smallest id.  Ids are
+    # looked up on rows of keys alone.
+    touched = key_join(stored.select(*keys, "id"), batch_last.select(*keys), keys, "left_semi", null_safe)
+    ids = touched.groupBy(*keys).agg(F.min("id").alias("id"))
+    with_ids = key_join(batch_last, ids, keys, "left", null_safe)
     existing = with_ids.where(F.col("id").isNotNull()).select(*columns)
     new = with_ids.where(F.col("id").isNull()).drop("id")
     numbered = dense_ids(new, F.col("first").asc(), max_id(stored)).select(*columns)

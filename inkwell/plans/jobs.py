@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ from inkwell.operators.recipients import lookup_latest_response
 from inkwell.plans import prediction, publish, reports
 from inkwell.plans import sync as sync_plan
 from inkwell.sources.store import StoredTables, SyncStore
-from inkwell.sources.tables import read_table, shared_dir, spread
+from inkwell.sources.tables import empty_table, read_table, shared_dir, spread, table_path
 
 EPOCH = dt.datetime(1970, 1, 1)
 # Functions below that derive run-time parameters rather than return a result table.
@@ -79,10 +80,18 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return explode_documents(parse_pages(spread(_t(spark, folder, "envelope_pages"))))
 
 
+def _stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table, or an empty one with its declared schema if it does not exist yet."""
+    try:
+        return _t(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, name)
+
+
 def _stored(spark: SparkSession, folder: str) -> StoredTables:
-    return StoredTables(
-        _t(spark, folder, "envelopes"), _t(spark, folder, "recipients"), _t(spark, folder, "sync_state")
-    )
+    return StoredTables(*(_stored_table(spark, folder, name) for name in ("envelopes", "recipients", "sync_state")))
 
 
 def _new_store(spark: SparkSession, base: StoredTables | None) -> SyncStore:
@@ -297,15 +306,16 @@ def parse_feed_timestamps(spark, folder):
     return _parse_feed_timestamps(_documents(spark, folder))
 
 
-def _batch(spark, folder, pages: DataFrame | None = None, as_of=None, cache: bool = False) -> sync_plan.SyncBatch:
-    """The parsed and validated feed.  ``cache`` when the returned DataFrame reads the parsed
+def _batch(spark, folder, pages: DataFrame | None = None, as_of=None, write: bool = False) -> sync_plan.SyncBatch:
+    """The parsed and validated feed.  ``write`` when the returned DataFrame reads the parsed
     documents through more than one branch (fallback split, reject union), so each page is
     parsed once."""
     if pages is None:
         pages = _t(spark, folder, "envelope_pages")
     if as_of is None:
         as_of = feed_as_of(spark, folder)
-    return sync_plan.prepare_batch(pages, _t(spark, folder, "recipient_responses"), as_of, cache=cache)
+    responses = _t(spark, folder, "recipient_responses")
+    return sync_plan.prepare_batch(pages, responses, as_of, shared_dir(spark) if write else None)
 
 
 def map_envelopes(spark, folder):
@@ -315,22 +325,22 @@ def map_envelopes(spark, folder):
 
 def flatten_recipients(spark, folder):
     """Every recipient of every accepted document as a typed row."""
-    return _batch(spark, folder, cache=True).recipient_rows
+    return _batch(spark, folder, write=True).recipient_rows
 
 
 def recipients_fallback(spark, folder):
     """Each accepted document's recipient collection: embedded, fetched or missing."""
-    return _batch(spark, folder, cache=True).collections.select(*ARRIVAL, "envelope_id", "source", "collection")
+    return _batch(spark, folder, write=True).collections.select(*ARRIVAL, "envelope_id", "source", "collection")
 
 
 def quarantine_records(spark, folder):
     """Rejected pages and documents with stage and reason."""
-    return _batch(spark, folder, cache=True).rejects
+    return _batch(spark, folder, write=True).rejects
 
 
 def rejects_summary(spark, folder):
     """Rejections per stage and reason over the whole feed."""
-    rejects = _batch(spark, folder, cache=True).rejects
+    rejects = _batch(spark, folder, write=True).rejects
     per_env = rejects.groupBy("stage", "reason", "envelope_id").agg(F.count(F.lit(1)).alias("n"))
     return per_env.groupBy("stage", "reason").agg(
         F.sum("n").cast("bigint").alias("rejects"), F.count("envelope_id").alias("envelopes")
@@ -425,10 +435,10 @@ def advance_cursor(spark, folder):
     return _advance_cursor(_t(spark, folder, "sync_state"), feed_as_of(spark, folder))
 
 
-def _cursor_batch(spark, folder, cache: bool = False) -> tuple[sync_plan.SyncBatch, object]:
+def _cursor_batch(spark, folder, write: bool = False) -> tuple[sync_plan.SyncBatch, object]:
     as_of = feed_as_of(spark, folder)
     pages = _changed_since(_t(spark, folder, "envelope_pages"), stored_cursor(spark, folder, as_of))
-    return _batch(spark, folder, pages, as_of, cache), as_of
+    return _batch(spark, folder, pages, as_of, write), as_of
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -439,24 +449,24 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 def upsert_envelopes(spark, folder):
     """The envelopes table after merging the pages since the cursor."""
     _ensure_checkpoint_dir(spark)
-    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is cached.
-    batch, _ = _cursor_batch(spark, folder, cache=True)
+    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is written once.
+    batch, _ = _cursor_batch(spark, folder, write=True)
     return _upsert_envelopes(_t(spark, folder, "envelopes"), batch.envelope_rows)
 
 
 def upsert_recipients(spark, folder):
     """The recipients table after merging the pages since the cursor."""
     _ensure_checkpoint_dir(spark)
-    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is cached.
-    batch, _ = _cursor_batch(spark, folder, cache=True)
+    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is written once.
+    batch, _ = _cursor_batch(spark, folder, write=True)
     return _upsert_recipients(_t(spark, folder, "recipients"), batch.recipient_rows)
 
 
 def assign_ids(spark, folder):
     """Surrogate ids of both merged tables."""
     _ensure_checkpoint_dir(spark)
-    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is cached.
-    batch, _ = _cursor_batch(spark, folder, cache=True)
+    # The batch feeds the id lookup, the new-id numbering and the anti join, so it is written once.
+    batch, _ = _cursor_batch(spark, folder, write=True)
     env = _upsert_envelopes(_t(spark, folder, "envelopes"), batch.envelope_rows)
     rec = _upsert_recipients(_t(spark, folder, "recipients"), batch.recipient_rows)
     return assigned_ids(env, rec)
@@ -470,9 +480,8 @@ def sync_change_log(spark, folder):
 
 def sync_run_summary(spark, folder):
     """Documents found, synced and failed by a sync run, and unreadable pages."""
-    batch, _ = _cursor_batch(spark, folder, cache=True)
+    batch, _ = _cursor_batch(spark, folder, write=True)
     counts = batch.counts()
-    batch.release()
     return spark.createDataFrame([counts], sync_plan.SUMMARY_SCHEMA)
 
 
@@ -519,7 +528,7 @@ def rebuild_from_history(spark, folder):
 
 def register_views(spark, folder):
     """Publishes the five reports as SQL views; returns their column lists."""
-    return publish.register_views(_session(spark), _t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
+    return publish.register_views(_session(spark), table_path(folder, "envelopes"), table_path(folder, "recipients"))
 
 
 def refresh_reports(spark, folder):
@@ -531,7 +540,7 @@ def refresh_reports(spark, folder):
 
 def table_round_trip(spark, folder):
     """Writes the stored tables and reads them back with declared types."""
-    tables = {name: _t(spark, folder, name) for name in ("envelopes", "recipients", "sync_state")}
+    tables = {name: _stored_table(spark, folder, name) for name in ("envelopes", "recipients", "sync_state")}
     return publish.table_round_trip(spark, shared_dir(spark), tables)["envelopes"]
 
 

@@ -1,9 +1,9 @@
 """Predictions learned from the stored tables with Spark ML.
 
-Features are built per envelope with joins and aggregates (recipient counts and
-routing depth, the sender's volume and past completion rate, creation hour and
-weekday, subject length), so training data is a distributed DataFrame and the
-models fit with Spark ML's distributed optimisers.
+Features say only what is known while an envelope is pending: recipient count and
+routing depth, the sender's volume and completion rate over earlier months,
+creation hour and weekday, subject length.  Signatures are left out, because
+finished envelopes have those that pending ones still wait for.
 
 * ``completion_model`` learns, from envelopes that reached a final status
   (completed, declined, voided), the chance that an envelope completes, and
@@ -21,7 +21,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.flags import FINAL_STATUSES, PENDING
@@ -29,7 +29,6 @@ from inkwell.functions.flags import FINAL_STATUSES, PENDING
 FEATURES = [
     "recipients",
     "max_routing_order",
-    "signers_done",
     "sender_envelopes",
     "sender_completion_rate",
     "created_hour",
@@ -44,27 +43,40 @@ def envelope_features(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
     per_env = recipients.groupBy("envelope_id").agg(
         F.count(F.lit(1)).alias("recipients"),
         F.max("routing_order").alias("max_routing_order"),
-        F.count("signed_at").alias("signers_done"),
     )
-    final = F.col("status").isin(*FINAL_STATUSES)
-    per_sender = envelopes.groupBy("sender_email").agg(
-        F.count(F.lit(1)).alias("sender_envelopes"),
-        F.sum(F.when(final, 1).otherwise(0)).alias("_final"),
-        F.sum(F.when(F.col("status") == "completed", 1).otherwise(0)).alias("_done"),
+    month = F.coalesce(F.date_format("created_at", "yyyy-MM"), F.lit(""))
+    earlier = Window.partitionBy("sender_email").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    final = F.coalesce(F.sum("final").over(earlier), F.lit(0))
+    done = F.coalesce(F.sum("done").over(earlier), F.lit(0))
+    overall = envelopes.where(F.col("status").isin(*FINAL_STATUSES)).agg(
+        F.coalesce(F.avg((F.col("status") == "completed").cast("double")), F.lit(0.5)).alias("overall")
+    )
+    # One row per sender and month; a sender with few finished envelopes is close to the overall rate.
+    per_sender = (
+        envelopes.groupBy("sender_email", month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("status").isin(*FINAL_STATUSES)).alias("final"),
+            F.count_if(F.col("status") == "completed").alias("done"),
+        )
+        .crossJoin(overall)
+        .select(
+            F.col("sender_email").alias("_sender"),
+            F.col("month").alias("_month"),
+            F.log1p(F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("sender_envelopes"),
+            ((done + 10 * F.col("overall")) / (final + 10)).alias("sender_completion_rate"),
+        )
     )
-    rate = F.when(F.col("_final") > 0, F.col("_done") / F.col("_final")).otherwise(F.lit(0.5))
     base = envelopes.select(
-        "envelope_id", "status", "sender_email", "sent_at", "hours_to_sign",
+        "envelope_id", "status", "sender_email", "sent_at", "hours_to_sign", month.alias("month"),
         F.coalesce(F.hour("created_at"), F.lit(-1)).alias("created_hour"),
         F.coalesce(F.dayofweek("created_at"), F.lit(0)).alias("created_weekday"),
         F.coalesce(F.length("subject"), F.lit(0)).alias("subject_length"),
         F.when(F.col("sender_email").isNotNull(), 1).otherwise(0).alias("has_sender"),
     )
     joined = base.join(per_env, "envelope_id", "left").join(
-        per_sender.select("sender_email", "sender_envelopes", rate.alias("sender_completion_rate")),
-        base["sender_email"].eqNullSafe(per_sender["sender_email"]),
-        "left",
-    ).drop(per_sender["sender_email"])
+        per_sender, F.expr("sender_email <=> _sender AND month = _month"), "left"
+    )
     return joined.select(
         "envelope_id", "status", "sent_at", "hours_to_sign",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in FEATURES],

@@ -21,15 +21,58 @@ def report_frames(envelopes: DataFrame, recipients: DataFrame) -> dict[str, Data
     }
 
 
-def register_views(spark: SparkSession, envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Register the five reports as temporary views (re-registering replaces them).
+#: Reports whose rows have an order, which several files would not keep.
+ORDERS = {"vw_monthly_volume": reports.order_months, "vw_sender_ranking": reports.order_senders}
 
-    Returns one row per view with its published column names in order.
+_FLAGS = """
+    CAST(status <=> 'completed' AS INT) AS is_completed, CAST(status <=> 'voided' AS INT) AS is_voided,
+    CAST(status <=> 'declined' AS INT) AS is_declined,
+    CAST(coalesce(status IN ('sent', 'delivered'), false) AS INT) AS is_pending,
+    date_format(created_at, 'yyyy-MM') AS year_month"""
+_HUNDREDTHS = "sum(CAST(round(hours_to_sign * 100) AS BIGINT))"
+# The mean of hundredths of an hour with one decimal, halves away from zero.
+_MEAN = f"""
+    CAST(sign({_HUNDREDTHS}) AS INT) * ((2 * abs({_HUNDREDTHS}) + 10 * count(hours_to_sign))
+        DIV nullif(20 * count(hours_to_sign), 0)) / 10 AS avg_hours_to_sign"""
+_VOLUME = f"count(*) AS total_sent, count_if(status = 'completed') AS total_completed, {_MEAN}"
+
+#: Definitions of the reports for SQL, over the table locations {envelopes} and {recipients}.
+VIEWS = {
+    "vw_envelopes": f"""
+        SELECT envelope_id, subject, status, sender_name, sender_email, created_at, sent_at, delivered_at,
+               completed_at, voided_at, void_reason, hours_to_sign, {_FLAGS}, synced_at
+        FROM {{envelopes}}""",
+    "vw_recipients": """
+        SELECT r.envelope_id, r.name AS recipient_name, r.email AS recipient_email, r.role_name,
+               r.status AS recipient_status, r.routing_order, r.sent_at, r.delivered_at, r.signed_at,
+               r.declined_at, r.decline_reason, r.hours_to_sign, e.subject, e.sender_name,
+               e.status AS envelope_status, e.created_at AS envelope_created_at
+        FROM {recipients} r JOIN {envelopes} e ON e.envelope_id = r.envelope_id""",
+    "vw_kpis": f"""
+        SELECT count(*) AS total_envelopes, sum(is_completed) AS total_completed, sum(is_voided) AS total_voided,
+               sum(is_declined) AS total_declined, sum(is_pending) AS total_pending,
+               (2000 * sum(is_completed) + count(*)) DIV nullif(2 * count(*), 0) / 10 AS completion_rate_pct, {_MEAN}
+        FROM (SELECT hours_to_sign, {_FLAGS} FROM {{envelopes}})""",
+    "vw_monthly_volume": f"""
+        SELECT date_format(created_at, 'yyyy-MM') AS year_month, {_VOLUME}
+        FROM {{envelopes}} GROUP BY 1 ORDER BY year_month NULLS FIRST""",
+    "vw_sender_ranking": f"""
+        SELECT sender_name, sender_email, {_VOLUME}
+        FROM {{envelopes}} GROUP BY 1, 2 ORDER BY total_sent DESC, sender_name NULLS LAST, sender_email NULLS LAST""",
+}
+
+
+def register_views(spark: SparkSession, envelopes: str, recipients: str) -> DataFrame:
+    """Register the five reports as temporary views over the tables at two locations.
+
+    A view is kept as SQL text over the location, so every query lists the table's files anew and sees
+    what has been written since.  Registering again replaces the views.  Returns one row per view with
+    its published column names in order.
     """
-    frames = report_frames(envelopes, recipients)
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    rows = [(name, spark.table(name).columns) for name in frames]
+    places = {"envelopes": f"parquet.`{envelopes}`", "recipients": f"parquet.`{recipients}`"}
+    for name, definition in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition.format(**places)}")
+    rows = [(name, spark.table(name).columns) for name in VIEWS]
     return spark.createDataFrame(rows, "view_name string, columns array<string>")
 
 
@@ -42,7 +85,7 @@ def refresh_reports(spark: SparkSession, envelopes: DataFrame, recipients: DataF
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         written = spark.read.schema(df.schema).parquet(path)
-        written.createOrReplaceTempView(name)
+        ORDERS.get(name, lambda report: report)(written).createOrReplaceTempView(name)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
     out = counts[0]
     for c in counts[1:]:

@@ -128,20 +128,20 @@ def vw_kpis(envelopes: DataFrame) -> DataFrame:
 
 def vw_monthly_volume(envelopes: DataFrame) -> DataFrame:
     """Volume per creation month, NULL month first, then ascending."""
-    return (
-        envelopes.groupBy(year_month("created_at").alias("year_month"))
-        .agg(*_volume_measures())
-        .orderBy(F.col("year_month").asc_nulls_first())
-    )
+    return order_months(envelopes.groupBy(year_month("created_at").alias("year_month")).agg(*_volume_measures()))
+
+
+def order_months(volumes: DataFrame) -> DataFrame:
+    return volumes.orderBy(F.col("year_month").asc_nulls_first())
 
 
 def vw_sender_ranking(envelopes: DataFrame) -> DataFrame:
     """Volume per exact (sender_name, sender_email), busiest first; ties by name then email."""
-    return (
-        envelopes.groupBy("sender_name", "sender_email")
-        .agg(*_volume_measures())
-        .orderBy(F.col("total_sent").desc(), _coded("sender_name"), _coded("sender_email"))
-    )
+    return order_senders(envelopes.groupBy("sender_name", "sender_email").agg(*_volume_measures()))
+
+
+def order_senders(ranking: DataFrame) -> DataFrame:
+    return ranking.orderBy(F.col("total_sent").desc(), _coded("sender_name"), _coded("sender_email"))
 
 
 # ---------------------------------------------------------------- volume reports
@@ -406,7 +406,8 @@ def approx_distinct_recipients(recipients: DataFrame, envelopes: DataFrame, lg_c
     rows = recipients.select("envelope_id", "email").join(
         envelopes.select("envelope_id", year_month("created_at").alias("year_month")), "envelope_id"
     )
-    sketch = F.hll_sketch_agg("email", lg_config_k)
+    # The sketch passes over empty text, so every address gets a first character.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "email"), lg_config_k)
     out = rows.groupBy("year_month").agg(_count().alias("rows"), sketch.alias("s"))
     return out.select(
         "year_month",

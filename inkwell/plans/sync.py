@@ -5,8 +5,9 @@
           --> envelope rows / recipient rows / rejects / counters
           --> last-arrival merge into the stored tables --> write tables --> cursor --> commit
 
-The parsed documents feed four outputs, so they are persisted once.  Only the
-cursor, the largest stored ids and the counters reach the driver.
+The parsed documents feed four outputs, so they are written once, to the run's
+own attempt folder.  Only the cursor, the largest stored ids and the counters
+reach the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +42,6 @@ class SyncBatch:
         """Every document with its envelope_id and envelope_reason."""
         return self.page_rows.where(F.col("position").isNotNull())
 
-    def release(self) -> None:
-        self.page_rows.unpersist()
-        self.collections.unpersist()
-
     def counts(self) -> dict[str, int]:
         """found, synced, errors and bad_pages of this batch, counted before de-duplication."""
         is_doc = F.col("position").isNotNull()
@@ -70,22 +66,27 @@ SUMMARY_SCHEMA = "found bigint, synced bigint, errors bigint, bad_pages bigint"
 log = logging.getLogger(__name__)
 
 
-def prepare_batch(pages: DataFrame, responses: DataFrame, as_of, cache: bool = True) -> SyncBatch:
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def prepare_batch(pages: DataFrame, responses: DataFrame, as_of, folder: str | None = None) -> SyncBatch:
     """Parse, validate and map a set of landed pages.
 
-    With ``cache`` the parsed documents and collections are persisted, because a
-    sync run reads them for several outputs; call ``release`` afterwards.  A job
-    that needs only one output passes ``cache=False``.
+    A run that reads the parsed documents for several outputs passes a new
+    ``folder``, where they are written once.  Nothing is cached: a cached plan
+    would answer later runs in the session with the pages of this one.
     """
     parsed = parse_pages(spread(pages))
     page_rows = classify_documents(explode_documents(parsed, keep_pages=True))
-    if cache:
-        page_rows = page_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if folder:
+        page_rows = _written(page_rows, f"{folder}/page_rows")
     documents = page_rows.where(F.col("position").isNotNull())
     accepted = documents.where(F.col("envelope_reason").isNull())
     collections = classify_recipients(choose_collections(accepted, responses))
-    if cache:
-        collections = collections.persist(StorageLevel.MEMORY_AND_DISK)
+    if folder:
+        collections = _written(collections, f"{folder}/collections")
     envelope_rows = map_envelopes(documents, as_of)
     recipient_rows = flatten_recipients(collections)
     rejects = quarantine(page_rows, collections)
@@ -124,25 +125,29 @@ def apply_batch(
     as_of,
     batch_id: int | None = None,
     before_commit=None,
+    stream_id: str | None = None,
 ) -> DataFrame:
     """Merge the documents of ``pages`` into the store's latest state and commit a new version.
 
+    The cursor becomes ``as_of``, unless the stored one is later already.
+
     Order of writes: recipients, envelopes, rejects, sync_state (the cursor), any
     extra tables ``before_commit(version, previous_state, batch)`` writes, then
     the commit row.  Returns this run's counters as a one-row DataFrame.
     """
     state = store.current()
     version = store.next_version()
-    batch = prepare_batch(pages, responses, as_of)
+    batch = prepare_batch(pages, responses, as_of, store.batch_folder(version))
     try:
         store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
         store.write_envelopes(version, upsert_envelopes(state.envelopes, batch.envelope_rows))
         store.write_rejects(version, batch.rejects)
         counts = batch.counts()
-        store.write_sync_state(version, advance_cursor(state.sync_state, as_of))
+        stored = read_cursor(state.sync_state, as_of, lookback_days=0).first()["from_ts"]
+        store.write_sync_state(version, advance_cursor(state.sync_state, max(as_of, stored)))
         if before_commit is not None:
             before_commit(version, state, batch)
-        store.commit(version, as_of, batch_id)
+        store.commit(version, as_of, batch_id, stream_id)
         log.info(
             "sync version %d as of %s: %d documents found, %d synced, %d errors, %d unreadable pages",
             version, as_of, counts["found"], counts["synced"], counts["errors"], counts["bad_pages"],
@@ -150,8 +155,6 @@ def apply_batch(
     except BaseException:
         store.abandon(version)
         raise
-    finally:
-        batch.release()
     return store.spark.createDataFrame([counts], SUMMARY_SCHEMA)
 
 
@@ -178,7 +181,7 @@ def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, fro
     """Re-apply every page fetched at or after ``from_ts`` whatever the cursor says; the cursor is kept."""
     state = store.current()
     version = store.next_version()
-    batch = prepare_batch(changed_since(pages, from_ts), responses, as_of)
+    batch = prepare_batch(changed_since(pages, from_ts), responses, as_of, store.batch_folder(version))
     try:
         store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
         store.write_envelopes(version, upsert_envelopes(state.envelopes, batch.envelope_rows))
@@ -188,8 +191,6 @@ def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, fro
     except BaseException:
         store.abandon(version)
         raise
-    finally:
-        batch.release()
     return store.current().envelopes
 
 
@@ -205,7 +206,7 @@ def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFram
     """
     state = store.current()
     version = store.next_version()
-    batch = prepare_batch(pages, responses, None)
+    batch = prepare_batch(pages, responses, None, store.batch_folder(version))
     last_listing = pages.agg(F.max("fetched_at")).first()[0]
     try:
         store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
@@ -217,8 +218,6 @@ def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFram
     except BaseException:
         store.abandon(version)
         raise
-    finally:
-        batch.release()
     return store.current().envelopes
 
 

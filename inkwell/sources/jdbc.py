@@ -4,8 +4,7 @@ BI tools often read from a relational database rather than from Parquet.  The
 three tables are written with their declared columns and types, replacing
 earlier contents, in parallel JDBC batches from the executors; envelopes are
 then read back through the same connection so the caller can verify the copy.
-Text columns are written as wide character columns so non-ASCII text and long
-raw documents survive.  Unique keys (envelope_id; envelope_id with
+Text columns are unbounded, so long raw documents survive.  Unique keys (envelope_id; envelope_id with
 recipient_id; key) are declared by the target database's own DDL, which the
 caller runs before the first export; the writes here then use ``truncate`` so
 those definitions are kept.
@@ -17,13 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.sources.schemas import DECLARED
 
-# Target column types for databases without a wide default string type.
+# Key columns need a length to carry an index; all other text is written unbounded.
 COLUMN_TYPES = {
-    "envelopes": "envelope_id VARCHAR(100), status VARCHAR(50), subject VARCHAR(2000), sender_name VARCHAR(200), "
-    "sender_email VARCHAR(200), void_reason CLOB, raw_json CLOB",
-    "recipients": "envelope_id VARCHAR(100), recipient_id VARCHAR(50), name VARCHAR(200), email VARCHAR(200), "
-    "role_name VARCHAR(200), status VARCHAR(50), decline_reason CLOB",
-    "sync_state": "key VARCHAR(100), value VARCHAR(500)",
+    "envelopes": "envelope_id VARCHAR(100)",
+    "recipients": "envelope_id VARCHAR(100), recipient_id VARCHAR(100)",
+    "sync_state": "key VARCHAR(100)",
 }
 
 
@@ -51,7 +48,13 @@ def export_tables(
         )
 
 
-def read_back(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a table back from the database with its declared column order."""
-    df = spark.read.format("jdbc").option("url", url).option("dbtable", name).options(**(properties or {})).load()
-    return df.select(*[c for c in DECLARED[name].fieldNames()])
+def read_back(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None, partitions: int = 8
+) -> DataFrame:
+    """Read a table back from the database with its declared column order, in ranges of its ids."""
+    options = {"url": url, **(properties or {})}
+    bounds = spark.read.format("jdbc").options(**options, query=f"SELECT min(id), max(id) FROM {name}").load().first()
+    if bounds[0] is not None:
+        ranges = {"partitionColumn": "id", "lowerBound": bounds[0], "upperBound": bounds[1] + 1}
+        options |= {**ranges, "numPartitions": partitions}
+    return spark.read.format("jdbc").options(**options, dbtable=name).load().select(*DECLARED[name].fieldNames())

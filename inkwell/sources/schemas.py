@@ -71,7 +71,7 @@ REJECTS = _schema(
 
 # One row per committed sync run of a store.
 COMMIT_LOG = _schema(
-    ("version", L), ("as_of", TS), ("batch_id", L), ("committed", BooleanType()), ("attempt", S)
+    ("version", L), ("as_of", TS), ("batch_id", L), ("committed", BooleanType()), ("attempt", S), ("stream_id", S)
 )
 
 DECLARED = {

@@ -28,5 +28,4 @@ def test_change_log(spark, data_dir, name):
         changed = [c for c in COMPARED_COLUMNS if row[c] != old[eid][c]]
         expected[eid] = ("update" if changed else "unchanged", changed)
     got = {r.envelope_id: (r.action, list(r.changed_columns)) for r in change_log(stored, batch.envelope_rows).collect()}
-    batch.release()
     assert got == expected

@@ -173,7 +173,6 @@ def both(request, spark, data_dir):
     batch = prepare_batch(pages, responses, dt.datetime(2026, 7, 1))
     want = expected(pages.collect(), responses.collect())
     yield batch, want
-    batch.release()
 
 
 def test_map_envelopes(both):

@@ -119,3 +119,29 @@ def test_scan_pages(spark):
     b = prepare_batch(pages_df(spark, rows), responses_df(spark, []), AT)
     assert b.counts()["bad_pages"] == 2
     assert b.rejects.where(F.col("stage") == "page").count() == 2
+
+
+def test_readable_pages_hold_one_object(spark):
+    # Made-up bodies: text behind the object, two objects, a repeated key, white space around.
+    documents = '{"envelopes": [{"envelopeId": "A", "status": "sent", "status": "voided"}, {"envelopeId": "B"}]}'
+    bodies = [f"{documents} garbage", f"{documents} {documents}", documents, f" \n{documents}\n ", "[]", '{"a": 1}]', None]
+    pages = spark.createDataFrame([(AT, i, b) for i, b in enumerate(bodies)], "fetched_at timestamp_ntz, start_position int, body string")
+    batch = prepare_batch(pages, responses_df(spark, []), AT)
+    assert sorted(r.start_position for r in batch.rejects.where("stage = 'page'").collect()) == [0, 1, 4, 5, 6]
+    statuses = [(r.envelope_id, r.status) for r in batch.envelope_rows.orderBy("start_position", "position").collect()]
+    assert statuses == [("A", "voided"), ("B", None)] * 2
+
+
+def test_a_line_break_ends_no_timestamp(spark):
+    from inkwell.functions import parse_iso_timestamp
+
+    texts = spark.createDataFrame([("2024-01-01\n",), ("2024-01-01\n10:00",), ("2024-01-01",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_iso_timestamp("t")).collect()] == [True, False, False]
+
+
+def test_an_empty_address_counts(spark):
+    from inkwell.plans.reports import approx_distinct_recipients
+
+    recipients = spark.createDataFrame([("E", e) for e in ("", "a", "b", None)], "envelope_id string, email string")
+    envelopes = spark.createDataFrame([("E", AT)], "envelope_id string, created_at timestamp_ntz")
+    assert approx_distinct_recipients(recipients, envelopes).first().distinct_emails == 3

@@ -25,7 +25,6 @@ def merged(request, spark, data_dir):
         upsert_envelopes(envelopes, batch.envelope_rows).collect(),
         upsert_recipients(recipients, batch.recipient_rows).collect(),
     )
-    batch.release()
     return out
 
 
