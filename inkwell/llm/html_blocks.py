@@ -10,7 +10,7 @@ from html import unescape
 #: Elements whose content is never page text.
 _SILENT = "script|style|noscript|template|title|textarea|svg|iframe"
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b.*?(?:</\1\s*>|\Z)|</?[a-z!?](?:"[^"<>]*"|'[^'<>]*'|[^<>])*(?:>|\Z|(?=<))|[^<]+|<""",
+    rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b.*?(?:</\1\s*>|\Z)|</?[a-z!?](?:"[^"<]*"|'[^'<]*'|[^<>])*(?:>|\Z|(?=<))|[^<]+|<""",
     re.I | re.S,
 )
 _TAG = re.compile(r"<(/?)([a-z][a-z0-9]*)(.*)", re.I | re.S)
