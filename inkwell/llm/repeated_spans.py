@@ -64,7 +64,9 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
 
     hashed = written(expand_texts(texts, runs, "first int, end int, hash binary"))
     place = F.struct("id", "version", "first")
-    repeated = hashed.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last")
+    ends = hashed.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+    # Written, so that the join shuffles both sides itself and can split a passage that very many share.
+    repeated = written(ends.where("kept != last").select("hash", "kept"))
     spans = (
         hashed.join(repeated, "hash")
         .where(~place.eqNullSafe(F.col("kept")))
