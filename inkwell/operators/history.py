@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import json_kind, json_text, member
 from inkwell.functions.flags import FINAL_STATUSES, OPEN_STATUSES
 from inkwell.operators.feed import ARRIVAL
+from inkwell.operators.merge import COMPARED_COLUMNS
 from inkwell.operators.sequence import with_last_matching_before, with_previous
 
 
@@ -75,6 +76,32 @@ def status_regressions(mapped: DataFrame) -> DataFrame:
     )
 
 
+def envelope_history(mapped: DataFrame) -> DataFrame:
+    """Every state that an envelope was in, as versions with the time for which each was current.
+
+    An envelope's state after a listing is its last document there; consecutive equal states are one
+    version.  ``valid_to`` is NULL for the last version.  The rows valid at a time are the envelopes that
+    syncing all listings up to that time gives.  Documents are first reduced to one per envelope and
+    listing, so an envelope has at most as many rows as there are listings.
+    """
+    state = F.struct(*COMPARED_COLUMNS)
+    per_listing = mapped.groupBy("envelope_id", "fetched_at").agg(
+        F.max(F.struct("start_position", "position", state.alias("state"))).alias("last")
+    )
+    in_time = Window.partitionBy("envelope_id").orderBy("fetched_at")
+    states = per_listing.select("envelope_id", "fetched_at", F.col("last.state").alias("state"))
+    changes = states.withColumns(
+        {"before": F.lag("state").over(in_time), "place": F.row_number().over(in_time)}
+    ).where((F.col("place") == 1) | ~F.col("state").eqNullSafe(F.col("before")))
+    return changes.select(
+        "envelope_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_time).alias("valid_to"),
+        "state.*",
+    )
+
+
 def lookup_documents(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     """Per request: the latest landed document whose envelopeId equals the asked id exactly."""
     asked = lookups.where(F.col("envelope_id").isNotNull())

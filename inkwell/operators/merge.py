@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkwell.sources.schemas import ENVELOPE_COLUMNS, RECIPIENT_COLUMNS
+from inkwell.sources.schemas import ENVELOPE_COLUMNS, ENVELOPE_PAYLOAD, RECIPIENT_COLUMNS, RECIPIENT_PAYLOAD
 
 ENVELOPE_KEYS = ["envelope_id"]
 RECIPIENT_KEYS = ["envelope_id", "recipient_id"]
@@ -92,14 +92,10 @@ def dense_ids(rows: DataFrame, order: Column, start: int) -> DataFrame:
     )
 
 
-def upsert(
-    stored: DataFrame,
-    batch_last: DataFrame,
-    keys: list[str],
-    columns: list[str],
-    null_safe: bool = True,
+def changed_rows(
+    stored: DataFrame, batch_last: DataFrame, keys: list[str], columns: list[str], null_safe: bool = True
 ) -> DataFrame:
-    """Merge one-row-per-key batch rows (with ``first``) into ``stored``; returns the full new table."""
+    """The rows that a merge of one-row-per-key batch rows (with ``first``) inserts or overwrites, with their ids."""
     # A key stored more than once (possible only for NULL recipient ids) keeps its smallest id.  Ids are
     # looked up on rows of keys alone.
     touched = key_join(stored.select(*keys, "id"), batch_last.select(*keys), keys, "left_semi", null_safe)
@@ -108,23 +104,46 @@ def upsert(
     existing = with_ids.where(F.col("id").isNotNull()).select(*columns)
     new = with_ids.where(F.col("id").isNull()).drop("id")
     numbered = dense_ids(new, F.col("first").asc(), max_id(stored)).select(*columns)
-    untouched = key_join(stored, batch_last.select(*keys), keys, "left_anti", null_safe).select(*columns)
-    return untouched.unionByName(existing).unionByName(numbered)
+    return existing.unionByName(numbered)
 
 
-def upsert_envelopes(stored: DataFrame, envelope_rows: DataFrame) -> DataFrame:
-    """Merge mapped envelope rows (with arrival order) into the stored envelopes table."""
-    payload = [c for c in ENVELOPE_COLUMNS if c != "id"]
-    last = last_per_key(envelope_rows, ENVELOPE_KEYS, ENVELOPE_ORDER, payload)
+def changed_envelopes(stored: DataFrame, envelope_rows: DataFrame) -> DataFrame:
+    """The envelopes that mapped envelope rows (with arrival order) insert or overwrite."""
+    last = last_per_key(envelope_rows, ENVELOPE_KEYS, ENVELOPE_ORDER, ENVELOPE_PAYLOAD)
     # envelope_id is never NULL in a batch, so a plain equi-join suffices.
-    return upsert(stored, last, ENVELOPE_KEYS, ENVELOPE_COLUMNS, null_safe=False)
+    return changed_rows(stored, last, ENVELOPE_KEYS, ENVELOPE_COLUMNS, null_safe=False)
+
+
+def changed_recipients(stored: DataFrame, recipient_rows: DataFrame) -> DataFrame:
+    """The recipients that flattened recipient rows insert or overwrite."""
+    last = last_per_key(recipient_rows, RECIPIENT_KEYS, RECIPIENT_ORDER, RECIPIENT_PAYLOAD)
+    return changed_rows(stored, last, RECIPIENT_KEYS, RECIPIENT_COLUMNS)
+
+
+def upsert_envelopes(stored: DataFrame, envelope_rows: DataFrame) -> DataFrame:
+    """The envelopes table after merging mapped envelope rows into it."""
+    touched = envelope_rows.select(*ENVELOPE_KEYS).distinct()
+    untouched = key_join(stored, touched, ENVELOPE_KEYS, "left_anti", null_safe=False).select(*ENVELOPE_COLUMNS)
+    return untouched.unionByName(changed_envelopes(stored, envelope_rows))
 
 
 def upsert_recipients(stored: DataFrame, recipient_rows: DataFrame) -> DataFrame:
-    """Merge flattened recipient rows into the stored recipients table; nothing is deleted."""
-    payload = [c for c in RECIPIENT_COLUMNS if c != "id"]
-    last = last_per_key(recipient_rows, RECIPIENT_KEYS, RECIPIENT_ORDER, payload)
-    return upsert(stored, last, RECIPIENT_KEYS, RECIPIENT_COLUMNS)
+    """The recipients table after merging flattened recipient rows into it; nothing is deleted."""
+    touched = recipient_rows.select(*RECIPIENT_KEYS).distinct()
+    untouched = key_join(stored, touched, RECIPIENT_KEYS, "left_anti").select(*RECIPIENT_COLUMNS)
+    return untouched.unionByName(changed_recipients(stored, recipient_rows))
+
+
+def overlay(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``table`` with the rows of ``changes`` in place of those that have the same key.
+
+    ``changes`` has the table's columns and ``version``; of several rows of a key the one with the
+    highest version counts.  The table itself is only scanned while the changes are few.
+    """
+    others = [c for c in table.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("row"))
+    untouched = key_join(table, changes.select(*keys).distinct(), keys, "left_anti")
+    return untouched.unionByName(latest.select(*keys, "row.*"))
 
 
 def assigned_ids(merged_envelopes: DataFrame, merged_recipients: DataFrame) -> DataFrame:
@@ -141,8 +160,7 @@ def assigned_ids(merged_envelopes: DataFrame, merged_recipients: DataFrame) -> D
 
 def change_log(stored: DataFrame, envelope_rows: DataFrame) -> DataFrame:
     """Per envelope id of the batch: insert, update or unchanged, with the changed columns in order."""
-    payload = [c for c in ENVELOPE_COLUMNS if c != "id"]
-    last = last_per_key(envelope_rows, ENVELOPE_KEYS, ENVELOPE_ORDER, payload).drop("first")
+    last = last_per_key(envelope_rows, ENVELOPE_KEYS, ENVELOPE_ORDER, ENVELOPE_PAYLOAD).drop("first")
     old = stored.select("envelope_id", F.lit(True).alias("_stored"), *[F.col(c).alias(f"_old_{c}") for c in COMPARED_COLUMNS])
     joined = last.join(old, "envelope_id", "left")
     diffs = F.array(

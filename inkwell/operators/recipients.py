@@ -46,6 +46,16 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def read_bodies(rows: DataFrame) -> DataFrame:
+    """Add ``cv``, the ``response_body`` as a VARIANT; NULL unless the whole body is one JSON object."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Parsed as the only element of an array, because the parser stops at the end of a value.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("response_body"), F.lit("]")))
+    parts = rows.withColumn("_parts", F.try_variant_get(listed, "$", "array<variant>"))
+    whole = (F.size("_parts") == 1) & F.col("response_body").rlike(r"(?s)^\s*\{.*\}\s*\z")
+    return parts.withColumn("cv", F.when(whole, F.col("_parts")[0])).drop("_parts")
+
+
 def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``source`` (embedded, fetched or missing), ``collection`` (JSON text) and ``cv`` (VARIANT).
 
@@ -63,11 +73,11 @@ def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
     needing = with_flag.where(~F.col("_embedded"))
     wanted = latest_responses(responses.join(needing.select("envelope_id").distinct(), "envelope_id", "left_semi"))
     fetched = F.col("response_body").isNotNull()
-    looked_up = needing.join(wanted, "envelope_id", "left").select(
+    looked_up = read_bodies(needing.join(wanted, "envelope_id", "left")).select(
         *docs.columns,
         F.when(fetched, F.lit("fetched")).otherwise(F.lit("missing")).alias("source"),
         F.col("response_body").alias("collection"),
-        F.try_parse_json("response_body").alias("cv"),
+        "cv",
     )
     return embedded.unionByName(looked_up)
 
@@ -147,6 +157,32 @@ def classify_recipients(with_collections: DataFrame) -> DataFrame:
     return checked.select(*with_collections.columns, "elements", reason.alias("recipient_reason"))
 
 
+def judge_missing(rejects: DataFrame, responses: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Rejects for missing recipients whose response has landed since, judged anew.
+
+    One row per reject with ``response_at`` (fetch time of the latest response, which is the collection),
+    ``outcome`` and ``recipients`` (elements of the collection if it passed, else 0).  The outcome is
+    ``superseded`` if the stored envelope was written after both the reject and the response, the reason
+    for which the collection fails, or ``passed``.  ``flatten_recipients`` takes the rows that passed.
+    """
+    missing = rejects.where("stage = 'recipients' AND reason = 'missing_recipients'")
+    asked = missing.select("envelope_id").distinct()
+    landed = latest_responses(responses.join(asked, "envelope_id", "left_semi"))
+    written = envelopes.select("envelope_id", "synced_at").join(asked, "envelope_id", "left_semi")
+    found = missing.select("id", *ARRIVAL, "envelope_id", "rejected_at").join(landed, "envelope_id")
+    read = read_bodies(found.join(written, "envelope_id", "left")).withColumn("source", F.lit("fetched"))
+    newer = F.col("synced_at") > F.greatest("rejected_at", "response_fetched_at")
+    outcome = F.when(newer, "superseded").otherwise(F.coalesce("recipient_reason", F.lit("passed")))
+    judged = classify_recipients(read).withColumn("outcome", outcome)
+    passed = F.col("outcome") == "passed"
+    return judged.select(
+        "id", *ARRIVAL, "envelope_id", F.col("response_fetched_at").alias("response_at"), "outcome",
+        F.when(passed, F.size("elements")).otherwise(0).cast("bigint").alias("recipients"),
+        "elements",
+        F.when(~passed, F.col("outcome")).alias("recipient_reason"),
+    )
+
+
 def flatten_recipients(classified: DataFrame) -> DataFrame:
     """One typed row per recipient of every document without a recipient-stage rejection."""
     ok = classified.where(F.col("recipient_reason").isNull())
@@ -205,6 +241,7 @@ __all__ = [
     "choose_collections",
     "classify_recipients",
     "flatten_recipients",
+    "judge_missing",
     "latest_responses",
     "lookup_latest_response",
     "routing_order",

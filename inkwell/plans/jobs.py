@@ -15,6 +15,7 @@ rerun on the same data gives the same answer:
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -146,6 +147,11 @@ def daily_envelope_volume(spark, folder):
     return reports.daily_envelope_volume(_t(spark, folder, "envelopes"))
 
 
+def daily_open_backlog(spark, folder):
+    """Envelopes sent, ended and still open per day."""
+    return reports.daily_open_backlog(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
+
+
 def completion_funnel(spark, folder):
     """How many envelopes reached each lifecycle timestamp, plus declines."""
     return reports.completion_funnel(_t(spark, folder, "envelopes"))
@@ -376,6 +382,11 @@ def envelope_version_counts(spark, folder):
     return history.envelope_version_counts(_documents(spark, folder))
 
 
+def envelope_history(spark, folder):
+    """Every state of every envelope with the time for which it was current."""
+    return history.envelope_history(map_envelopes(spark, folder))
+
+
 def status_transitions(spark, folder):
     """Status changes between consecutive arrivals of each envelope."""
     _ensure_checkpoint_dir(spark)
@@ -526,6 +537,23 @@ def rebuild_from_history(spark, folder):
     )
 
 
+def reject_replay(spark, folder):
+    """Stores the recipients of rejected documents whose response has landed since; returns the outcomes."""
+    return sync_plan.replay_rejects(
+        _new_store(spark, _stored(spark, folder)),
+        _t(spark, folder, "envelope_rejects"),
+        _t(spark, folder, "recipient_responses"),
+    )
+
+
+def compact_state(spark, folder):
+    """One sync run for each waiting day, then a compaction; returns the envelopes table."""
+    store = _new_store(spark, _stored(spark, folder))
+    sync_plan.sync_by_day(store, _t(spark, folder, "envelope_pages"), _t(spark, folder, "recipient_responses"))
+    store.compact()
+    return store.current().envelopes
+
+
 def register_views(spark, folder):
     """Publishes the five reports as SQL views; returns their column lists."""
     return publish.register_views(_session(spark), table_path(folder, "envelopes"), table_path(folder, "recipients"))
@@ -538,6 +566,18 @@ def refresh_reports(spark, folder):
     )
 
 
+def pseudonymised_export(spark, folder, secret: str | None = None):
+    """Writes copies of both tables for analysts who must not see personal data; returns the recipients.
+
+    Without a secret a random one is used, so that no later export has the same tokens."""
+    return publish.pseudonymised_export(
+        _t(spark, folder, "envelopes"),
+        _t(spark, folder, "recipients"),
+        secret or secrets.token_hex(32),
+        shared_dir(spark),
+    )["recipients"]
+
+
 def table_round_trip(spark, folder):
     """Writes the stored tables and reads them back with declared types."""
     tables = {name: _stored_table(spark, folder, name) for name in ("envelopes", "recipients", "sync_state")}

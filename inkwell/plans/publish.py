@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.plans import reports
@@ -110,3 +112,35 @@ def table_round_trip(
         out[name] = spark.read.schema(DECLARED[name]).parquet(path)
     return out
 
+
+
+def _keyed_token(value: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text under a secret, in hexadecimal; NULL stays NULL."""
+    key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    digest = F.unhex(F.sha2(F.concat(inner, F.encode(value, "UTF-8")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
+
+
+def pseudonymised_export(envelopes: DataFrame, recipients: DataFrame, secret: str, out_dir: str) -> dict[str, DataFrame]:
+    """Copies of both tables without personal data, in which people can still be counted and joined.
+
+    Addresses become tokens: equal ones have equal tokens in both copies, and under the same secret in
+    every export.  Whoever lacks the secret cannot find the token of a known address.  Names, subjects,
+    reasons and raw documents are left out.  The secret is in neither copy, but query plans show a key
+    derived from it, so keep the event logs of this job as private as the tables.
+    """
+    copies = {
+        "envelopes": envelopes.withColumn("sender_name", _keyed_token(F.col("sender_email"), secret))
+        .withColumnRenamed("sender_name", "sender_token")
+        .drop("sender_email", "subject", "void_reason", "raw_json"),
+        "recipients": recipients.withColumn("name", _keyed_token(F.col("email"), secret))
+        .withColumnRenamed("name", "recipient_token")
+        .drop("email", "decline_reason"),
+    }
+    out = {}
+    for name, copy in copies.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        copy.write.mode("errorifexists").parquet(path)
+        out[name] = copy.sparkSession.read.schema(copy.schema).parquet(path)
+    return out

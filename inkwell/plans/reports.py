@@ -186,6 +186,42 @@ def daily_envelope_volume(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def daily_open_backlog(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Envelopes sent, ended and still open per day on which any was sent or ended.
+
+    A completed or voided envelope ends at that time, a declined one when its first recipient declined.
+    Envelopes that were never sent, have another status, or have ended at no known time are left out.
+    """
+    declined = (
+        recipients.where(F.col("declined_at").isNotNull())
+        .groupBy("envelope_id")
+        .agg(F.min("declined_at").alias("declined_at"))
+    )
+    known = envelopes.where(F.col("sent_at").isNotNull()).select(
+        "envelope_id", "status", "sent_at", "completed_at", "voided_at"
+    )
+    is_open = F.col("status").isin("sent", "delivered")
+    end = (
+        F.when(F.col("status") == "completed", F.col("completed_at"))
+        .when(F.col("status") == "voided", F.col("voided_at"))
+        .when(F.col("status") == "declined", F.col("declined_at"))
+    )
+    spans = known.join(declined, "envelope_id", "left").select("sent_at", is_open.alias("is_open"), end.alias("end"))
+    events = F.array(
+        F.struct(F.to_date("sent_at").alias("day"), F.lit(1).alias("sent"), F.lit(0).alias("ended")),
+        F.struct(F.to_date(F.greatest("end", "sent_at")).alias("day"), F.lit(0).alias("sent"), F.lit(1).alias("ended")),
+    )
+    days = (
+        spans.where(F.col("is_open") | F.col("end").isNotNull())
+        .select(F.inline(F.when(F.col("is_open"), F.slice(events, 1, 1)).otherwise(events)))
+        .groupBy("day")
+        .agg(F.sum("sent").alias("sent"), F.sum("ended").alias("ended"))
+    )
+    # One row per day is left, so a window over all of them is small.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("open", F.sum(F.col("sent") - F.col("ended")).over(so_far))
+
+
 def completion_funnel(envelopes: DataFrame) -> DataFrame:
     """How many envelopes reached each lifecycle step; an empty table gives zeros."""
     def reached(c: str) -> Column:
@@ -538,6 +574,24 @@ SELECT created_at::DATE AS day, count(*)::BIGINT AS total,
 FROM envelopes GROUP BY 1
 """
 
+DAILY_OPEN_BACKLOG_SQL = """
+WITH declines AS (SELECT envelope_id, min(declined_at) AS declined_at FROM recipients GROUP BY envelope_id),
+     spans AS (
+       SELECT e.sent_at, CASE e.status WHEN 'completed' THEN e.completed_at WHEN 'voided' THEN e.voided_at
+                                       WHEN 'declined' THEN d.declined_at END AS ended_at
+       FROM envelopes e LEFT JOIN declines d ON d.envelope_id = e.envelope_id
+       WHERE e.sent_at IS NOT NULL
+         AND (e.status IN ('sent', 'delivered') OR CASE e.status WHEN 'completed' THEN e.completed_at
+              WHEN 'voided' THEN e.voided_at WHEN 'declined' THEN d.declined_at END IS NOT NULL)),
+     days AS (SELECT CAST(sent_at AS DATE) AS day FROM spans
+              UNION SELECT CAST(greatest(ended_at, sent_at) AS DATE) FROM spans WHERE ended_at IS NOT NULL),
+     sent AS (SELECT CAST(sent_at AS DATE) AS day, count(*) AS n FROM spans GROUP BY 1),
+     ended AS (SELECT CAST(greatest(ended_at, sent_at) AS DATE) AS day, count(*) AS n
+               FROM spans WHERE ended_at IS NOT NULL GROUP BY 1)
+SELECT d.day, coalesce(s.n, 0) AS sent, coalesce(x.n, 0) AS ended,
+       CAST(sum(coalesce(s.n, 0) - coalesce(x.n, 0)) OVER (ORDER BY d.day) AS BIGINT) AS open
+FROM days d LEFT JOIN sent s ON s.day = d.day LEFT JOIN ended x ON x.day = d.day
+"""
 COMPLETION_FUNNEL_SQL = """
 SELECT count(*)::BIGINT AS total, count(created_at)::BIGINT AS with_created, count(sent_at)::BIGINT AS with_sent,
        count(delivered_at)::BIGINT AS with_delivered, count(completed_at)::BIGINT AS with_completed,

@@ -3,7 +3,7 @@
     pages --changed_since--> parse + explode documents --> classify (envelope stage)
           --> choose collections (embedded or fetched) --> classify (recipient stage)
           --> envelope rows / recipient rows / rejects / counters
-          --> last-arrival merge into the stored tables --> write tables --> cursor --> commit
+          --> last-arrival merge with the stored tables --> write changed rows --> cursor --> commit
 
 The parsed documents feed four outputs, so they are written once, to the run's
 own attempt folder.  Only the cursor, the largest stored ids and the counters
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from inkwell.operators.cursor import DEFAULT_LOOKBACK_DAYS, advance_cursor, read_cursor
 from inkwell.operators.documents import classify_documents, map_envelopes
 from inkwell.operators.feed import ARRIVAL, changed_since, explode_documents, page_rejects, parse_pages
-from inkwell.operators.merge import upsert_envelopes, upsert_recipients
-from inkwell.operators.recipients import choose_collections, classify_recipients, flatten_recipients
+from inkwell.operators.merge import changed_envelopes, changed_recipients
+from inkwell.operators.recipients import choose_collections, classify_recipients, flatten_recipients, judge_missing
 from inkwell.sources.store import SyncStore
-from inkwell.sources.tables import spread
+from inkwell.sources.tables import empty_table, spread
 
 
 @dataclass
@@ -129,6 +129,8 @@ def apply_batch(
 ) -> DataFrame:
     """Merge the documents of ``pages`` into the store's latest state and commit a new version.
 
+    What is written are the rows that the run inserts or changes, however large the tables are.
+
     The cursor becomes ``as_of``, unless the stored one is later already.
 
     Order of writes: recipients, envelopes, rejects, sync_state (the cursor), any
@@ -139,8 +141,8 @@ def apply_batch(
     version = store.next_version()
     batch = prepare_batch(pages, responses, as_of, store.batch_folder(version))
     try:
-        store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
-        store.write_envelopes(version, upsert_envelopes(state.envelopes, batch.envelope_rows))
+        store.write_recipients(version, changed_recipients(state.recipients, batch.recipient_rows))
+        store.write_envelopes(version, changed_envelopes(state.envelopes, batch.envelope_rows))
         store.write_rejects(version, batch.rejects)
         counts = batch.counts()
         stored = read_cursor(state.sync_state, as_of, lookback_days=0).first()["from_ts"]
@@ -183,8 +185,8 @@ def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, fro
     version = store.next_version()
     batch = prepare_batch(changed_since(pages, from_ts), responses, as_of, store.batch_folder(version))
     try:
-        store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
-        store.write_envelopes(version, upsert_envelopes(state.envelopes, batch.envelope_rows))
+        store.write_recipients(version, changed_recipients(state.recipients, batch.recipient_rows))
+        store.write_envelopes(version, changed_envelopes(state.envelopes, batch.envelope_rows))
         store.write_rejects(version, batch.rejects)
         store.write_sync_state(version, state.sync_state)
         store.commit(version, as_of)
@@ -194,6 +196,38 @@ def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, fro
     return store.current().envelopes
 
 
+def replay_rejects(store: SyncStore, rejects: DataFrame, responses: DataFrame) -> DataFrame:
+    """Store the recipients of documents that were set aside before their response landed.
+
+    Returns one row per reject that has a response now: ``id``, ``envelope_id``, ``response_at``,
+    ``outcome`` and ``recipients``.  Envelopes and the cursor stay as they are, and replaying again before
+    anything new lands changes no stored recipient.
+    """
+    state = store.current()
+    version = store.next_version()
+    judged = _written(judge_missing(rejects, responses, state.envelopes), f"{store.batch_folder(version)}/replayed")
+    try:
+        store.write_recipients(version, changed_recipients(state.recipients, flatten_recipients(judged)))
+        store.write_envelopes(version, empty_table(store.spark, "envelopes"))
+        store.write_sync_state(version, state.sync_state)
+        store.commit(version, None)
+    except BaseException:
+        store.abandon(version)
+        raise
+    return judged.select("id", "envelope_id", "response_at", "outcome", "recipients")
+
+
+def sync_by_day(store: SyncStore, pages: DataFrame, responses: DataFrame) -> None:
+    """Apply the pages since the cursor in one run for each day on which some were fetched, in order."""
+    last = pages.agg(F.max("fetched_at")).first()[0]
+    if last is None:
+        return
+    waiting = changed_since(pages, cursor_bound(store, last))
+    day = F.to_date("fetched_at")
+    for date, as_of in waiting.groupBy(day).agg(F.max("fetched_at")).orderBy(day).collect():
+        apply_batch(store, waiting.where(day == F.lit(date)), responses, as_of)
+
+
 def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Rebuild the tables from an empty store as if every listing had been applied in fetch order,
     one run per listing with ``as_of`` = its fetched_at.
@@ -209,8 +243,8 @@ def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFram
     batch = prepare_batch(pages, responses, None, store.batch_folder(version))
     last_listing = pages.agg(F.max("fetched_at")).first()[0]
     try:
-        store.write_recipients(version, upsert_recipients(state.recipients, batch.recipient_rows))
-        store.write_envelopes(version, upsert_envelopes(state.envelopes, batch.envelope_rows))
+        store.write_recipients(version, changed_recipients(state.recipients, batch.recipient_rows))
+        store.write_envelopes(version, changed_envelopes(state.envelopes, batch.envelope_rows))
         store.write_rejects(version, batch.rejects)
         cursor = state.sync_state if last_listing is None else advance_cursor(state.sync_state, last_listing)
         store.write_sync_state(version, cursor)

@@ -57,6 +57,12 @@ RECIPIENTS = _schema(
     ("hours_to_sign", D),
 )
 
+# Documents that earlier runs set aside, with the run time of each.
+ENVELOPE_REJECTS = _schema(
+    ("id", L), ("fetched_at", TS), ("start_position", I), ("position", I), ("envelope_id", S), ("stage", S),
+    ("reason", S), ("raw_json", S), ("rejected_at", TS),
+)
+
 SYNC_STATE = _schema(("id", L), ("key", S), ("value", S))
 
 REJECTS = _schema(
@@ -69,9 +75,10 @@ REJECTS = _schema(
     ("raw_json", S),
 )
 
-# One row per committed sync run of a store.
+# One row per committed version of a store; ``whole`` tells whole copies from versions of changed rows.
 COMMIT_LOG = _schema(
-    ("version", L), ("as_of", TS), ("batch_id", L), ("committed", BooleanType()), ("attempt", S), ("stream_id", S)
+    ("version", L), ("as_of", TS), ("batch_id", L), ("committed", BooleanType()), ("attempt", S), ("stream_id", S),
+    ("whole", BooleanType()),
 )
 
 DECLARED = {
@@ -82,6 +89,7 @@ DECLARED = {
     "recipients": RECIPIENTS,
     "sync_state": SYNC_STATE,
     "rejects": REJECTS,
+    "envelope_rejects": ENVELOPE_REJECTS,
 }
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPES.fields]
@@ -99,6 +107,7 @@ __all__ = [
     "RECIPIENTS",
     "SYNC_STATE",
     "REJECTS",
+    "ENVELOPE_REJECTS",
     "COMMIT_LOG",
     "ENVELOPE_COLUMNS",
     "RECIPIENT_COLUMNS",

@@ -20,6 +20,7 @@ CASES = {
     "sender_monthly_volume": (reports.SENDER_MONTHLY_VOLUME_SQL, lambda e, r: reports.sender_monthly_volume(e)),
     "status_counts": (reports.STATUS_COUNTS_SQL, lambda e, r: reports.status_counts(e)),
     "daily_envelope_volume": (reports.DAILY_VOLUME_SQL, lambda e, r: reports.daily_envelope_volume(e)),
+    "daily_open_backlog": (reports.DAILY_OPEN_BACKLOG_SQL, lambda e, r: reports.daily_open_backlog(e, r)),
     "completion_funnel": (reports.COMPLETION_FUNNEL_SQL, lambda e, r: reports.completion_funnel(e)),
     "void_reasons": (reports.VOID_REASONS_SQL, lambda e, r: reports.void_reasons(e)),
     "send_time_heatmap": (reports.SEND_TIME_HEATMAP_SQL, lambda e, r: reports.send_time_heatmap(e)),
