@@ -16,6 +16,8 @@ from inkwell.llm.shared import written
 
 #: Groups of up to this many fingerprints are compared side by side, larger ones by search.
 SMALL_GROUP = 64
+#: Fingerprints that share a segment before the table keys around it are divided further.
+CROWD = 10_000
 #: Shingles whose bits are counted at a time.
 SHINGLES_AT_ONCE = 65_536
 
@@ -49,39 +51,84 @@ def fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle
     return documents.select(F.col(id_column).alias("id"), of(text_column).alias("fingerprint"))
 
 
-def segment_keys(max_distance: int, segments: int) -> str:
-    """SQL for the table keys of a fingerprint: segments, each with its small Hamming ball.
+def _pieces(bits: str, width: int, count: int) -> list[tuple[str, int]]:
+    """SQL for each of ``count`` pieces of the low ``width`` bits of an expression, and its width."""
+    ends = [round(width * i / count) for i in range(count + 1)]
+    return [
+        (f"(shiftrightunsigned({bits}, {low}) & {(1 << (high - low)) - 1}L)", high - low)
+        for low, high in zip(ends, ends[1:])
+    ]
+
+
+def segment_keys(max_distance: int, segments: int) -> list[str]:
+    """SQL for the table keys of a fingerprint in each segment: an array with a small Hamming ball.
 
     If two fingerprints differ in at most d bits, one of m segments differs in few: the radii need to
     add up to d - m + 1 only.  They are dealt out from the first segment on, so three segments and
     three bits take one ball of radius 1 and two exact segments.
     """
     spare = max(0, max_distance - segments + 1)
-    ends = [round(64 * i / segments) for i in range(segments + 1)]
     keys = []
-    for i in range(segments):
-        width = ends[i + 1] - ends[i]
+    for i, (part, width) in enumerate(_pieces("fingerprint", 64, segments)):
         radius = spare // segments + (i < spare % segments)
         flips = {0}
         for _ in range(radius):
             flips |= {x ^ (1 << bit) for x in flips for bit in range(width)}
-        part = f"(shiftrightunsigned(fingerprint, {ends[i]}) & {(1 << width) - 1}L)"
-        keys += [f"struct({i} AS segment, {part} ^ {x}L AS value)" for x in sorted(flips)]
-    return f"array({', '.join(keys)})"
+        balls = ", ".join(f"struct({i} AS segment, {part} ^ {x}L AS value)" for x in sorted(flips))
+        keys.append(f"array({balls})")
+    return keys
+
+
+def _outer_pieces(max_distance: int, segments: int) -> str:
+    """SQL for the bits outside a key's segment, cut so that close fingerprints agree in a piece.
+
+    Fingerprints that differ in at most d bits differ in at most d of d + 1 pieces.
+    """
+    cases, end = [], 0
+    for i, (_, width) in enumerate(_pieces("fingerprint", 64, segments)):
+        end += width
+        turned = f"(shiftrightunsigned(fingerprint, {end % 64}) | shiftleft(fingerprint, {-end % 64}))"
+        pieces = ", ".join(
+            f"struct({j} AS piece, {part} AS bits)"
+            for j, (part, _) in enumerate(_pieces(turned, 64 - width, max_distance + 1))
+        )
+        cases.append(f"WHEN {i} THEN array({pieces})")
+    return f"CASE segment {' '.join(cases)} END"
+
+
+def _crowded_keys(distinct: DataFrame, keys: list[str]) -> DataFrame:
+    """Table keys near a segment value that more than ``CROWD`` fingerprints have: ``segment``, ``value``."""
+    own = F.array(*[F.expr(f"{ball}[0]") for ball in keys])  # the first of a ball is the value itself
+    crowds = (
+        distinct.select("fingerprint", F.explode(own).alias("own"))
+        .groupBy("own")
+        .agg(F.count("*").alias("n"), F.min("fingerprint").alias("fingerprint"))
+        .where(F.col("n") > CROWD)
+    )
+    around = crowds.select("own", F.explode(F.expr(f"flatten(array({', '.join(keys)}))")).alias("key"))
+    return around.where("key.segment = own.segment").select("key.*").distinct()
 
 
 def near_links(distinct: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """Links that join all fingerprints within ``max_distance`` bits of each other: ``a``, ``b``.
 
     ``distinct`` has one row per fingerprint with its ``node``.  Fingerprints that meet under a table
-    key are compared in full.  A group of m fingerprints yields at most m - 1 links, which connect
-    what its pairs connect.
+    key are compared in full.  Under a crowded key they need to agree in a piece of their other bits as
+    well, so that many tasks share its fingerprints.  A group of m fingerprints yields at most m - 1
+    links, which connect what its pairs connect.
     """
+    keys = segment_keys(max_distance, segments)
+    crowded = _crowded_keys(distinct, keys).withColumn("crowded", F.lit(True))
+    whole = "array(struct(-1 AS piece, 0L AS bits))"
     met = (
-        distinct.withColumn("key", F.explode(F.expr(segment_keys(max_distance, segments))))
-        .select("key.segment", "key.value", "fingerprint", "node")
-        .repartition("segment", "value")
-        .sortWithinPartitions("segment", "value", "node")
+        distinct.withColumn("key", F.explode(F.expr(f"flatten(array({', '.join(keys)}))")))
+        .select("key.*", "fingerprint", "node")
+        .join(crowded, ["segment", "value"], "left")
+        .withColumn("part", F.explode(F.expr(f"IF(crowded, {_outer_pieces(max_distance, segments)}, {whole})")))
+        # Keys that share a hash by chance are compared needlessly, which does no harm.
+        .select(F.xxhash64("segment", "value", "part").alias("key"), "fingerprint", "node")
+        .repartition("key")
+        .sortWithinPartitions("key", "node")
     )
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +145,7 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray,
     for batch in batches:
         if batch.empty:
             continue
-        key = batch["segment"].to_numpy(np.int64) << 58 ^ batch["value"].to_numpy(np.int64)
+        key = batch["key"].to_numpy()
         rows = (key, batch["fingerprint"].to_numpy().view(np.uint64), batch["node"].to_numpy())
         cut = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
         if held and held[-1][0][-1] != key[0]:
@@ -165,7 +212,7 @@ def near_duplicates(
     id belong to the component of their fingerprint but link no others.
     """
     marked = written(fingerprints(documents, id_column, text_column, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("node"))
+    distinct = written(marked.groupBy("fingerprint").agg(F.min("id").alias("node")))
     links = near_links(distinct.where(F.col("node").isNotNull()), max_distance, segments)
     found = distinct.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
