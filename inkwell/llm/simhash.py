@@ -118,7 +118,8 @@ def near_links(distinct: DataFrame, max_distance: int, segments: int) -> DataFra
     links, which connect what its pairs connect.
     """
     keys = segment_keys(max_distance, segments)
-    crowded = _crowded_keys(distinct, keys).withColumn("crowded", F.lit(True))
+    # Written, so that its size is known: while it is small, the join moves no table keys.
+    crowded = written(_crowded_keys(distinct, keys).withColumn("crowded", F.lit(True)))
     whole = "array(struct(-1 AS piece, 0L AS bits))"
     met = (
         distinct.withColumn("key", F.explode(F.expr(f"flatten(array({', '.join(keys)}))")))
