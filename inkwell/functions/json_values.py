@@ -67,56 +67,21 @@ def truthy_sql(v: str) -> str:
     )
 
 
-def member(v: Column | str, name: str) -> Column:
+def member(v: str, name: str) -> Column:
     """The VARIANT value of top-level member ``name`` (SQL NULL when absent)."""
-    if isinstance(v, str):
-        return F.expr(member_sql(v, name))
-    return F.variant_get(v, f"$.{name}", "variant")
+    return F.expr(member_sql(v, name))
 
 
-def json_kind(v: Column | str) -> Column:
+def json_kind(v: str) -> Column:
     """One of absent, null, string, number, boolean, object, array."""
-    if isinstance(v, str):
-        return F.expr(kind_sql(v))
-    scalar = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit("object"))
-        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("array"))
-        .when(scalar == "STRING", F.lit("string"))
-        .when(scalar == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
+    return F.expr(kind_sql(v))
 
 
-def json_text(v: Column | str) -> Column:
+def json_text(v: str) -> Column:
     """A string value as it is, any other value as its JSON text, NULL for absent or null."""
-    if isinstance(v, str):
-        return F.expr(text_sql(v))
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
+    return F.expr(text_sql(v))
 
 
-def is_truthy(v: Column | str) -> Column:
+def is_truthy(v: str) -> Column:
     """Python truthiness of a JSON value: false for absent, null, false, 0, "", [] and {}."""
-    if isinstance(v, str):
-        return F.expr(truthy_sql(v))
-    return is_truthy_column(v)
-
-
-def is_truthy_column(v: Column) -> Column:
-    obj = F.try_variant_get(v, "$", "map<string,variant>")
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    scalar = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
-        .when(obj.isNotNull(), F.size(obj) > 0)
-        .when(arr.isNotNull(), F.size(arr) > 0)
-        .when(scalar == "STRING", F.variant_get(v, "$", "string") != F.lit(""))
-        .when(scalar == "BOOLEAN", F.variant_get(v, "$", "boolean"))
-        .otherwise(F.try_variant_get(v, "$", "double") != F.lit(0.0))
-    )
+    return F.expr(truthy_sql(v))

@@ -59,15 +59,10 @@ def iso_timestamp_sql(s: str) -> str:
     return f"(CASE WHEN {s} RLIKE {sql_string(ISO_PATTERN)} THEN try_cast({canonical} AS timestamp_ntz) END)"
 
 
-def parse_iso_timestamp(text: Column | str) -> Column:
-    """Parse ISO-8601 text (a column name or SQL text expression, or a Column) to ``timestamp_ntz``;
-    NULL for NULL or text outside the grammar."""
-    if isinstance(text, str):
-        return F.expr(iso_timestamp_sql(text))
-    canonical = F.regexp_replace(text, ISO_PATTERN, _CANONICAL)
-    for pattern, replacement in _FILLS:
-        canonical = F.regexp_replace(canonical, pattern, replacement)
-    return F.when(text.rlike(ISO_PATTERN), canonical.try_cast("timestamp_ntz"))
+def parse_iso_timestamp(text: str) -> Column:
+    """Parse ISO-8601 text (a column name or SQL text expression) to ``timestamp_ntz``; NULL for NULL
+    or text outside the grammar."""
+    return F.expr(iso_timestamp_sql(text))
 
 
 def iso_text(ts: Column | str) -> Column:

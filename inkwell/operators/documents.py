@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions import hours_between, is_truthy, json_kind, json_text, member, parse_iso_timestamp
+from inkwell.functions import hours_between, json_text, member, parse_iso_timestamp
 from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql, text_sql, truthy_sql
-from inkwell.functions.timestamps import iso_timestamp_sql
 from inkwell.operators.feed import ARRIVAL
 
 # Envelope timestamp members and the columns they fill, in column order.
@@ -53,25 +52,14 @@ def bad_timestamp_sql(v: str) -> str:
     return f"({kind_sql(v)} <> 'string' AND {truthy_sql(v)})"
 
 
-def timestamp_text(v: Column | str) -> Column:
+def timestamp_text(v: str) -> Column:
     """The text of a JSON timestamp member when it is a string; NULL otherwise."""
-    if isinstance(v, str):
-        return F.expr(timestamp_text_sql(v))
-    return F.when(json_kind(v) == "string", F.variant_get(v, "$", "string"))
+    return F.expr(timestamp_text_sql(v))
 
 
-def timestamp_value(v: Column | str) -> Column:
-    """Parse a JSON timestamp member: only strings parse; anything else is NULL."""
-    if isinstance(v, str):
-        return F.expr(iso_timestamp_sql(timestamp_text_sql(v)))
-    return parse_iso_timestamp(timestamp_text(v))
-
-
-def is_bad_timestamp(v: Column | str) -> Column:
+def is_bad_timestamp(v: str) -> Column:
     """A truthy value that is not a string, which the sync cannot read as a time."""
-    if isinstance(v, str):
-        return F.expr(bad_timestamp_sql(v))
-    return (json_kind(v) != "string") & is_truthy(v)
+    return F.expr(bad_timestamp_sql(v))
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:

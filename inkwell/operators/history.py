@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions import json_kind, json_text, member
+from inkwell.functions.json_values import member_sql
 from inkwell.functions.flags import FINAL_STATUSES, OPEN_STATUSES
 from inkwell.operators.feed import ARRIVAL
 from inkwell.operators.merge import COMPARED_COLUMNS
@@ -107,7 +108,7 @@ def lookup_documents(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     asked = lookups.where(F.col("envelope_id").isNotNull())
     wanted = asked.select("envelope_id").distinct()
     objects = documents.where(json_kind("v") == "object").select(
-        *ARRIVAL, "doc", json_text(member("v", "envelopeId")).alias("envelope_id")
+        *ARRIVAL, "doc", json_text(member_sql("v", "envelopeId")).alias("envelope_id")
     )
     matching = objects.join(wanted, "envelope_id", "left_semi")
     latest = matching.groupBy("envelope_id").agg(F.max(F.struct(*ARRIVAL, "doc")).alias("d"))
