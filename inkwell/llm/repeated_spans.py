@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from xxhash import xxh3_128_digest
 
 from inkwell.llm.shared import expand_texts, written
 
-#: A run has at least so many sentences, and at least so many words.
-RUN_SENTENCES, RUN_WORDS = 2, 20
+#: A run has at least so many words.
+RUN_WORDS = 20
 #: A sentence with the white space after it.
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|$)\s*")
 
@@ -25,20 +26,22 @@ def sentences(text: str | None) -> list[str]:
 def runs(text: str | None) -> list[tuple[int, int, bytes]]:
     """First sentence, end and hash of each run.
 
-    A run starts at every sentence and is the shortest that has enough sentences and words, so equal
-    passages have equal runs wherever they stand.  White space and case do not count.
+    Runs are the shortest ones with enough words that start at a sentence or end at one; a long sentence
+    is a run by itself.  Equal passages have equal runs wherever they stand, and the runs of a passage
+    with enough words cover all its sentences.  White space and case do not count.
     """
     words = [s.lower().split() for s in sentences(text)]
-    found, end, held = [], 0, 0
-    for start in range(len(words)):
-        while end < len(words) and (end - start < RUN_SENTENCES or held < RUN_WORDS):
-            held += len(words[end])
-            end += 1
-        if end - start < RUN_SENTENCES or held < RUN_WORDS:
-            break
-        found.append((start, end, xxh3_128_digest(" ".join(w for s in words[start:end] for w in s))))
-        held -= len(words[start])
-    return found
+    before = [0, *accumulate(map(len, words))]
+    found, start = set(), 0
+    for end in range(1, len(words) + 1):
+        while before[end] - before[start] >= RUN_WORDS:
+            found.add((start, end))
+            start += 1
+        if start:
+            found.add((start - 1, end))
+    plain = [" ".join(s) for s in words]
+    # A text may begin with an empty line; a run from there would equal the run after it.
+    return [(a, b, xxh3_128_digest(" ".join(plain[a:b]))) for a, b in sorted(found) if plain[a]]
 
 
 def without_spans(text: str | None, spans: list[tuple[int, int]]) -> tuple[str | None, int]:
@@ -64,9 +67,9 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
 
     hashed = written(expand_texts(texts, runs, "first int, end int, hash binary"))
     place = F.struct("id", "version", "first")
-    ends = hashed.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+    ends = hashed.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n"))
     # Written, so that the join shuffles both sides itself and can split a passage that very many share.
-    repeated = written(ends.where("kept != last").select("hash", "kept"))
+    repeated = written(ends.where("n > 1").select("hash", "kept"))
     spans = (
         hashed.join(repeated, "hash")
         .where(~place.eqNullSafe(F.col("kept")))

@@ -19,6 +19,27 @@ def test_sentences_keep_the_text():
     assert runs(None) == runs("one. two. three.") == []
 
 
+def _sentence(name, n_words):
+    return " ".join(f"{name}{i}" for i in range(n_words)) + ". "
+
+
+def test_passages_are_covered_to_both_ends(spark):
+    passages = [[50], [40, 5, 5, 5], [5, 5, 40], [10, 5, 10], [3, 30, 3, 3, 18, 1]]
+    rows = []
+    for i, lengths in enumerate(passages):
+        passage = "".join(_sentence(f"p{i}s{j}x", n) for j, n in enumerate(lengths))
+        rows += [(10 * i + k, f"{_sentence(f'a{i}{k}x', 8)}{passage}{_sentence(f'b{i}{k}x', 8)}") for k in (0, 1)]
+    got = {r.doc_id: r.text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i in range(len(passages)):
+        assert got[10 * i] == rows[2 * i][1]
+        assert got[10 * i + 1] == _sentence(f"a{i}1x", 8) + _sentence(f"b{i}1x", 8)
+
+
+def test_an_empty_first_line_repeats_nothing():
+    hashes = [mark for *_, mark in runs("\n" + _sentence("a", 12) + _sentence("b", 12))]
+    assert len(hashes) == len(set(hashes)) == 1
+
+
 def test_only_the_first_passage_stays(spark):
     draw = random.Random(5)
     passage = _prose(draw, 12)
