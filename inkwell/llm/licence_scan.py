@@ -25,6 +25,7 @@ SENTENCES = (
     ("bsd-binary", r"redistributions in binary form must reproduce the above copyright notice.*"),
     ("bsd-endorsement", r"neither the name of .* may be used to endorse or promote products.*"),
     ("gpl-grant", r"(?:\w+ )*licensed under (?:the )?(?:terms of the )?(?:gnu )?(?:general public licen[cs]e|gpl),? ?(?:version |v)?(?P<version>\d)(?:\.0)?"),
+    ("gpl-notice", r".*you can redistribute it and/or modify it under the terms of the gnu general public licen[cs]e.* either version (?P<version>\d)(?:\.0)? of the licen[cs]e,? or .*any later version"),
     ("gpl-redistribute", r".*you can redistribute it and/or modify it under the terms of the gnu general public licen[cs]e.*"),
     ("gpl-later", r"either version (?P<version>\d)(?:\.0)? of the licen[cs]e,? or .*any later version"),
     ("lgpl-grant", r"(?:\w+ )*licensed under (?:the )?(?:gnu )?(?:lesser general public licen[cs]e|lgpl),? ?(?:version |v)?(?P<version>\d(?:\.\d)?)"),
@@ -45,6 +46,7 @@ RULES = (
     (("bsd-redistribution", "bsd-source", "bsd-binary", "bsd-endorsement"), "BSD-3-Clause"),
     (("bsd-redistribution", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("bsd-grant",), "BSD-{}-Clause"),
+    (("gpl-notice",), "GPL-{}.0-or-later"),
     (("gpl-redistribute", "gpl-later"), "GPL-{}.0-or-later"),
     (("gpl-grant",), "GPL-{}.0"),
     (("lgpl-grant",), "LGPL-{}"),
@@ -57,22 +59,50 @@ RULES = (
 #: Every known sentence has one of these, so a text without them holds none.
 CUES = re.compile(r"licen[cs]|permission|software|redistribution|neither the name|version|rights reserved", re.I)
 _PATTERNS = tuple((name, re.compile(pattern)) for name, pattern in SENTENCES)
-#: A sentence ends at a line break that does not continue it, or at . ! ? ; before white space.
-_END = re.compile(r"(?:(?<=[.!?;])\s+)|\n\s*\n|\n(?=[^a-z])")
+#: A sentence ends at an empty line, or at . ! ? ; before white space.  Other line breaks may end it too,
+#: unless the next line continues it in lower case.
+_END = re.compile(r"(?<=[.!?;])\s+|\n[ \t]*(?://+|[*#;%]+|--)?[ \t\r]*(?=\n)")
+_LINE = re.compile(r"\n(?=[^a-z])")
+#: Indentation and comment marks before a line.
+_MARGIN = re.compile(r"^\s*(?:(?://+|/?\*+|[#;%]+|--|<!--)\s+)?")
+#: Lines that a sentence is joined from at most.
+SENTENCE_LINES = 12
+
+
+def _identified(sentence: str) -> tuple[str, str]:
+    """Identifier and stated version of a sentence, both empty if it is unknown."""
+    if CUES.search(sentence):
+        normal = " ".join(sentence.lower().split()).strip("*#/ ").rstrip(".,:;!? ")
+        for name, pattern in _PATTERNS:
+            if match := pattern.fullmatch(normal):
+                return name, match.groupdict().get("version") or ""
+    return "", ""
 
 
 def sentence_ids(text: str) -> list[tuple[str, str]]:
-    """Identifier and stated version of each sentence in text order; unknown sentences are ``("", "")``."""
+    """Identifier and stated version of each known sentence in text order.
+
+    Lines are joined while they are no known sentence by themselves.
+    """
     found = []
-    for sentence in _END.split(text):
-        name, version = "", ""
-        if CUES.search(sentence):
-            normal = " ".join(sentence.lower().split()).strip("*#/ ").rstrip(".,:;!? ")
-            for candidate, pattern in _PATTERNS:
-                if match := pattern.fullmatch(normal):
-                    name, version = candidate, (match.groupdict().get("version") or "")
+    for block in _END.split(text):
+        if not CUES.search(block):
+            continue
+        lines = [_MARGIN.sub("", line) for line in _LINE.split(block)]
+        alone = [_identified(line) for line in lines]
+        start = 0
+        while start < len(lines):
+            known, after = alone[start], start + 1
+            for end in range(start + 2, min(start + SENTENCE_LINES, len(lines)) + 1):
+                # The notice of the GPL may go on to state its version.
+                if alone[end - 1][0] or known[0] not in ("", "gpl-redistribute"):
                     break
-        found.append((name, version))
+                joined = _identified(" ".join(lines[start:end]))
+                if joined[0] and joined[0] != known[0]:
+                    known, after = joined, end
+            if known[0]:
+                found.append(known)
+            start = after
     return found
 
 
@@ -80,7 +110,7 @@ def licences_of(text: str | None) -> tuple[list[str], list[str]]:
     """Licences that a text states, each once in text order, and the known sentences it has."""
     if not text or not CUES.search(text):
         return [], []
-    known = [x for x in sentence_ids(text) if x[0]]
+    known = sentence_ids(text)
     names = [name for name, _ in known]
     licences, at = [], 0
     while at < len(known):

@@ -15,6 +15,25 @@ provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions."""
 
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize("margin", ["", "    ", "# ", " * ", "// "])
+def test_wrapped_notices(margin):
+    for notice, licence in [
+        (GPL, "GPL-3.0-or-later"),
+        (GPL.replace("Foundation, either version 3", "Foundation; either version 2"), "GPL-2.0-or-later"),
+        (GPL.replace("the GNU General", "the GNU\nGeneral"), "GPL-3.0-or-later"),
+        (APACHE, "Apache-2.0"),
+        (BSD, "BSD-2-Clause"),
+    ]:
+        text = "".join(margin + line for line in notice.splitlines(keepends=True))
+        assert licences_of(f"Prose, and more\n\n{text}")[0] == [licence], text
+
 
 @pytest.mark.parametrize(
     "text, licences",
