@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions import hours_between, json_text, member, parse_iso_timestamp
+from inkwell.functions import hours_between, is_truthy, json_text, member, parse_iso_timestamp
 from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql, text_sql, truthy_sql
 from inkwell.operators.feed import ARRIVAL
 
@@ -40,7 +40,7 @@ DOCUMENT_MEMBERS = [
 
 
 def m(name: str) -> str:
-    """Column holding document member ``name`` as VARIANT after ``classify_documents``."""
+    """Name of the column that holds document member ``name`` as VARIANT."""
     return f"m_{name}"
 
 
@@ -63,38 +63,50 @@ def is_bad_timestamp(v: str) -> Column:
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:
-    """Validate documents at the envelope stage.
+    """Validate documents at the envelope stage and map them to the typed envelope columns.
 
-    Adds ``is_object``, ``envelope_id`` (the envelopeId as text) and
-    ``envelope_reason`` (NULL when accepted).  Members are extracted once into
-    columns and then inspected, so no check re-walks the document; only the
-    results are kept, which keeps a cached batch small.
+    What replaces the parsed document ``v`` is all that later steps read: ``envelope_id`` (the envelopeId
+    as text), ``envelope_reason`` (NULL when accepted), the mapped columns, the ``recipients`` member as
+    VARIANT and ``embedded``, whether it is truthy.  Members are extracted once into columns and then
+    inspected, so nothing re-walks the document.
     """
-    keep = list(docs.columns)
+    keep = [c for c in docs.columns if c != "v"]
     members = docs.select(
         *keep,
-        F.expr(is_object_sql("v")).alias("is_object"),
+        F.expr(is_object_sql("v")).alias("_is_object"),
         *[F.expr(member_sql("v", name)).alias(m(name)) for name in DOCUMENT_MEMBERS],
     )
     bad_ts = " OR ".join(bad_timestamp_sql(m(field)) for field, _ in ENVELOPE_TIMESTAMPS)
-    kinds = members.select(
-        "*",
+    read = members.select(
+        *keep,
+        "_is_object",
         F.expr(kind_sql(m("envelopeId"))).alias("_k_id"),
         F.expr(kind_sql(m("sender"))).alias("_k_sender"),
         F.expr(f"({bad_ts})").alias("_bad_ts"),
+        F.expr(f"CASE WHEN _is_object THEN {text_sql(m('envelopeId'))} END").alias("envelope_id"),
+        json_text(m("status")).alias("status"),
+        json_text(m("emailSubject")).alias("subject"),
+        F.expr(f"try_{member_sql(m('sender'), 'userName')}").alias("_sender_name"),
+        F.expr(f"try_{member_sql(m('sender'), 'email')}").alias("_sender_email"),
+        *[timestamp_text(m(field)).alias(f"_t_{col}") for field, col in ENVELOPE_TIMESTAMPS],
+        json_text(m("voidedReason")).alias("void_reason"),
+        F.col(m("recipients")).alias("recipients"),
+        is_truthy(m("recipients")).alias("embedded"),
     )
     reason = (
-        F.when(~F.col("is_object"), F.lit("not_object"))
+        F.when(~F.col("_is_object"), F.lit("not_object"))
         .when(F.col("_k_id").isin("absent", "null"), F.lit("missing_id"))
         .when((F.col("_k_sender") != "absent") & (F.col("_k_sender") != "object"), F.lit("bad_sender"))
         .when(F.col("_bad_ts"), F.lit("bad_timestamp"))
     )
-    return kinds.select(
-        *keep,
-        "is_object",
-        F.expr(f"CASE WHEN is_object THEN {text_sql(m('envelopeId'))} END").alias("envelope_id"),
-        reason.alias("envelope_reason"),
+    typed = read.select(
+        *keep, "envelope_id", reason.alias("envelope_reason"), "status", "subject",
+        json_text("_sender_name").alias("sender_name"),
+        json_text("_sender_email").alias("sender_email"),
+        *[parse_iso_timestamp(f"_t_{col}").alias(col) for _, col in ENVELOPE_TIMESTAMPS],
+        "void_reason", "recipients", "embedded",
     )
+    return typed.withColumn("hours_to_sign", hours_between("sent_at", "completed_at"))
 
 
 def map_envelopes(classified: DataFrame, as_of) -> DataFrame:
@@ -103,38 +115,13 @@ def map_envelopes(classified: DataFrame, as_of) -> DataFrame:
     ``synced_at`` is ``as_of``; with ``as_of=None`` it is the document's own
     fetch time, which is what a replay of one run per listing stamps.
     """
-    accepted = classified.where(F.col("envelope_reason").isNull()).select(
-        *ARRIVAL, "envelope_id", "doc", *[F.expr(member_sql("v", name)).alias(m(name)) for name in DOCUMENT_MEMBERS]
-    )
-    texts = accepted.select(
-        *ARRIVAL,
-        "envelope_id",
-        json_text(m("status")).alias("status"),
-        json_text(m("emailSubject")).alias("subject"),
-        F.expr(member_sql(m("sender"), "userName")).alias("_sender_name"),
-        F.expr(member_sql(m("sender"), "email")).alias("_sender_email"),
-        *[timestamp_text(m(field)).alias(f"_t_{col}") for field, col in ENVELOPE_TIMESTAMPS],
-        json_text(m("voidedReason")).alias("void_reason"),
-        F.col("doc").alias("raw_json"),
-    )
-    typed = texts.select(
-        *ARRIVAL,
-        "envelope_id",
-        "status",
-        "subject",
-        json_text("_sender_name").alias("sender_name"),
-        json_text("_sender_email").alias("sender_email"),
-        *[parse_iso_timestamp(f"_t_{col}").alias(col) for _, col in ENVELOPE_TIMESTAMPS],
-        "void_reason",
-        "raw_json",
-    )
-    return typed.select(
+    return classified.where(F.col("envelope_reason").isNull()).select(
         *ARRIVAL,
         "envelope_id", "status", "subject", "sender_name", "sender_email",
         *[col for _, col in ENVELOPE_TIMESTAMPS],
         "void_reason",
-        hours_between("sent_at", "completed_at").alias("hours_to_sign"),
-        "raw_json",
+        "hours_to_sign",
+        F.col("doc").alias("raw_json"),
         (F.col("fetched_at") if as_of is None else F.lit(as_of).cast("timestamp_ntz")).alias("synced_at"),
     )
 

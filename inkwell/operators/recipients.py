@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.functions import hours_between, is_truthy, json_text, member, parse_iso_timestamp
+from inkwell.functions import hours_between, json_text, member, parse_iso_timestamp
 from inkwell.functions.json_values import is_object_sql, kind_sql, member_sql
 from inkwell.functions.timestamps import sql_string
-from inkwell.operators.documents import bad_timestamp_sql, m, timestamp_text
+from inkwell.operators.documents import bad_timestamp_sql, timestamp_text
 from inkwell.operators.feed import ARRIVAL
 
 # Recipient arrays of a collection, in the order the sync reads them (array_rank 0..3).
@@ -57,29 +57,29 @@ def read_bodies(rows: DataFrame) -> DataFrame:
 
 
 def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``source`` (embedded, fetched or missing), ``collection`` (JSON text) and ``cv`` (VARIANT).
+    """The recipient collection of each accepted document: ``source`` (embedded, fetched or missing),
+    ``collection`` (JSON text) and ``cv`` (VARIANT), beside the document's place, id and text.
 
     Documents with embedded recipients pass straight through; only those that
     need the fallback are joined, to responses reduced to one row per envelope id.
     """
-    with_member = docs.withColumn(m("recipients"), member("v", "recipients"))
-    with_flag = with_member.withColumn("_embedded", is_truthy(m("recipients")))
-    embedded = with_flag.where(F.col("_embedded")).select(
-        *docs.columns,
+    kept = [*ARRIVAL, "envelope_id", "doc"]
+    given = docs.where("embedded").select(
+        *kept,
         F.lit("embedded").alias("source"),
-        F.to_json(m("recipients")).alias("collection"),
-        F.col(m("recipients")).alias("cv"),
+        F.to_json("recipients").alias("collection"),
+        F.col("recipients").alias("cv"),
     )
-    needing = with_flag.where(~F.col("_embedded"))
+    needing = docs.where("NOT embedded").select(*kept)
     wanted = latest_responses(responses.join(needing.select("envelope_id").distinct(), "envelope_id", "left_semi"))
     fetched = F.col("response_body").isNotNull()
     looked_up = read_bodies(needing.join(wanted, "envelope_id", "left")).select(
-        *docs.columns,
+        *kept,
         F.when(fetched, F.lit("fetched")).otherwise(F.lit("missing")).alias("source"),
         F.col("response_body").alias("collection"),
         "cv",
     )
-    return embedded.unionByName(looked_up)
+    return given.unionByName(looked_up)
 
 
 def _tagged_sql(rank: int, array_col: str) -> str:

@@ -40,7 +40,7 @@ from inkwell.operators.merge import (
     upsert_envelopes as _upsert_envelopes,
     upsert_recipients as _upsert_recipients,
 )
-from inkwell.operators.recipients import lookup_latest_response
+from inkwell.operators.recipients import choose_collections, lookup_latest_response
 from inkwell.plans import prediction, publish, reports
 from inkwell.plans import sync as sync_plan
 from inkwell.sources.store import StoredTables, SyncStore
@@ -336,7 +336,9 @@ def flatten_recipients(spark, folder):
 
 def recipients_fallback(spark, folder):
     """Each accepted document's recipient collection: embedded, fetched or missing."""
-    return _batch(spark, folder, write=True).collections.select(*ARRIVAL, "envelope_id", "source", "collection")
+    page_rows = sync_plan.parse_documents(_t(spark, folder, "envelope_pages"), shared_dir(spark))
+    chosen = choose_collections(sync_plan.accepted_documents(page_rows), _t(spark, folder, "recipient_responses"))
+    return chosen.select(*ARRIVAL, "envelope_id", "source", "collection")
 
 
 def quarantine_records(spark, folder):
@@ -551,6 +553,7 @@ def compact_state(spark, folder):
     store = _new_store(spark, _stored(spark, folder))
     sync_plan.sync_by_day(store, _t(spark, folder, "envelope_pages"), _t(spark, folder, "recipient_responses"))
     store.compact()
+    store.remove_outdated()
     return store.current().envelopes
 
 

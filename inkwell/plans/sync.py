@@ -13,6 +13,7 @@ reach the driver.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from inkwell.operators.documents import classify_documents, map_envelopes
 from inkwell.operators.feed import ARRIVAL, changed_since, explode_documents, page_rejects, parse_pages
 from inkwell.operators.merge import changed_envelopes, changed_recipients
 from inkwell.operators.recipients import choose_collections, classify_recipients, flatten_recipients, judge_missing
-from inkwell.sources.store import SyncStore
+from inkwell.sources.store import StoredTables, SyncStore
 from inkwell.sources.tables import empty_table, spread
 
 
@@ -32,7 +33,7 @@ class SyncBatch:
     """Everything one batch of pages yields before it is merged."""
 
     page_rows: DataFrame  # documents plus one row per document-less page (position NULL)
-    collections: DataFrame  # accepted documents with source, collection, recipient_reason
+    collections: DataFrame  # accepted documents with source, elements, recipient_reason
     envelope_rows: DataFrame
     recipient_rows: DataFrame
     rejects: DataFrame
@@ -71,23 +72,34 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def parse_documents(pages: DataFrame, folder: str | None = None) -> DataFrame:
+    """Every document of a set of landed pages, judged at the envelope stage, and one row for each page."""
+    page_rows = classify_documents(explode_documents(parse_pages(spread(pages)), keep_pages=True))
+    return _written(page_rows, f"{folder}/page_rows") if folder else page_rows
+
+
+def accepted_documents(page_rows: DataFrame) -> DataFrame:
+    return page_rows.where(F.col("position").isNotNull() & F.col("envelope_reason").isNull())
+
+
 def prepare_batch(pages: DataFrame, responses: DataFrame, as_of, folder: str | None = None) -> SyncBatch:
     """Parse, validate and map a set of landed pages.
 
     A run that reads the parsed documents for several outputs passes a new
-    ``folder``, where they are written once.  Nothing is cached: a cached plan
-    would answer later runs in the session with the pages of this one.
+    ``folder``, where they are written once, with what the outputs read and no
+    more.  Nothing is cached: a cached plan would answer later runs in the session
+    with the pages of this one.
     """
-    parsed = parse_pages(spread(pages))
-    page_rows = classify_documents(explode_documents(parsed, keep_pages=True))
-    if folder:
-        page_rows = _written(page_rows, f"{folder}/page_rows")
-    documents = page_rows.where(F.col("position").isNotNull())
-    accepted = documents.where(F.col("envelope_reason").isNull())
-    collections = classify_recipients(choose_collections(accepted, responses))
+    page_rows = parse_documents(pages, folder)
+    refused = F.col("recipient_reason").isNotNull()
+    collections = classify_recipients(choose_collections(accepted_documents(page_rows), responses)).select(
+        *ARRIVAL, "envelope_id", "source", "recipient_reason",
+        F.when(refused, F.col("doc")).alias("doc"),
+        F.when(~refused, F.col("elements")).alias("elements"),
+    )
     if folder:
         collections = _written(collections, f"{folder}/collections")
-    envelope_rows = map_envelopes(documents, as_of)
+    envelope_rows = map_envelopes(accepted_documents(page_rows), as_of)
     recipient_rows = flatten_recipients(collections)
     rejects = quarantine(page_rows, collections)
     return SyncBatch(page_rows, collections, envelope_rows, recipient_rows, rejects)
@@ -113,50 +125,75 @@ def quarantine(page_rows: DataFrame, collections: DataFrame) -> DataFrame:
     return page_rejects(page_rows).unionByName(env).unionByName(rec)
 
 
-def cursor_bound(store: SyncStore, as_of, lookback_days: int = DEFAULT_LOOKBACK_DAYS):
+def cursor_bound(sync_state: DataFrame, as_of, lookback_days: int = DEFAULT_LOOKBACK_DAYS):
     """The stored cursor (or the lookback start) as a Python value, so the page filter is pushed down."""
-    return read_cursor(store.current().sync_state, as_of, lookback_days).first()["from_ts"]
+    return read_cursor(sync_state, as_of, lookback_days).first()["from_ts"]
 
 
-def apply_batch(
+def _merge_run(
     store: SyncStore,
-    pages: DataFrame,
+    select: Callable[[StoredTables], DataFrame],
     responses: DataFrame,
     as_of,
-    batch_id: int | None = None,
+    new_state: Callable[[DataFrame], DataFrame],
     before_commit=None,
-    stream_id: str | None = None,
-) -> DataFrame:
-    """Merge the documents of ``pages`` into the store's latest state and commit a new version.
-
-    What is written are the rows that the run inserts or changes, however large the tables are.
-
-    The cursor becomes ``as_of``, unless the stored one is later already.
-
-    Order of writes: recipients, envelopes, rejects, sync_state (the cursor), any
-    extra tables ``before_commit(version, previous_state, batch)`` writes, then
-    the commit row.  Returns this run's counters as a one-row DataFrame.
+    committed_as=None,
+    **commit,
+) -> dict[str, int]:
+    """Merge the documents of the pages ``select(state)`` into the latest state as a new version.
+
+    Order of writes: recipients, envelopes, rejects, sync_state (which ``new_state`` derives from the
+    stored one), any extra tables that ``before_commit(version, previous_state, batch)`` writes, then the
+    commit row.  Returns the run's counters.
     """
-    state = store.current()
-    version = store.next_version()
-    batch = prepare_batch(pages, responses, as_of, store.batch_folder(version))
-    try:
+
+    def write(version: int, state: StoredTables) -> dict[str, int]:
+        batch = prepare_batch(select(state), responses, as_of, store.batch_folder(version))
         store.write_recipients(version, changed_recipients(state.recipients, batch.recipient_rows))
         store.write_envelopes(version, changed_envelopes(state.envelopes, batch.envelope_rows))
         store.write_rejects(version, batch.rejects)
         counts = batch.counts()
-        stored = read_cursor(state.sync_state, as_of, lookback_days=0).first()["from_ts"]
-        store.write_sync_state(version, advance_cursor(state.sync_state, max(as_of, stored)))
+        store.write_sync_state(version, new_state(state.sync_state))
         if before_commit is not None:
             before_commit(version, state, batch)
-        store.commit(version, as_of, batch_id, stream_id)
         log.info(
             "sync version %d as of %s: %d documents found, %d synced, %d errors, %d unreadable pages",
             version, as_of, counts["found"], counts["synced"], counts["errors"], counts["bad_pages"],
         )
-    except BaseException:
-        store.abandon(version)
-        raise
+        return counts
+
+    return store.run(write, as_of if committed_as is None else committed_as, **commit)
+
+
+def _cursor_at(as_of) -> Callable[[DataFrame], DataFrame]:
+    """Sets the stored cursor to ``as_of``, unless it is later already."""
+
+    def moved(sync_state: DataFrame) -> DataFrame:
+        stored = read_cursor(sync_state, as_of, lookback_days=0).first()["from_ts"]
+        return advance_cursor(sync_state, max(as_of, stored))
+
+    return moved
+
+
+def apply_batch(
+    store: SyncStore,
+    pages: DataFrame,
+    responses: DataFrame,
+    as_of,
+    batch_id: int | None = None,
+    before_commit=None,
+    stream_id: str | None = None,
+) -> DataFrame:
+    """Merge the documents of ``pages`` into the store's latest state and commit a new version.
+
+    What is written are the rows that the run inserts or changes, however large the tables are.  The
+    cursor becomes ``as_of``, unless the stored one is later already.  Returns this run's counters as a
+    one-row DataFrame.
+    """
+    counts = _merge_run(
+        store, lambda state: pages, responses, as_of, _cursor_at(as_of), before_commit,
+        batch_id=batch_id, stream_id=stream_id,
+    )
     return store.spark.createDataFrame([counts], SUMMARY_SCHEMA)
 
 
@@ -172,27 +209,19 @@ def incremental_sync(
     becomes ``as_of``.  Returns the envelopes table after the run.
 
     A run that stops before its commit leaves the previous version readable;
-    running it again with the same input and ``as_of`` rewrites the same version.
+    running it again with the same input and ``as_of`` gives the same tables.
     """
-    bound = cursor_bound(store, as_of, lookback_days)
-    apply_batch(store, changed_since(pages, bound), responses, as_of, before_commit=before_commit)
+
+    def waiting(state: StoredTables) -> DataFrame:
+        return changed_since(pages, cursor_bound(state.sync_state, as_of, lookback_days))
+
+    _merge_run(store, waiting, responses, as_of, _cursor_at(as_of), before_commit)
     return store.current().envelopes
 
 
 def backfill_since(store: SyncStore, pages: DataFrame, responses: DataFrame, from_ts, as_of) -> DataFrame:
     """Re-apply every page fetched at or after ``from_ts`` whatever the cursor says; the cursor is kept."""
-    state = store.current()
-    version = store.next_version()
-    batch = prepare_batch(changed_since(pages, from_ts), responses, as_of, store.batch_folder(version))
-    try:
-        store.write_recipients(version, changed_recipients(state.recipients, batch.recipient_rows))
-        store.write_envelopes(version, changed_envelopes(state.envelopes, batch.envelope_rows))
-        store.write_rejects(version, batch.rejects)
-        store.write_sync_state(version, state.sync_state)
-        store.commit(version, as_of)
-    except BaseException:
-        store.abandon(version)
-        raise
+    _merge_run(store, lambda state: changed_since(pages, from_ts), responses, as_of, lambda sync_state: sync_state)
     return store.current().envelopes
 
 
@@ -203,18 +232,17 @@ def replay_rejects(store: SyncStore, rejects: DataFrame, responses: DataFrame) -
     ``outcome`` and ``recipients``.  Envelopes and the cursor stay as they are, and replaying again before
     anything new lands changes no stored recipient.
     """
-    state = store.current()
-    version = store.next_version()
-    judged = _written(judge_missing(rejects, responses, state.envelopes), f"{store.batch_folder(version)}/replayed")
-    try:
+
+    def write(version: int, state: StoredTables) -> DataFrame:
+        judged = _written(judge_missing(rejects, responses, state.envelopes), f"{store.batch_folder(version)}/judged")
+        outcomes = judged.select("id", "envelope_id", "response_at", "outcome", "recipients")
+        store.write_table(version, "replayed", outcomes)
         store.write_recipients(version, changed_recipients(state.recipients, flatten_recipients(judged)))
         store.write_envelopes(version, empty_table(store.spark, "envelopes"))
         store.write_sync_state(version, state.sync_state)
-        store.commit(version, None)
-    except BaseException:
-        store.abandon(version)
-        raise
-    return judged.select("id", "envelope_id", "response_at", "outcome", "recipients")
+        return store.read_table(version, "replayed", outcomes.schema)
+
+    return store.run(write)
 
 
 def sync_by_day(store: SyncStore, pages: DataFrame, responses: DataFrame) -> None:
@@ -222,7 +250,7 @@ def sync_by_day(store: SyncStore, pages: DataFrame, responses: DataFrame) -> Non
     last = pages.agg(F.max("fetched_at")).first()[0]
     if last is None:
         return
-    waiting = changed_since(pages, cursor_bound(store, last))
+    waiting = changed_since(pages, cursor_bound(store.current().sync_state, last))
     day = F.to_date("fetched_at")
     for date, as_of in waiting.groupBy(day).agg(F.max("fetched_at")).orderBy(day).collect():
         apply_batch(store, waiting.where(day == F.lit(date)), responses, as_of)
@@ -238,20 +266,12 @@ def rebuild_from_history(store: SyncStore, pages: DataFrame, responses: DataFram
     the listing that last wrote it, ids follow first arrival, and the cursor ends
     at the last listing.  That single pass is what runs here.
     """
-    state = store.current()
-    version = store.next_version()
-    batch = prepare_batch(pages, responses, None, store.batch_folder(version))
     last_listing = pages.agg(F.max("fetched_at")).first()[0]
-    try:
-        store.write_recipients(version, changed_recipients(state.recipients, batch.recipient_rows))
-        store.write_envelopes(version, changed_envelopes(state.envelopes, batch.envelope_rows))
-        store.write_rejects(version, batch.rejects)
-        cursor = state.sync_state if last_listing is None else advance_cursor(state.sync_state, last_listing)
-        store.write_sync_state(version, cursor)
-        store.commit(version, last_listing)
-    except BaseException:
-        store.abandon(version)
-        raise
+
+    def new_state(sync_state: DataFrame) -> DataFrame:
+        return sync_state if last_listing is None else advance_cursor(sync_state, last_listing)
+
+    _merge_run(store, lambda state: pages, responses, None, new_state, committed_as=last_listing)
     return store.current().envelopes
 
 

@@ -39,19 +39,66 @@ def test_compaction_changes_no_answer(spark, data_dir):
     assert [r[2] for r in before[0] if r[1] == "new"] == ["voided"]
     assert sorted(r[3] for r in before[1] if r[1] == "new") == ["A", "D"]
 
-    assert store.compact() == []
+    store.compact()
     assert store.latest_version() == 2 and _tables(store) == before
     assert held.count() == len(before[0])  # a reader of the version before goes on
     store.compact()
-    assert store.latest_version() == 2 and _tables(store) == before
+    assert store.latest_version() == 2
+    assert SyncStore(spark, root).remove_outdated() == [f"{root}/v={v}/{os.listdir(f'{root}/v={v}')[0]}" for v in (0, 1)]
+    assert store.remove_outdated() == []
     assert sorted(os.listdir(f"{root}/v=0")) == sorted(os.listdir(f"{root}/v=1")) == []
+    assert store.tables(1).envelopes.count() == len(before[0])  # the version before is read from the copy
+    assert _tables(store) == before
 
     sync(3, {"envelopeId": "later", "recipients": signers})
     assert len(_tables(store)[0]) == len(before[0]) + 1
     assert _tables(SyncStore(spark, root)) == _tables(store)  # another process reads the same
 
 
+def test_another_process_compacts_between_two_runs(spark):
+    root = tempfile.mkdtemp(prefix="compact-beside-")
+    writer = SyncStore(spark, root)
+
+    def sync(day, *ids, **options):
+        documents = [{"envelopeId": i, "recipients": {"signers": [{"recipientId": "1"}]}} for i in ids]
+        pages = pages_df(spark, [page(T(2026, 7, day), documents)])
+        apply_batch(writer, pages, responses_df(spark, []), T(2026, 7, day), **options)
+
+    def stored(store):
+        return sorted(r.envelope_id for r in store.current().envelopes.collect())
+
+    sync(1, "a")
+    sync(2, "b")
+    SyncStore(spark, root).compact()
+    sync(3, "c")
+    assert stored(writer) == stored(SyncStore(spark, root)) == ["a", "b", "c"]
+
+    # The other process commits while a run is under way: the run is done again on top.
+    interruptions = []
+
+    def interrupt(version, previous, batch):
+        if not interruptions:
+            interruptions.append(version)
+            SyncStore(spark, root).compact()
+
+    sync(4, "d", before_commit=interrupt)
+    assert stored(writer) == stored(SyncStore(spark, root)) == ["a", "b", "c", "d"]
+    assert writer.latest_version() == interruptions[0] + 1
+    assert len(os.listdir(f"{root}/v={interruptions[0]}")) == 1  # the attempt that came too late is gone
+    assert {f"{r.id} {r.envelope_id}" for r in writer.current().envelopes.collect()} == {"1 a", "2 b", "3 c", "4 d"}
+
+
+def test_a_run_leaves_only_its_changed_rows(spark):
+    root = tempfile.mkdtemp(prefix="compact-left-")
+    store = SyncStore(spark, root)
+    pages = pages_df(spark, [page(T(2026, 7, 1), [{"envelopeId": "a", "recipients": {"signers": [{}]}}])])
+    apply_batch(store, pages, responses_df(spark, []), T(2026, 7, 1))
+    (attempt,) = os.listdir(f"{root}/v=0")
+    assert sorted(os.listdir(f"{root}/v=0/{attempt}")) == ["commit", "envelopes", "recipients", "sync_state"]
+
+
 def test_empty_store(spark):
     store = SyncStore(spark, tempfile.mkdtemp(prefix="compact-empty-"))
-    assert store.compact() == []
+    store.compact()
+    assert store.remove_outdated() == []
     assert store.current().envelopes.schema == empty_table(spark, "envelopes").schema
