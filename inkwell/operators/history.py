@@ -103,6 +103,47 @@ def envelope_history(mapped: DataFrame) -> DataFrame:
     )
 
 
+def state_as_of(lookups: DataFrame, mapped: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Per request: the state that its envelope had when it was asked for.
+
+    Known states are the mapped documents, dated by their fetch time, and the stored envelopes, dated by
+    their ``synced_at``; at equal times the stored row counts.  Requests and states are put in one order
+    of time for each envelope, in which every request takes the last state before it.  An envelope with
+    very many states or requests is spread over tasks.
+    """
+    asked = lookups.select("envelope_id").distinct()
+    state = F.struct(*COMPARED_COLUMNS)
+    fetched = mapped.select(
+        "envelope_id", F.col("fetched_at").alias("at"), F.lit(False).alias("stored"), "start_position", "position",
+        state.alias("state"),
+    )
+    stored = envelopes.select(
+        "envelope_id", F.col("synced_at").alias("at"), F.lit(True).alias("stored"),
+        F.lit(0).alias("start_position"), F.lit(0).alias("position"), state.alias("state"),
+    )
+    # Of several states at one time only the last can be an answer.
+    known = (
+        fetched.unionByName(stored)
+        .join(asked, "envelope_id", "left_semi")
+        .groupBy("envelope_id", "at")
+        .agg(F.max(F.struct("stored", "start_position", "position", "state")).alias("last"))
+        .select("envelope_id", "at", F.struct("at", "last.state.*").alias("state"))
+    )
+    requests = lookups.select("envelope_id", F.col("requested_at").alias("at"), "request_id")
+    in_time = known.unionByName(requests, allowMissingColumns=True).withColumn("asks", F.col("state").isNull())
+    answered = with_last_matching_before(
+        in_time, "envelope_id", ["at", "asks"], "state", F.col("state").isNotNull(), "answer"
+    )
+    return answered.where("asks").select(
+        "request_id",
+        "envelope_id",
+        F.col("at").alias("requested_at"),
+        F.col("answer").isNotNull().alias("found"),
+        F.col("answer.at").alias("known_at"),
+        *[F.col(f"answer.{c}").alias(c) for c in COMPARED_COLUMNS],
+    )
+
+
 def lookup_documents(lookups: DataFrame, documents: DataFrame) -> DataFrame:
     """Per request: the latest landed document whose envelopeId equals the asked id exactly."""
     asked = lookups.where(F.col("envelope_id").isNotNull())

@@ -41,7 +41,7 @@ from inkwell.operators.merge import (
     upsert_recipients as _upsert_recipients,
 )
 from inkwell.operators.recipients import choose_collections, lookup_latest_response
-from inkwell.plans import prediction, publish, reports
+from inkwell.plans import patterns, prediction, publish, reports
 from inkwell.plans import sync as sync_plan
 from inkwell.sources.store import StoredTables, SyncStore
 from inkwell.sources.tables import empty_table, read_table, shared_dir, spread, table_path
@@ -152,6 +152,23 @@ def daily_open_backlog(spark, folder):
     return reports.daily_open_backlog(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
 
 
+def signing_survival(spark, folder):
+    """Share of envelopes still unsigned so many hours after sending, open ones included."""
+    return patterns.signing_survival(
+        _t(spark, folder, "envelopes"), _t(spark, folder, "recipients"), stored_as_of(spark, folder)
+    )
+
+
+def common_signing_paths(spark, folder):
+    """Orders in which the roles of an envelope sign or decline, with how often each occurs."""
+    return patterns.common_signing_paths(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
+
+
+def unusual_days(spark, folder):
+    """Days on which far more or fewer envelopes were sent than is usual for the weekday."""
+    return patterns.unusual_days(_t(spark, folder, "envelopes"))
+
+
 def completion_funnel(spark, folder):
     """How many envelopes reached each lifecycle timestamp, plus declines."""
     return reports.completion_funnel(_t(spark, folder, "envelopes"))
@@ -379,6 +396,14 @@ def lookup_recipients(spark, folder):
     return lookup_latest_response(_t(spark, folder, "envelope_lookups"), _t(spark, folder, "recipient_responses"))
 
 
+def envelope_state_as_of(spark, folder):
+    """Each requested id answered with the state its envelope had at the time of the request."""
+    _ensure_checkpoint_dir(spark)
+    return history.state_as_of(
+        _t(spark, folder, "envelope_lookups"), map_envelopes(spark, folder), _t(spark, folder, "envelopes")
+    )
+
+
 def envelope_version_counts(spark, folder):
     """How often each envelope arrived, across how many listings, and its last status."""
     return history.envelope_version_counts(_documents(spark, folder))

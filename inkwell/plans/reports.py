@@ -186,8 +186,8 @@ def daily_envelope_volume(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def daily_open_backlog(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Envelopes sent, ended and still open per day on which any was sent or ended.
+def open_spans(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
+    """How long each sent envelope was open: ``status``, ``sent_at``, ``is_open`` and ``end`` (NULL if open).
 
     A completed or voided envelope ends at that time, a declined one when its first recipient declined.
     Envelopes that were never sent, have another status, or have ended at no known time are left out.
@@ -206,13 +206,18 @@ def daily_open_backlog(envelopes: DataFrame, recipients: DataFrame) -> DataFrame
         .when(F.col("status") == "voided", F.col("voided_at"))
         .when(F.col("status") == "declined", F.col("declined_at"))
     )
-    spans = known.join(declined, "envelope_id", "left").select("sent_at", is_open.alias("is_open"), end.alias("end"))
+    spans = known.join(declined, "envelope_id", "left").select("status", "sent_at", is_open.alias("is_open"), end.alias("end"))
+    return spans.where(F.col("is_open") | F.col("end").isNotNull())
+
+
+def daily_open_backlog(envelopes: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Envelopes sent, ended and still open per day on which any was sent or ended (see ``open_spans``)."""
     events = F.array(
         F.struct(F.to_date("sent_at").alias("day"), F.lit(1).alias("sent"), F.lit(0).alias("ended")),
         F.struct(F.to_date(F.greatest("end", "sent_at")).alias("day"), F.lit(0).alias("sent"), F.lit(1).alias("ended")),
     )
     days = (
-        spans.where(F.col("is_open") | F.col("end").isNotNull())
+        open_spans(envelopes, recipients)
         .select(F.inline(F.when(F.col("is_open"), F.slice(events, 1, 1)).otherwise(events)))
         .groupBy("day")
         .agg(F.sum("sent").alias("sent"), F.sum("ended").alias("ended"))

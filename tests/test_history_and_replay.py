@@ -30,6 +30,23 @@ def test_envelope_history(spark, data_dir):
     assert sorted(map(tuple, envelope_history(mapped).collect()), key=lambda r: r[:2]) == expected
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_state_as_of(spark, data_dir, folder):
+    lookups, envelopes = (read_table(spark, f"{data_dir}/{folder}", n) for n in ("envelope_lookups", "envelopes"))
+    state = lambda r: tuple(r[c] for c in COMPARED_COLUMNS)
+    known = [(r.envelope_id, (r.synced_at, 1, 0, 0), state(r)) for r in envelopes.collect()]
+    for r in jobs.map_envelopes(spark, f"{data_dir}/{folder}").collect():
+        known.append((r.envelope_id, (r.fetched_at, 0, r.start_position, r.position), state(r)))
+    expected = []
+    for request, envelope, at in lookups.collect():
+        then = [(when, s) for e, when, s in known if e == envelope and when[0] <= at]
+        when, answer = max(then, key=lambda x: x[0]) if then else ((None,), (None,) * len(COMPARED_COLUMNS))
+        expected.append((request, envelope, at, bool(then), when[0], *answer))
+    got = jobs.envelope_state_as_of(spark, f"{data_dir}/{folder}").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+    assert {r.found for r in got} == {True, False}
+
+
 # Made-up responses for the test: body, then the outcome and recipients expected.
 BODIES = {
     "good": ('{"signers": [{"recipientId": "1", "name": "N"}, {"recipientId": "1"}], "agents": []}', "passed", 2),

@@ -54,6 +54,14 @@ def test_custom_fields(spark, folder):
         assert g[1] == value or (value is not None and json.loads(g[1]) == json.loads(value))
 
 
+def test_repeated_keys_do_not_depend_on_earlier_queries(spark):
+    # Made-up document whose key comes twice; the setting is as in a fresh session.
+    document = '{"a": 1, "a": 2, "customFields": {"textCustomFields": [{"name": "n", "value": "old", "value": "v"}]}}'
+    envelopes = spark.createDataFrame([("e", document)], "envelope_id string, raw_json string")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert [tuple(r) for r in audits.custom_field_values(envelopes).collect()] == [("e", 0, "n", "v")]
+
+
 def test_unmapped_fields(spark, folder):
     envelopes = read_table(spark, folder, "envelopes")
     counts = defaultdict(int)

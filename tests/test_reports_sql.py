@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.operators import audits, history
-from inkwell.plans import reports
+from inkwell.plans import patterns, reports
 from inkwell.sources.tables import read_table
 
 CASES = {
@@ -21,6 +21,12 @@ CASES = {
     "status_counts": (reports.STATUS_COUNTS_SQL, lambda e, r: reports.status_counts(e)),
     "daily_envelope_volume": (reports.DAILY_VOLUME_SQL, lambda e, r: reports.daily_envelope_volume(e)),
     "daily_open_backlog": (reports.DAILY_OPEN_BACKLOG_SQL, lambda e, r: reports.daily_open_backlog(e, r)),
+    "signing_survival": (
+        patterns.SIGNING_SURVIVAL_SQL,
+        lambda e, r: patterns.signing_survival(e, r, e.agg(F.max("synced_at")).first()[0]),
+    ),
+    "common_signing_paths": (patterns.COMMON_SIGNING_PATHS_SQL, lambda e, r: patterns.common_signing_paths(e, r)),
+    "unusual_days": (patterns.UNUSUAL_DAYS_SQL, lambda e, r: patterns.unusual_days(e)),
     "completion_funnel": (reports.COMPLETION_FUNNEL_SQL, lambda e, r: reports.completion_funnel(e)),
     "void_reasons": (reports.VOID_REASONS_SQL, lambda e, r: reports.void_reasons(e)),
     "send_time_heatmap": (reports.SEND_TIME_HEATMAP_SQL, lambda e, r: reports.send_time_heatmap(e)),
