@@ -15,8 +15,9 @@ from inkwell.llm import (
     simhash,
     toxicity,
     url_filter,
+    vector_codes,
 )
-from inkwell.llm.shared import text_table
+from inkwell.llm.shared import text_table, written
 
 #: Rules that judge urls before the block list does.
 URL_RULES = (
@@ -95,3 +96,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, with the error that they bring to each vector and label."""
+    found, codebooks = vector_codes.compress(text_table(spark, folder, "embeddings"))
+    coded = written(found)
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"),
+    )
