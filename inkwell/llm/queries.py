@@ -11,6 +11,7 @@ from inkwell.llm import (
     licence_scan,
     main_text,
     mixing,
+    phrases,
     repeated_spans,
     simhash,
     toxicity,
@@ -111,3 +112,8 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"),
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return phrases.collocations(text_table(spark, folder, "documents"))
