@@ -19,19 +19,18 @@ def _edges(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.frombuffer(b"".join(keys), np.uint8)
     starts = np.cumsum(lengths) - lengths
     parents, symbols, count = [], [], 1
-    node, alive = np.zeros(len(keys), np.int64), np.flatnonzero(lengths > 0)
+    node, alive = np.zeros(len(keys), np.int32), np.flatnonzero(lengths > 0)
     depth = 0
     while len(alive):
-        symbol, parent = text[starts[alive] + depth].astype(np.int64), node[alive]
+        symbol, parent = text[starts[alive] + depth], node[alive]
         first = np.r_[True, (parent[1:] != parent[:-1]) | (symbol[1:] != symbol[:-1])]
-        node[alive] = count + np.cumsum(first) - 1
+        node[alive] = count - 1 + np.cumsum(first)
         parents.append(parent[first])
         symbols.append(symbol[first])
         count += int(first.sum())
         depth += 1
         alive = alive[lengths[alive] > depth]
-    join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
-    return join(parents), join(symbols), node
+    return np.concatenate([np.zeros(0, np.int32), *parents]), np.concatenate([np.zeros(0, np.uint8), *symbols]), node
 
 
 def _place(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
@@ -42,10 +41,10 @@ def _place(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
     gets slots of its own at the end.
     """
     draw = np.random.default_rng(0)
-    base = np.zeros(len(parents) + 1, np.int64)
+    base = np.zeros(len(parents) + 1, np.int32)
     children = np.bincount(parents, minlength=len(base))
     size = 2 * len(parents) + 512
-    owner = np.full(size, -1)
+    owner = np.full(size, -1, np.int32)
     owner[0] = 0  # the root's own slot
     for least, most in ((65, 256), (17, 64), (5, 16), (2, 4), (1, 1)):
         edges = np.flatnonzero((children[parents] >= least) & (children[parents] <= most))
@@ -53,8 +52,8 @@ def _place(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
             if not len(edges):
                 break
             parent, symbol = parents[edges], symbols[edges]
-            nodes, place = np.unique(parent, return_inverse=True)
-            slots = draw.integers(0, size - 256, len(nodes))[place] + symbol
+            place = np.cumsum(np.diff(parent, prepend=parent[0]) != 0)  # a node's edges are neighbours
+            slots = draw.integers(0, size - 256, place[-1] + 1, np.int32)[place] + symbol
             tried = (np.bincount(place, owner[slots] >= 0) == 0)[place]
             owner[slots[tried]] = parent[tried]
             won = tried & (owner[slots] == parent)
@@ -65,7 +64,7 @@ def _place(parents: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, int]:
         rest = np.unique(parents[edges])
         base[rest] = size + 256 * np.arange(len(rest))
         size += 256 * len(rest)
-        owner = np.concatenate([owner, np.zeros(256 * len(rest), np.int64)])
+        owner = np.concatenate([owner, np.zeros(256 * len(rest), np.int32)])
     return base, size
 
 
@@ -79,7 +78,7 @@ class DoubleArrayTrie:
         parents, symbols, ends = _edges(keys)
         bases, size = _place(parents, symbols)
         size += 256  # no byte leads beyond the arrays
-        slot = np.zeros(len(parents) + 1, np.int64)
+        slot = np.zeros(len(parents) + 1, np.int32)
         slot[1:] = bases[parents] + symbols
         self.base = np.zeros(size, np.int32)
         self.base[slot] = bases

@@ -26,7 +26,7 @@ BLOCK = 1 << 20
 #: Hashes of a task that are counted before they are passed on.
 COUNTED_AT_ONCE = 4 << 20
 #: Bytes of the candidates in one trie.
-TRIE_BYTES = 8 << 20
+TRIE_BYTES = 4 << 20
 #: Hash buckets, as a power of two: at least and at most.
 FEWEST_BITS, MOST_BITS = 20, 30
 #: Language of documents that state none.
@@ -161,6 +161,7 @@ def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray |
         .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bucket & 63 AS INT))")).alias("word"))
         .toPandas()
     )
+    sent.destroy()
     found = np.zeros(1 << (bits - 6), np.int64) if heavy is None else heavy.copy()
     found[rows["place"]] |= rows["word"].to_numpy(np.int64)
     return found
@@ -190,13 +191,18 @@ def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
             yield pd.DataFrame({"lang": language, "phrase": list(known), "n": 0})
 
     rows = texts.mapInPandas(spelled, "lang string, phrase binary, n bigint")
-    return written(rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    found = written(rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    sent.destroy()
+    return found
+
 
+def _counts(texts: DataFrame, keys: list[bytes]) -> DataFrame:
+    """``lang``, ``phrase`` and exact number ``f`` of occurrences, by walking a trie of ``keys``.
 
-def _counts(texts: DataFrame, keys: list[tuple[str, bytes]]) -> DataFrame:
-    """``lang``, ``phrase`` and exact number ``f`` of occurrences of some phrases, by walking a trie of them."""
-    joined = sorted(language.encode() + b"\n" + phrase for language, phrase in keys)
-    sent = texts.sparkSession.sparkContext.broadcast((DoubleArrayTrie(joined), joined))
+    A key is a language, a newline and a phrase.
+    """
+    keys.sort()
+    sent = texts.sparkSession.sparkContext.broadcast((DoubleArrayTrie(keys), keys))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, names = sent.value
@@ -216,7 +222,9 @@ def _counts(texts: DataFrame, keys: list[tuple[str, bytes]]) -> DataFrame:
         })
 
     counts = texts.mapInPandas(counted, "lang string, phrase string, f bigint")
-    return written(counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+    total = written(counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+    sent.destroy()
+    return total
 
 
 def phrase_counts(
@@ -239,10 +247,10 @@ def phrase_counts(
     spelled = candidates.where(F.length("phrase") > 0)
     tries = 1 + (spelled.agg(F.sum(F.length("phrase"))).first()[0] or 0) // TRIE_BYTES
     share = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
+    key = F.concat(F.encode("lang", "UTF-8"), F.lit(b"\n"), "phrase")
     counts = None
     for i in range(tries):
-        keys = [(language, bytes(phrase)) for language, phrase in spelled.where(share == i).select("lang", "phrase").collect()]
-        some = _counts(texts, keys)
+        some = _counts(texts, spelled.where(share == i).select(key.alias("key")).toArrow().column("key").to_pylist())
         counts = some if counts is None else counts.union(some)
     return counts, candidates.where(F.length("phrase") == 0).select("lang", "n")
 
