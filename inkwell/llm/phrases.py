@@ -23,8 +23,8 @@ from inkwell.llm.shared import written
 LONGEST = 4
 #: Text that is worked on at a time, in bytes; a longer piece between two punctuation marks stays whole.
 BLOCK = 1 << 20
-#: Hashes of a task that are counted before they are passed on.
-COUNTED_AT_ONCE = 4 << 20
+#: Hashes, and spelled phrases, of a task that are combined before they are passed on.
+HASHES_AT_ONCE, PHRASES_AT_ONCE = 1 << 20, 1 << 17
 #: Bytes of the candidates in one trie.
 TRIE_BYTES = 4 << 20
 #: Hash buckets, as a power of two: at least and at most.
@@ -146,7 +146,7 @@ def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray |
                 if words in lengths:
                     held.append(phrases.buckets(first, words))
                     size += len(first)
-            if size > COUNTED_AT_ONCE:
+            if size > HASHES_AT_ONCE:
                 yield pd.DataFrame(dict(zip(("bucket", "n"), np.unique(np.concatenate(held), return_counts=True))))
                 held, size = [], 0
         if size:
@@ -185,7 +185,7 @@ def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
                 if words == 2:
                     known.update(text[starts[i] : ends[i]] for i in np.unique(np.r_[first, first + 1]).tolist())
                 known.update(text[starts[i] : ends[i + words - 1]] for i in first.tolist())
-            if len(known) > COUNTED_AT_ONCE // 8:
+            if len(known) > PHRASES_AT_ONCE:
                 yield pd.DataFrame({"lang": language, "phrase": list(seen.pop(language)), "n": 0})
         for language, known in ((language, known) for language, known in seen.items() if known):
             yield pd.DataFrame({"lang": language, "phrase": list(known), "n": 0})
