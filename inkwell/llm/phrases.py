@@ -9,10 +9,10 @@ bounded size, which every task walks from all of its word starts at once; the co
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,29 +36,31 @@ _CLASSES = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
-def blocks(text: pd.Series) -> Iterator[np.ndarray]:
-    """The texts' bytes with A-Z lower-cased, one newline or more between pieces and one space between words."""
-    held: list[bytes] = []
-    size = 0
-
-    def cleaned() -> np.ndarray:
-        found = np.frombuffer(b"\n" + b"".join(held), np.uint8)
-        before = np.r_[np.uint8(NEWLINE), found[:-1]]
-        return found[(found != SPACE) | ((before != SPACE) & (before != NEWLINE))]
-
-    for document in text.dropna():
-        whole = document.encode().lower().translate(_CLASSES) + b"\n"
-        start = 0
-        while start < len(whole):
-            end = whole.index(b"\n", min(start + BLOCK, len(whole)) - 1) + 1
-            held.append(whole[start:end])
-            size += end - start
-            start = end
-            if size >= BLOCK:
-                yield cleaned()
-                held, size = [], 0
-    if held:
-        yield cleaned()
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Each language with some of its text, as bytes: A-Z lower-cased, one newline or more between pieces
+    and one space between words.  ``batches`` have the columns ``lang`` and ``text``."""
+    for batch in batches:
+        held: dict[str, list[bytes]] = {}
+        sizes: dict[str, int] = {}
+        for language, document in zip(batch.column("lang"), batch.column("text")):
+            language, text = language.as_py(), (document.as_py() or "").encode().lower().translate(_CLASSES) + b"\n"
+            start = 0
+            while start < len(text):
+                end = text.index(b"\n", min(start + BLOCK, len(text)) - 1) + 1
+                held.setdefault(language, []).append(text[start:end])
+                sizes[language] = sizes.get(language, 0) + end - start
+                start = end
+                if sizes[language] >= BLOCK:
+                    sizes[language] = 0
+                    yield language, _single_spaced(held.pop(language))
+        for language, texts in held.items():
+            yield language, _single_spaced(texts)
+
+
+def _single_spaced(texts: list[bytes]) -> np.ndarray:
+    found = np.frombuffer(b"\n" + b"".join(texts), np.uint8)
+    before = np.r_[np.uint8(NEWLINE), found[:-1]]
+    return found[(found != SPACE) | ((before != SPACE) & (before != NEWLINE))]
 
 
 def word_spans(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,12 +125,14 @@ class Phrases:
             yield words, first
 
 
-def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray]]:
-    """Blocks of text, each of one language."""
-    for batch in batches:
-        for language, texts in batch.groupby("lang")["text"]:
-            for block in blocks(texts):
-                yield language, block
+def _counted(buckets: list[np.ndarray]) -> pa.RecordBatch:
+    found = np.unique(np.concatenate(buckets), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["bucket", "n"])
+
+
+def _spelled(language: str, phrases: Collection[bytes], words: int = 0) -> pa.RecordBatch:
+    columns = {"lang": [language] * len(phrases), "phrase": list(phrases), "n": [words] * len(phrases)}
+    return pa.RecordBatch.from_pydict(columns, pa.schema({"lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()}))
 
 
 def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray | None, lengths: range) -> np.ndarray:
@@ -138,22 +142,22 @@ def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray |
     """
     sent = texts.sparkSession.sparkContext.broadcast(heavy)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for language, block in _by_language(batches):
+        for language, block in blocks(batches):
             phrases = Phrases(block, language, bits)
             for words, first in phrases.promising(sent.value, lengths.start - 1):
                 if words in lengths:
                     held.append(phrases.buckets(first, words))
                     size += len(first)
             if size > HASHES_AT_ONCE:
-                yield pd.DataFrame(dict(zip(("bucket", "n"), np.unique(np.concatenate(held), return_counts=True))))
+                yield _counted(held)
                 held, size = [], 0
         if size:
-            yield pd.DataFrame(dict(zip(("bucket", "n"), np.unique(np.concatenate(held), return_counts=True))))
+            yield _counted(held)
 
     rows = (
-        texts.mapInPandas(counted, "bucket bigint, n bigint")
+        texts.mapInArrow(counted, "bucket bigint, n bigint")
         .groupBy("bucket")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
@@ -174,23 +178,23 @@ def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
     """
     sent = texts.sparkSession.sparkContext.broadcast(heavy)
 
-    def spelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, set[bytes]] = {}
-        for language, block in _by_language(batches):
+        for language, block in blocks(batches):
             phrases, text = Phrases(block, language, bits), block.tobytes()
             starts, ends = phrases.starts.tolist(), phrases.ends.tolist()
-            yield pd.DataFrame({"lang": [language], "phrase": [b""], "n": [len(starts)]})
+            yield _spelled(language, [b""], len(starts))
             known = seen.setdefault(language, set())
             for words, first in phrases.promising(sent.value, LONGEST):
                 if words == 2:
                     known.update(text[starts[i] : ends[i]] for i in np.unique(np.r_[first, first + 1]).tolist())
                 known.update(text[starts[i] : ends[i + words - 1]] for i in first.tolist())
             if len(known) > PHRASES_AT_ONCE:
-                yield pd.DataFrame({"lang": language, "phrase": list(seen.pop(language)), "n": 0})
-        for language, known in ((language, known) for language, known in seen.items() if known):
-            yield pd.DataFrame({"lang": language, "phrase": list(known), "n": 0})
+                yield _spelled(language, seen.pop(language))
+        for language, known in seen.items():
+            yield _spelled(language, known)
 
-    rows = texts.mapInPandas(spelled, "lang string, phrase binary, n bigint")
+    rows = texts.mapInArrow(spelled, "lang string, phrase binary, n bigint")
     found = written(rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     sent.destroy()
     return found
@@ -204,24 +208,21 @@ def _counts(texts: DataFrame, keys: list[bytes]) -> DataFrame:
     keys.sort()
     sent = texts.sparkSession.sparkContext.broadcast((DoubleArrayTrie(keys), keys))
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, names = sent.value
         total = np.zeros(len(names), np.int64)
-        for language, block in _by_language(batches):
+        for language, block in blocks(batches):
             state = trie.walk(language.encode() + b"\n")
             if state is not None:
                 total += trie.count(block, word_spans(block)[0], state)
         found = np.flatnonzero(total)
-        if not len(found):
-            return
         split = [names[i].rsplit(b"\n", 1) for i in found.tolist()]
-        yield pd.DataFrame({
-            "lang": [language.decode() for language, _ in split],
-            "phrase": [phrase.decode() for _, phrase in split],
-            "f": total[found],
-        })
+        columns = [[part[i].decode() for part in split] for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(c, pa.string()) for c in columns), pa.array(total[found])], ["lang", "phrase", "f"]
+        )
 
-    counts = texts.mapInPandas(counted, "lang string, phrase string, f bigint")
+    counts = texts.mapInArrow(counted, "lang string, phrase string, f bigint")
     total = written(counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
     sent.destroy()
     return total
