@@ -24,7 +24,7 @@ LONGEST = 4
 #: Text that is worked on at a time, in bytes; a longer piece between two punctuation marks stays whole.
 BLOCK = 1 << 20
 #: Hashes, and spelled phrases, of a task that are combined before they are passed on.
-HASHES_AT_ONCE, PHRASES_AT_ONCE = 1 << 20, 1 << 17
+HASHES_AT_ONCE, PHRASES_AT_ONCE = 1 << 20, 1 << 19
 #: Bytes of the candidates in one trie.
 TRIE_BYTES = 4 << 20
 #: Hash buckets, as a power of two: at least and at most.
@@ -131,7 +131,7 @@ def _counted(buckets: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _spelled(language: str, phrases: Collection[bytes], words: int = 0) -> pa.RecordBatch:
-    columns = {"lang": [language] * len(phrases), "phrase": list(phrases), "n": [words] * len(phrases)}
+    columns = {"lang": [language] * len(phrases), "phrase": sorted(phrases), "n": [words] * len(phrases)}
     return pa.RecordBatch.from_pydict(columns, pa.schema({"lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()}))
 
 
@@ -172,7 +172,7 @@ def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray |
 
 
 def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all promising phrases and their words.
+    """``lang``, ``phrase`` and ``n`` of all promising phrases of two words and more.
 
     ``n`` is 0, but for the row of each language with an empty phrase, where it is the number of words.
     """
@@ -186,8 +186,6 @@ def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
             yield _spelled(language, [b""], len(starts))
             known = seen.setdefault(language, set())
             for words, first in phrases.promising(sent.value, LONGEST):
-                if words == 2:
-                    known.update(text[starts[i] : ends[i]] for i in np.unique(np.r_[first, first + 1]).tolist())
                 known.update(text[starts[i] : ends[i + words - 1]] for i in first.tolist())
             if len(known) > PHRASES_AT_ONCE:
                 yield _spelled(language, seen.pop(language))
@@ -195,7 +193,8 @@ def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
             yield _spelled(language, known)
 
     rows = texts.mapInArrow(spelled, "lang string, phrase binary, n bigint")
-    found = written(rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    text = F.col("phrase").cast("string").alias("phrase")
+    found = written(rows.groupBy("lang", text).agg(F.sum("n").alias("n")))
     sent.destroy()
     return found
 
@@ -216,14 +215,16 @@ def _counts(texts: DataFrame, keys: list[bytes]) -> DataFrame:
             if state is not None:
                 total += trie.count(block, word_spans(block)[0], state)
         found = np.flatnonzero(total)
-        split = [names[i].rsplit(b"\n", 1) for i in found.tolist()]
-        columns = [[part[i].decode() for part in split] for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.string()) for c in columns), pa.array(total[found])], ["lang", "phrase", "f"]
-        )
-
-    counts = texts.mapInArrow(counted, "lang string, phrase string, f bigint")
-    total = written(counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["number", "f"])
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = [sent.value[1][i].decode().rsplit("\n", 1) for i in batch.column("number").to_pylist()]
+            names = [pa.array([part[i] for part in split], pa.string()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*names, batch.column("f")], ["lang", "phrase", "f"])
+
+    counts = texts.mapInArrow(counted, "number bigint, f bigint").groupBy("number").agg(F.sum("f").alias("f"))
+    total = written(counts.mapInArrow(named, "lang string, phrase string, f bigint"))
     sent.destroy()
     return total
 
@@ -245,15 +246,17 @@ def phrase_counts(
     heavy = _heavy_buckets(texts, bits, least, None, range(2, 3))
     heavy = _heavy_buckets(texts, bits, least, heavy, range(3, LONGEST + 1))
     candidates = _candidates(texts, bits, heavy)
-    spelled = candidates.where(F.length("phrase") > 0)
-    tries = 1 + (spelled.agg(F.sum(F.length("phrase"))).first()[0] or 0) // TRIE_BYTES
+    longer = candidates.where("phrase != ''").select("lang", "phrase")
+    words = longer.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
+    keys = longer.union(words)
+    tries = 1 + (keys.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) // TRIE_BYTES
     share = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-    key = F.concat(F.encode("lang", "UTF-8"), F.lit(b"\n"), "phrase")
+    key = F.encode(F.concat("lang", F.lit("\n"), "phrase"), "UTF-8")
     counts = None
     for i in range(tries):
-        some = _counts(texts, spelled.where(share == i).select(key.alias("key")).toArrow().column("key").to_pylist())
+        some = _counts(texts, keys.where(share == i).select(key.alias("key")).toArrow().column("key").to_pylist())
         counts = some if counts is None else counts.union(some)
-    return counts, candidates.where(F.length("phrase") == 0).select("lang", "n")
+    return counts, candidates.where("phrase = ''").select("lang", "n")
 
 
 def collocations(
