@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from inkwell.llm import (
     decontamination,
     exact_dedup,
+    language,
     licence_scan,
     main_text,
     mixing,
@@ -80,9 +81,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def held_out(id_column: str = "doc_id"):
+def held_out(id_column: str = "doc_id", folds: int = 3, fold: int = 1):
     """Is the document kept from learning, to measure the classifier on?"""
-    return F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(3)) == 1
+    return F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(folds)) == fold
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -117,3 +118,14 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Phrases of each language whose words belong together."""
     return phrases.collocations(text_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language that each document is written in."""
+    documents = text_table(spark, folder, "documents")
+    kept_back = F.coalesce(held_out(folds=4, fold=2), F.lit(False))
+    model = language.fit_languages(documents.where(~kept_back))
+    found = documents.select(
+        "doc_id", kept_back.alias("held_out"), language.language(F.col("text"), model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
