@@ -10,7 +10,7 @@ from html import unescape
 #: Elements whose content is never page text.
 _SILENT = "script|style|noscript|template|title|textarea|svg|iframe"
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b.*?(?:</\1\s*>|\Z)|</?[a-z!?](?:"[^"<]*"|'[^'<]*'|[^<>])*(?:>|\Z|(?=<))|[^<]+|<""",
+    rf"""<!--.*?(?:-->|\Z)|<svg\b(?:"[^"]*"|'[^']*'|[^'">])*/>|<({_SILENT})\b.*?(?:</\1\s*>|\Z)|</?[a-z!?](?:"[^"<]*"|'[^'<]*'|[^<>])*(?:>|\Z|(?=<))|[^<]+|<""",
     re.I | re.S,
 )
 _TAG = re.compile(r"<(/?)([a-z][a-z0-9]*)(.*)", re.I | re.S)
@@ -24,6 +24,31 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SELF_CLOSING = frozenset("li dt dd td th tr option".split())
 
 
+@dataclass
+class Element:
+    """An open element: what it says itself, and what the elements around it say."""
+
+    name: str
+    own: frozenset[str]
+    tokens: frozenset[str]
+    near: frozenset[str]
+    far: frozenset[str]
+
+    def inside(self, name: str, attributes: str) -> Element:
+        """An element opened inside this one.
+
+        It is near to what it says and to what its parent says, word by word.  From further away only
+        whole names count: a page in a wrapper "has-sidebar" is no sidebar.  Inline elements say nothing,
+        nor do html and body, which surround every text.
+        """
+        if name in _INLINE or name in ("html", "body"):
+            return Element(name, self.own, self.tokens, self.near, self.far)
+        named = [(m[1] or m[2] or m[3] or "").lower() for m in _NAMES.finditer(attributes)]
+        own = frozenset({f"<{name}>"} | {word for names in named for word in re.findall("[a-z]+", names)})
+        tokens = frozenset({f"far <{name}>"} | {f"far {token}" for names in named for token in names.split()})
+        return Element(name, own, tokens, own | self.own | self.far, self.far | self.tokens)
+
+
 @dataclass
 class Block:
     """Text between two block boundaries, and how much of it is links."""
@@ -41,14 +66,14 @@ def leaf_blocks(html: str | None) -> list[Block]:
     are never closed, closed twice or cut off at the end of the page do no harm.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    stack = [Element("", *[frozenset()] * 4)]
     open_tags: Counter[str] = Counter()
     pieces: list[str] = []
     linked = 0
 
     def close(name: str) -> None:
         while open_tags[name]:
-            last = stack.pop()[0]
+            last = stack.pop().name
             open_tags[last] -= 1
             if last == name:
                 break
@@ -57,8 +82,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            outer = next((tag for tag, _ in reversed(stack) if tag not in _INLINE), "")
-            blocks.append(Block(text, stack[-1][1], outer, min(1.0, linked / len(text))))
+            outer = next((e.name for e in reversed(stack) if e.name not in _INLINE), "")
+            blocks.append(Block(text, stack[-1].near, outer, min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
@@ -69,7 +94,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
             if open_tags["a"]:
                 linked += len(token)
             continue
-        tag = None if match[1] else _TAG.match(token)
+        tag = None if match[1] or token[:4].lower() == "<svg" else _TAG.match(token)
         if not tag:
             continue
         closing, name = tag[1], tag[2].lower()
@@ -84,8 +109,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
                 close("p")
             if name in _SELF_CLOSING:
                 close(name)
-            words = {w for m in _NAMES.finditer(tag[3]) for w in re.findall("[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            stack.append((name, stack[-1][1] | {f"<{name}>"} | words))
+            stack.append(stack[-1].inside(name, tag[3]))
             open_tags[name] += 1
     end_block()
     return blocks

@@ -30,6 +30,11 @@ ASIDE = {
     ),
     "form": ("<form>", '<form class="search">', '<form id="login">', '<form class="contact">'),
 }
+#: Elements around a whole page; their names speak of parts of the page, not of the text.
+WRAPPERS = (
+    '<div class="wrapper">', '<div class="page has-sidebar">', '<div class="site has-header footer-fixed">',
+    '<div id="container" class="comments-open">', '<div class="layout nav-top">', '<div class="row"><div class="col">',
+)
 _PARTS = "an be cor de el fi gra ho in ja ku lo mi na or pe qui ra so ti un ver wa xi yo zu ße é ció он の".split()
 
 
@@ -57,13 +62,20 @@ class PageMaker:
             return f"<p>{self.words(1, 4)}."
         return f"<p>{self.prose()} <a href=x>{self.words(1, 3)}</a> {self.prose()}" if kind < 0.4 else f"<p>{self.prose()}"
 
+    def main_list(self) -> list[tuple[str, bool]]:
+        """A list or a row of cells, often of single words."""
+        opening, item = self.random.choice((("<ul>", "li"), ("<ol>", "li"), ("<table><tr>", "td"), ('<ul class="list">', "li")))
+        longest = self.random.choice((1, 3, 12))
+        return self.wrapped(opening, [(f"<{item}>{self.words(1, longest).capitalize()}</{item}>", True) for _ in range(self.random.randint(2, 8))])
+
     def aside(self) -> list[tuple[str, bool]]:
         kind = self.random.choice(tuple(ASIDE))
         opening = self.random.choice(ASIDE[kind])
+        inner = self.random.choice(("", "", "<div>", '<div class="comment">', '<div class="item">'))
         make = {
             "links": lambda: f"<li><a href=x>{self.words(1, 4)}</a></li>",
             "lines": lambda: f"<div>{self.random.choice(('', '© ', ''))}{self.words(1, 12)}{self.random.choice(('', '.'))}</div>",
-            "prose": lambda: f"<p>{self.prose()}</p>",
+            "prose": lambda: f"{inner}<p>{self.prose()}</p>{'</div>' if inner else ''}",
             "form": lambda: f"<label>{self.words(1, 3)}</label>",
         }[kind]
         return self.wrapped(opening, [(make(), False) for _ in range(self.random.randint(1, 6))])
@@ -78,7 +90,9 @@ class PageMaker:
     def page(self) -> list[tuple[str, bool]]:
         main = [(f"<h1>{self.words(1, 12)}</h1>", True)]
         for _ in range(self.random.choice((0, 1, 2, 3, 5, 8, 13))):
-            main += self.aside() if self.random.random() < 0.08 else [(self.main_block(), True)]
+            kind = self.random.random()
+            main += self.aside() if kind < 0.08 else self.main_list() if kind < 0.2 else [(self.main_block(), True)]
         before = [b for _ in range(self.random.randint(0, 3)) for b in self.aside()]
         after = [b for _ in range(self.random.randint(0, 3)) for b in self.aside()]
-        return before + self.wrapped(self.random.choice(MAIN), main) + after
+        page = before + self.wrapped(self.random.choice(MAIN), main) + after
+        return self.wrapped(self.random.choice(WRAPPERS), page) if self.random.random() < 0.5 else page

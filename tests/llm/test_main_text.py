@@ -1,9 +1,11 @@
 """Main text of pages: blocks, held-out accuracy, and whole pages."""
 
+from itertools import product
+
 import pytest
 
 from inkwell.llm.html_blocks import leaf_blocks
-from inkwell.llm.main_text import extract, fit_tagger, main_text, practice, trained_tagger
+from inkwell.llm.main_text import block_features, extract, fit_tagger, main_text, practice, trained_tagger
 
 # A made-up page with the parts that sites commonly have.
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{margin:0}</style></head><body>
@@ -25,13 +27,41 @@ TEXT = (
     [
         (None, []), ("", []), ("plain", ["plain"]), ("a < b", ["a < b"]), ("<p>a<p>b", ["a", "b"]), ("<p>a</p", ["a"]),
         ("<p>x<b>y</b>z<br>w", ["xyz w"]), ('<p title="a>b">c', ["c"]), ("<p>a<!-- b", ["a"]), ("</p></div>a</x>", ["a"]),
-        ("<script>a", []), ("<p>a&am", ["a&am"]), ("<li>a<li>b</ul>c", ["a", "b", "c"]),
+        ("<script>a", []), ('<p>a<svg class="x"/>b<svg><path/>c</svg>d', ["abd"]), ("<p>a&am", ["a&am"]), ("<li>a<li>b</ul>c", ["a", "b", "c"]),
     ],
 )
 def test_blocks(html, texts):
     assert [b.text for b in leaf_blocks(html)] == texts
 
 
+def test_viterbi_finds_the_best_labels():
+    """Against all labelings of short made-up pages."""
+    tagger = trained_tagger()
+    for blocks, _ in practice(seed=9, count=60):
+        blocks = blocks[:9]
+        seen = [sum(tagger.weights.get(f, 0.0) for f in block_features(b)) for b in blocks]
+
+        def score(labels):
+            steps = sum(tagger.steps[a][b] for a, b in zip(labels, labels[1:]))
+            return steps + sum(s for s, label in zip(seen, labels) if label)
+
+        best = max(map(score, product((0, 1), repeat=len(blocks))))
+        assert score(tagger.tag(blocks)) == pytest.approx(best)
+
+
+LIST = "<h2>What you need</h2><ul><li>Flour</li><li>Eggs</li><li>First thing</li></ul><p>Mix it all, then wait for an hour.</p>"
+
+
+@pytest.mark.parametrize("body", [
+    "<body>", '<body class="single comments-open">', '<body class="home has-header footer-fixed">',
+    '<body><div class="wrap has-sidebar">', '<body id="nav-open"><div class="page"><div class="row comments-off">',
+])
+def test_whole_article(body):
+    page = PAGE.replace("<body>", body).replace("<article>", '<article><svg class="icon"/>').replace("</article>", LIST + "</article>")
+    listed = "\n\n".join(["", "What you need", "Flour", "Eggs", "First thing", "Mix it all, then wait for an hour."])
+    assert extract(page, trained_tagger()) == TEXT + listed
+
+
 def test_deep_nesting():
     assert [b.text for b in leaf_blocks("<div>" * 3000 + "x" + "</div>" * 3000)] == ["x"]
 
