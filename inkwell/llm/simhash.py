@@ -18,6 +18,8 @@ from inkwell.llm.shared import written
 SMALL_GROUP = 64
 #: Fingerprints that share a segment before the table keys around it are divided further.
 CROWD = 10_000
+#: Distinct fingerprints up to which three segments compare less than two.
+THREE_SEGMENTS = 200_000_000
 #: Shingles whose bits are counted at a time.
 SHINGLES_AT_ONCE = 65_536
 
@@ -41,14 +43,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    """``id`` and ``fingerprint`` of every document."""
-
+def _fingerprint_udf(shingle_words: int):
     @F.pandas_udf("bigint")
     def of(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in text], dtype="int64")
 
-    return documents.select(F.col(id_column).alias("id"), of(text_column).alias("fingerprint"))
+    return of
+
+
+def fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
+    """``id`` and ``fingerprint`` of every document."""
+    return documents.select(F.col(id_column).alias("id"), _fingerprint_udf(shingle_words)(text_column).alias("fingerprint"))
 
 
 def _pieces(bits: str, width: int, count: int) -> list[tuple[str, int]]:
@@ -202,21 +207,25 @@ def near_duplicates(
     text_column: str = "text",
     shingle_words: int = 3,
     max_distance: int = 3,
-    segments: int = 3,
+    segments: int | None = None,
 ) -> DataFrame:
     """Component of every document: the id, ``fingerprint`` (bigint) and ``component_id``.
 
     Documents link when their fingerprints differ in at most ``max_distance`` bits; a component's id
     is the smallest id that links reach.  Equal fingerprints are combined first, so a group of copies
-    counts once.  ``segments`` trades table rows against chance meetings: three suit up to some
-    hundred million distinct fingerprints, two beyond; the result is the same.  Documents without an
-    id belong to the component of their fingerprint but link no others.
+    counts once.  ``segments`` trades table rows against chance meetings, with the same result; unless it
+    is given, it follows the number of distinct fingerprints.  Documents without an id belong to the
+    component of their fingerprint but link no others.  An id that several texts share links none of them.
     """
     marked = written(fingerprints(documents, id_column, text_column, shingle_words))
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    links = near_links(distinct.where(F.col("node").isNotNull()), max_distance, segments)
-    found = distinct.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    distinct = written(marked.groupBy("fingerprint").agg(F.min("id").alias("least")))
+    if segments is None:
+        segments = 3 if distinct.count() <= THREE_SEGMENTS else 2
+    nodes = distinct.where(F.col("least").isNotNull()).select("fingerprint", F.col("fingerprint").alias("node"))
+    linked = connected_components(near_links(nodes, max_distance, segments)).withColumnRenamed("node", "fingerprint")
+    least = distinct.join(linked, "fingerprint").groupBy("component").agg(F.min("least").alias("component_id"))
+    found = distinct.join(linked.join(least, "component"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "least").alias("component_id")
     )
     return marked.join(found, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
@@ -230,8 +239,19 @@ def without_near_duplicates(
 ) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns.
 
-    Only the ids of documents that go are joined to the texts.  Documents without an id stay.
+    Only the ids of documents that go are joined to the texts.  Documents without an id stay, and so do
+    all that share a component's smallest id.  Where texts that go share their id with others that stay,
+    they are told apart by their fingerprints.
     """
-    found = near_duplicates(documents, id_column, text_column, shingle_words, max_distance)
-    gone = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_gone")).distinct()
-    return documents.join(gone, F.col(id_column) == F.col("_gone"), "left_anti")
+    found = written(near_duplicates(documents, id_column, text_column, shingle_words, max_distance))
+    found = found.select(F.col(id_column).alias("_id"), F.col("fingerprint").alias("_fingerprint"), "component_id")
+    goes = F.col("_id") != F.col("component_id")
+    gone = found.where(goes).select("_id", "_fingerprint").distinct()
+    shared = found.where(~goes).join(gone.select("_id"), "_id", "left_semi").select("_id").distinct()
+
+    same_id = F.col(id_column) == F.col("_id")
+    fingerprint_of = _fingerprint_udf(shingle_words)(text_column)
+    told_apart = documents.join(shared, same_id, "left_semi").join(
+        gone, same_id & (fingerprint_of == F.col("_fingerprint")), "left_anti"
+    )
+    return documents.join(gone, same_id, "left_anti").unionByName(told_apart)
