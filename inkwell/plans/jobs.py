@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions import hours_between
-from inkwell.operators import audits, history
+from inkwell.operators import audits, history, identities
 from inkwell.operators.cursor import advance_cursor as _advance_cursor
 from inkwell.operators.cursor import read_cursor as _read_cursor
 from inkwell.operators.documents import parse_feed_timestamps as _parse_feed_timestamps
@@ -204,6 +204,11 @@ def sender_identity_conflicts(spark, folder):
     return reports.sender_identity_conflicts(_t(spark, folder, "envelopes"))
 
 
+def sender_identity_groups(spark, folder):
+    """Senders that are one person behind typing errors, with the envelopes of the whole group."""
+    return identities.sender_identity_groups(_t(spark, folder, "envelopes"))
+
+
 def monthly_completion_lag(spark, folder):
     """Completed envelopes per creation month and completion month, with the lag in months."""
     return reports.monthly_completion_lag(_t(spark, folder, "envelopes"))
@@ -289,6 +294,16 @@ def column_quality_profile(spark, folder):
     return audits.column_quality_profile(_t(spark, folder, "envelopes"), _t(spark, folder, "recipients"))
 
 
+def reconcile_state(spark, folder):
+    """Stored rows that were lost or damaged since the landed pages were merged."""
+    return sync_plan.reconcile(
+        _stored(spark, folder),
+        _t(spark, folder, "envelope_pages"),
+        _t(spark, folder, "recipient_responses"),
+        shared_dir(spark),
+    )
+
+
 def custom_field_values(spark, folder):
     """Text custom fields pulled out of the stored raw documents."""
     return audits.custom_field_values(_t(spark, folder, "envelopes"))

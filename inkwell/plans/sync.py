@@ -19,11 +19,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkwell.operators.audits import differing_rows
 from inkwell.operators.cursor import DEFAULT_LOOKBACK_DAYS, advance_cursor, read_cursor
 from inkwell.operators.documents import classify_documents, map_envelopes
 from inkwell.operators.feed import ARRIVAL, changed_since, explode_documents, page_rejects, parse_pages
-from inkwell.operators.merge import changed_envelopes, changed_recipients
+from inkwell.operators.merge import (
+    ENVELOPE_KEYS,
+    ENVELOPE_ORDER,
+    RECIPIENT_KEYS,
+    RECIPIENT_ORDER,
+    changed_envelopes,
+    changed_recipients,
+    last_per_key,
+)
 from inkwell.operators.recipients import choose_collections, classify_recipients, flatten_recipients, judge_missing
+from inkwell.sources.schemas import ENVELOPE_PAYLOAD, RECIPIENT_PAYLOAD
 from inkwell.sources.store import StoredTables, SyncStore
 from inkwell.sources.tables import empty_table, spread
 
@@ -245,6 +255,26 @@ def replay_rejects(store: SyncStore, rejects: DataFrame, responses: DataFrame) -
     return store.run(write)
 
 
+def reconcile(state: StoredTables, pages: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
+    """Stored rows that disagree with the pages they came from, and rows that were lost.
+
+    Every page fetched before the stored cursor is merged anew, by the rules of a sync run into empty
+    tables; without a cursor there is nothing to compare.  Surrogate ids, raw documents and ``synced_at``
+    may differ.  Nothing is changed; ``folder`` is a new one, for the parsed documents.
+    """
+    cursor = read_cursor(state.sync_state, None).select(F.date_trunc("second", "from_ts").cast("timestamp_ntz")).first()[0]
+    synced = pages.where(F.lit(False) if cursor is None else F.col("fetched_at") < F.lit(cursor))
+    batch = prepare_batch(synced, responses, cursor, folder)
+    unlike = ("id", "raw_json", "synced_at")
+    envelopes = last_per_key(
+        batch.envelope_rows, ENVELOPE_KEYS, ENVELOPE_ORDER, [c for c in ENVELOPE_PAYLOAD if c not in unlike]
+    )
+    recipients = last_per_key(batch.recipient_rows, RECIPIENT_KEYS, RECIPIENT_ORDER, RECIPIENT_PAYLOAD)
+    return differing_rows("envelopes", envelopes.drop("first"), state.envelopes, ENVELOPE_KEYS).unionByName(
+        differing_rows("recipients", recipients.drop("first"), state.recipients, RECIPIENT_KEYS)
+    )
+
+
 def sync_by_day(store: SyncStore, pages: DataFrame, responses: DataFrame) -> None:
     """Apply the pages since the cursor in one run for each day on which some were fetched, in order."""
     last = pages.agg(F.max("fetched_at")).first()[0]
