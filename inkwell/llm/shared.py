@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from inkwell.sources.tables import shared_dir, table_path
+from inkwell.sources.tables import table_path
 
 
 def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,17 +19,6 @@ def text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written to a new folder that all executors share, and read from there.
-
-    What follows starts from the files, so losing an executor repeats none of the work before.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lower_ascii(text: Column) -> Column:
     """Text with A-Z in lower case and every other character kept; NULL becomes empty."""
     text = F.coalesce(text, F.lit(""))
