@@ -2,14 +2,16 @@
 
 Phrases are counted in two steps.  First, candidates are found level by level: a phrase can only be
 frequent if its parts are, and if all phrases that share its hash bucket are together.  Bucket totals are
-never too low, so no frequent phrase is lost.  Then the candidates are laid out as double-array tries of
-bounded size, which every task walks from all of its word starts at once; the counts that decide are these.
+never too low, so no frequent phrase is lost.  Then every task lays out the candidates that its texts have as
+double-array tries of bounded size and walks them from all word starts at once; the sums of these counts decide.
+Only the bit set of the buckets passes through the driver.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,14 @@ from inkwell.sources.tables import written
 LONGEST = 4
 #: Text that is worked on at a time, in bytes; a longer piece between two punctuation marks stays whole.
 BLOCK = 1 << 20
-#: Hashes, and spelled phrases, of a task that are combined before they are passed on.
+#: Hashes, and counted phrases, of a task that are combined before they are passed on.
 HASHES_AT_ONCE, PHRASES_AT_ONCE = 1 << 20, 1 << 19
-#: Bytes of the candidates in one trie.
-TRIE_BYTES = 4 << 20
+#: Bytes of the phrases in one trie, and of the texts that a task holds to be counted with it, about.
+TRIE_BYTES, HELD_BYTES = 2 << 20, 8 << 20
 #: Hash buckets, as a power of two: at least and at most.
 FEWEST_BITS, MOST_BITS = 20, 30
+#: Documents that a task reads, and counts that it passes on, together; documents can be long.
+TEXTS_AT_ONCE, COUNTS_AT_ONCE = 1_000, 1 << 15
 #: Language of documents that state none.
 UNKNOWN = "und"
 
@@ -130,9 +134,10 @@ def _counted(buckets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["bucket", "n"])
 
 
-def _spelled(language: str, phrases: Collection[bytes], words: int = 0) -> pa.RecordBatch:
-    columns = {"lang": [language] * len(phrases), "phrase": sorted(phrases), "n": [words] * len(phrases)}
-    return pa.RecordBatch.from_pydict(columns, pa.schema({"lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()}))
+def _totals(language: str, counts: Counter[bytes]) -> pa.RecordBatch:
+    names = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+    languages = pa.array([language], pa.string()).take(pa.array(np.zeros(len(counts), np.int64)))
+    return pa.RecordBatch.from_arrays([languages, names, pa.array(counts.values(), pa.int64())], ["lang", "phrase", "f"])
 
 
 def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray | None, lengths: range) -> np.ndarray:
@@ -163,70 +168,79 @@ def _heavy_buckets(texts: DataFrame, bits: int, least: int, heavy: np.ndarray |
         .where(F.col("n") >= least)
         .groupBy(F.shiftright("bucket", 6).alias("place"))
         .agg(F.bit_or(F.expr("shiftleft(1L, CAST(bucket & 63 AS INT))")).alias("word"))
-        .toPandas()
+        .toArrow()
     )
     sent.destroy()
-    found = np.zeros(1 << (bits - 6), np.int64) if heavy is None else heavy.copy()
-    found[rows["place"]] |= rows["word"].to_numpy(np.int64)
+    found = np.zeros(1 << (bits - 6), np.int64) if heavy is None else heavy
+    for batch in rows.to_batches():
+        found[batch.column("place").to_numpy()] |= batch.column("word").to_numpy()
     return found
 
 
-def _candidates(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all promising phrases of two words and more.
-
-    ``n`` is 0, but for the row of each language with an empty phrase, where it is the number of words.
-    """
-    sent = texts.sparkSession.sparkContext.broadcast(heavy)
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, set[bytes]] = {}
-        for language, block in blocks(batches):
-            phrases, text = Phrases(block, language, bits), block.tobytes()
-            starts, ends = phrases.starts.tolist(), phrases.ends.tolist()
-            yield _spelled(language, [b""], len(starts))
-            known = seen.setdefault(language, set())
-            for words, first in phrases.promising(sent.value, LONGEST):
-                known.update(text[starts[i] : ends[i + words - 1]] for i in first.tolist())
-            if len(known) > PHRASES_AT_ONCE:
-                yield _spelled(language, seen.pop(language))
-        for language, known in seen.items():
-            yield _spelled(language, known)
-
-    rows = texts.mapInArrow(spelled, "lang string, phrase binary, n bigint")
-    text = F.col("phrase").cast("string").alias("phrase")
-    found = written(rows.groupBy("lang", text).agg(F.sum("n").alias("n")))
-    sent.destroy()
-    return found
-
-
-def _counts(texts: DataFrame, keys: list[bytes]) -> DataFrame:
-    """``lang``, ``phrase`` and exact number ``f`` of occurrences, by walking a trie of ``keys``.
-
-    A key is a language, a newline and a phrase.
+class Tally:
+    """Counts the promising phrases, and all words, of the texts of one task."""
+
+    def __init__(self):
+        self.counts: dict[str, Counter[bytes]] = {}
+        self._release()
+
+    def _release(self) -> None:
+        self.held: dict[str, list[np.ndarray]] = {}
+        self.keys: dict[str, set[bytes]] = {}
+        self.held_bytes = self.key_bytes = 0
+
+    def add(self, language: str, block: np.ndarray, phrases: Phrases, heavy: np.ndarray) -> None:
+        text, starts, ends = block.tobytes(), phrases.starts.tolist(), phrases.ends.tolist()
+        found = set(text.split())
+        for words, first in phrases.promising(heavy, LONGEST):
+            found.update(text[starts[i] : ends[i + words - 1]] for i in first.tolist())
+        known = self.keys.setdefault(language, set())
+        found -= known
+        known |= found
+        self.key_bytes += sum(map(len, found))
+        self.held.setdefault(language, []).append(block)
+        self.held_bytes += len(block)
+        self.counts.setdefault(language, Counter())[b""] += len(starts)
+        if self.key_bytes > TRIE_BYTES or self.held_bytes > HELD_BYTES:
+            self.count()
+
+    def count(self) -> None:
+        """Walk the texts held so far; they are let go then."""
+        for language, texts in self.held.items():
+            names = sorted(self.keys.pop(language))
+            trie = DoubleArrayTrie(names)
+            total = sum(trie.count(block, word_spans(block)[0]) for block in texts)
+            self.counts[language].update(dict(zip(names, total.tolist())))
+        self._release()
+
+    def drained(self, least: int = 0) -> Iterator[pa.RecordBatch]:
+        """The counts so far, if there are more than ``least``; counting starts anew."""
+        if sum(map(len, self.counts.values())) > least:
+            for language, counts in self.counts.items():
+                rows = _totals(language, counts)
+                yield from (rows.slice(i, COUNTS_AT_ONCE) for i in range(0, len(rows), COUNTS_AT_ONCE))
+            self.counts = {language: Counter() for language in self.held}
+
+
+def _counts(texts: DataFrame, bits: int, heavy: np.ndarray) -> DataFrame:
+    """``lang``, ``phrase`` and exact number ``f`` of occurrences of all promising phrases and all words.
+
+    The row of each language with an empty phrase has the number of all words.
     """
-    keys.sort()
-    sent = texts.sparkSession.sparkContext.broadcast((DoubleArrayTrie(keys), keys))
+    context = texts.sparkSession.sparkContext
+    sent = context.broadcast(heavy)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, names = sent.value
-        total = np.zeros(len(names), np.int64)
+        tally = Tally()
         for language, block in blocks(batches):
-            state = trie.walk(language.encode() + b"\n")
-            if state is not None:
-                total += trie.count(block, word_spans(block)[0], state)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["number", "f"])
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            split = [sent.value[1][i].decode().rsplit("\n", 1) for i in batch.column("number").to_pylist()]
-            names = [pa.array([part[i] for part in split], pa.string()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*names, batch.column("f")], ["lang", "phrase", "f"])
-
-    counts = texts.mapInArrow(counted, "number bigint, f bigint").groupBy("number").agg(F.sum("f").alias("f"))
-    total = written(counts.mapInArrow(named, "lang string, phrase string, f bigint"))
-    sent.destroy()
-    return total
+            tally.add(language, block, Phrases(block, language, bits), sent.value)
+            yield from tally.drained(PHRASES_AT_ONCE)
+        tally.count()
+        yield from tally.drained()
+
+    # Every task passes on each of its phrases once, so one task for each core passes on the fewest.
+    rows = texts.coalesce(context.defaultParallelism).mapInArrow(counted, "lang string, phrase string, f bigint")
+    return rows.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def phrase_counts(
@@ -235,28 +249,25 @@ def phrase_counts(
     """Exact counts of all phrases of up to four words that occur ``least`` times or more in a language.
 
     Returned are ``lang``, ``phrase``, ``f`` (with the words of such phrases), and ``lang``, ``n``, the
-    number of all words.  The tries together hold all candidates; the texts are read once for each.
+    number of all words.
     """
     texts = documents.select(
         F.coalesce(language_column, F.lit(UNKNOWN)).alias("lang"), F.col(text_column).alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # About two buckets for each word, so that few phrases share one.
-    bits = min(max((size // 3).bit_length(), FEWEST_BITS), MOST_BITS)
-    heavy = _heavy_buckets(texts, bits, least, None, range(2, 3))
-    heavy = _heavy_buckets(texts, bits, least, heavy, range(3, LONGEST + 1))
-    candidates = _candidates(texts, bits, heavy)
-    longer = candidates.where("phrase != ''").select("lang", "phrase")
-    words = longer.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
-    keys = longer.union(words)
-    tries = 1 + (keys.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) // TRIE_BYTES
-    share = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-    key = F.encode(F.concat("lang", F.lit("\n"), "phrase"), "UTF-8")
-    counts = None
-    for i in range(tries):
-        some = _counts(texts, keys.where(share == i).select(key.alias("key")).toArrow().column("key").to_pylist())
-        counts = some if counts is None else counts.union(some)
-    return counts, candidates.where("phrase = ''").select("lang", "n")
+    # A word has about six bytes.  Rare phrases fill a bucket to a quarter of ``least`` at most, on average,
+    # so that few of them pass for frequent.
+    bits = min(max((4 * size // (6 * max(least, 1))).bit_length(), FEWEST_BITS), MOST_BITS)
+    conf, setting = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(setting)
+    conf.set(setting, str(TEXTS_AT_ONCE))
+    try:
+        heavy = _heavy_buckets(texts, bits, least, None, range(2, 3))
+        heavy = _heavy_buckets(texts, bits, least, heavy, range(3, LONGEST + 1))
+        counts = written(_counts(texts, bits, heavy).where((F.col("f") >= least) | (F.col("phrase") == "")))
+    finally:
+        conf.set(setting, usual)
+    return counts.where("phrase != ''"), counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
 
 
 def collocations(

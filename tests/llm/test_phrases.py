@@ -1,5 +1,6 @@
 """Phrase counts and collocations against plain Python over small made-up texts."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -68,6 +69,19 @@ def test_several_tries(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(documents, 10).collect())) == _brute_force(rows, 10, 2000)
 
 
+def test_tries_are_laid_out_by_tasks(spark, monkeypatch):
+    driver = os.getpid()
+
+    def laid_out(keys):
+        assert os.getpid() != driver, "the phrases must not come together in the driver"
+        return DoubleArrayTrie(keys)
+
+    monkeypatch.setattr(phrases, "DoubleArrayTrie", laid_out)
+    rows = _texts()
+    documents = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, phrases.collocations(documents, 10).collect())) == _brute_force(rows, 10, 2000)
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
