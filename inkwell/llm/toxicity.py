@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm.deobfuscation import Restorer, trigram_counts, word_counts
 from inkwell.sources.tables import written
 
-#: Labelled documents that the classifier is fitted on at most, drawn by a hash of their id.
-FIT_DOCUMENTS = 30_000
 #: Words also count by their first 3 to 8 letters, which inflected forms and compounds share.
 STEMS = range(3, 9)
 #: Toxic documents that a feature needs, and its evidence in nats.
@@ -23,14 +23,16 @@ MIN_TOXIC, MIN_EVIDENCE = 3, 7.0
 MAX_FEATURES = 20_000
 #: Features of one task that are counted before they are passed on.
 COUNTED_AT_ONCE = 500_000
+#: Penalty on the squared weights.
+PENALTY = 0.1
 #: Documents scored this high or higher are toxic.
 THRESHOLD = 0.7
 
 
-def features(words: set[bytes]) -> set[bytes]:
-    """Whole words, and word beginnings with a trailing ``*``."""
-    spelled = [w.decode() for w in words]
-    return words.union(*({f"{w[:n]}*".encode() for w in spelled if len(w) > n} for n in STEMS))
+def features(word: bytes) -> tuple[bytes, ...]:
+    """The whole word, and its beginnings with a trailing ``*``."""
+    spelled = word.decode()
+    return word, *(f"{spelled[:n]}*".encode() for n in STEMS if len(spelled) > n)
 
 
 class ToxicityModel:
@@ -38,66 +40,74 @@ class ToxicityModel:
 
     def __init__(self, restorer: Restorer, weights: dict[bytes, float], bias: float):
         self.restorer, self.weights, self.bias = restorer, weights, bias
+        self._known = _known_features(weights)
+
+    def __reduce__(self):
+        return ToxicityModel, (self.restorer, self.weights, self.bias)
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic; every distinct feature counts once."""
-        known = features(self.restorer.words(text)) & self.weights.keys()
+        known = self._known(self.restorer.words(text))
         total = self.bias + sum(self.weights[x] for x in sorted(known))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+def _known_features(names: Collection[bytes]) -> Callable[[Iterable[bytes]], set[bytes]]:
+    """A function that gives the features of words that are among ``names``.
+
+    A feature starts with the same three bytes as its word, so most words are passed over at once.
+    """
+    starts = {name[:3] for name in names}
+    return lambda words: {x for word in words if word[:3] in starts for x in features(word) if x in names}
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
-    fit_documents: int = FIT_DOCUMENTS,
     max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (id and 0/1 label) of some ``documents``.
 
-    The language model that restores disguised words is counted over every document.  The classifier
-    and the list of known words see at most ``fit_documents`` labelled documents; the classifier weighs
-    at most ``max_features`` words and word beginnings.  Toxic and clean documents weigh the same in
-    total, so a score does not sink because toxic ones are rare.  Labels that are NULL are passed over,
-    and of several labels of one id the highest counts.  Without labels every document scores 0.
+    The language model and the list of known words, which restore disguised words, are counted over every
+    document.  The classifier is fitted on every labelled one and weighs at most ``max_features`` words and
+    word beginnings.  Toxic and clean documents weigh the same in total, so a score does not sink because
+    toxic ones are rare.  Labels that are NULL are passed over, and of several labels of one id the highest
+    counts.  Without labels every document scores 0.
     """
-    trigrams = trigram_counts(documents.select(F.col(text_column).alias("text")))
-    drawn = (
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    restorer = Restorer(trigram_counts(texts.select("text")), word_counts(texts))
+    labelled = (
         labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
         .groupBy(F.col(id_column).alias("id"))
-        .agg(F.max(label_column).alias("toxic"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(fit_documents)
+        .agg(F.max(label_column).cast("int").alias("toxic"))
     )
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    fitted = written(texts.join(F.broadcast(drawn), "id").select("toxic", "text"))
-    restorer = Restorer(trigrams, word_counts(fitted))
-    n, toxic = fitted.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not toxic:
-        return ToxicityModel(restorer, {}, -30.0)
-    names = _telling_features(fitted, restorer, n, toxic, max_features)
-    numbers = {name: i for i, name in enumerate(names)}
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def restored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held = [sorted(map(numbers.get, features(restorer.words(t)) & numbers.keys())) for t in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "held": held})
+            words = [b" ".join(restorer.words(text)) for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "words": words})
 
-    rows = fitted.mapInPandas(found, "toxic int, held array<int>").toPandas()
-    weights, bias = _logistic(rows["held"].tolist(), rows["toxic"].to_numpy(float), len(names))
-    return ToxicityModel(restorer, dict(zip(names, weights.tolist())), bias)
+    # Restoring takes longest, so it is done once for all that follows.
+    fitted = written(texts.join(labelled, "id").select("toxic", "text").mapInPandas(restored, "toxic int, words binary"))
+    n, toxic = fitted.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not toxic:
+        return ToxicityModel(restorer, {}, -30.0)
+    names = _telling_features(fitted, n, toxic, max_features)
+    weights, bias = _logistic(fitted, names, n - toxic, toxic)
+    return ToxicityModel(restorer, weights, bias)
 
 
-def _telling_features(fitted: DataFrame, restorer: Restorer, n: int, toxic: int, most: int) -> list[bytes]:
+def _telling_features(fitted: DataFrame, n: int, toxic: int, most: int) -> list[bytes]:
     """Features that toxic documents have markedly more often than others."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
         for batch in batches:
-            for label, text in zip(batch["toxic"], batch["text"]):
-                seen[label > 0].update(features(restorer.words(text)))
+            for label, words in zip(batch["toxic"], batch["words"]):
+                seen[label > 0].update(set().union(*map(features, words.split())))
                 if len(seen[0]) + len(seen[1]) > COUNTED_AT_ONCE:
                     yield from _drained(seen)
         yield from _drained(seen)
@@ -130,22 +140,31 @@ def _drained(seen: tuple[Counter, Counter]) -> Iterator[pd.DataFrame]:
         counts.clear()
 
 
-def _logistic(held: list, labels: np.ndarray, n_features: int, penalty: float = 0.1) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression with squared penalty, by AdaGrad over all rows.
+def _logistic(fitted: DataFrame, names: list[bytes], clean: int, toxic: int) -> tuple[dict[bytes, float], float]:
+    """Weights and bias of a logistic regression with squared penalty over all rows.
 
     Each toxic row counts as often as there are clean rows for it.
     """
-    times = np.where(labels > 0, max(1.0, (labels == 0).sum() / max(1, (labels > 0).sum())), 1.0)
-    row = np.repeat(np.arange(len(held)), [len(x) for x in held])
-    column = np.concatenate([np.asarray(x, int) for x in held]) if len(row) else np.zeros(0, int)
-    weights, steps = np.zeros(n_features + 1), np.full(n_features + 1, 1e-6)
-    for _ in range(400):
-        logit = weights[-1] + np.bincount(row, weights[column], len(held))
-        miss = times * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels)
-        slope = np.append(np.bincount(column, miss[row], n_features) + penalty * weights[:-1], miss.sum())
-        steps += slope**2
-        weights -= 0.5 * slope / np.sqrt(steps)
-    return weights[:-1], float(weights[-1])
+    times = max(1.0, clean / toxic)
+    if not names or not clean:
+        return {}, float(np.log(times * toxic / max(clean, 1e-9)))
+    known = frozenset(names)
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_words = _known_features(known)
+        for batch in batches:
+            held = [[x.decode() for x in of_words(words.split())] for words in batch["words"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "held": held})
+
+    rows = fitted.mapInPandas(found, "toxic int, held array<string>").withColumn(
+        "times", F.when(F.col("toxic") > 0, times).otherwise(1.0)
+    )
+    vectors = CountVectorizerModel.from_vocabulary([x.decode() for x in names], "held", "features").transform(rows)
+    regression = LogisticRegression(
+        labelCol="toxic", weightCol="times", regParam=PENALTY / (clean + times * toxic), standardization=False
+    )
+    model = regression.fit(vectors)
+    return dict(zip(names, model.coefficients.toArray().tolist())), float(model.intercept)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -73,6 +73,18 @@ def test_held_out_documents(spark, model):
     assert [r[0] >= 0.7 for r in odd.select(toxicity(F.col("text"), model)).collect()] == [False, False, False, True]
 
 
+def test_every_labelled_document_counts(spark):
+    # Made-up insults, each in three of 60,000 documents: as many as a word needs to be told.
+    insults = ["numbskull", "blockhead", "dimwit", "nitwit", "halfwit", "dunderhead", "pillock", "muppet"]
+    rude = F.element_at(F.array(*map(F.lit, insults)), (F.col("doc_id") % 8 + 1).cast("int"))
+    documents = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") < 24).cast("int").alias("toxic")
+    ).withColumn("text", F.when(F.col("toxic") > 0, F.concat(F.lit("you "), rude)).otherwise("you and the rain"))
+    model = fit_toxicity(documents, documents.select("doc_id", "toxic"))
+    assert all(model.score(f"the {word}") >= 0.7 for word in insults)
+    assert model.score("you and the rain") < 0.5
+
+
 def test_without_labels(spark):
     documents = spark.createDataFrame([(1, "x")], "doc_id bigint, text string")
     nothing = spark.createDataFrame([(None, 1), (1, None)], "doc_id bigint, toxic int")
