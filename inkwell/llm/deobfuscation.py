@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,8 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.shared import lower_ascii
-
 #: What a writer may have meant by a character, with the cost of the disguise.
 LEET = {
     "0": {"o": 0.5}, "1": {"i": 0.5, "l": 1.5}, "2": {"z": 2.0}, "3": {"e": 0.5}, "4": {"a": 0.5},
@@ -31,8 +31,9 @@ SYMBOLS = 28
 _CLASS = np.zeros(256, np.int32)
 _CLASS[ord("a") : ord("z") + 1] = _CLASS[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 _CLASS[128:] = 27
-#: Bytes of text counted at a time.
-BYTES_AT_ONCE = 1 << 20
+#: Bytes of text counted at a time, and words of one task that are counted before they are passed on.
+BYTES_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 500_000
+_NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 _EDGE = b".,;:?\"'()[]{}<>#%&*~`^=/\\_-"
 #: A letter: a-z, or one of another alphabet in UTF-8.
@@ -73,12 +74,24 @@ def trigram_counts(texts: DataFrame) -> np.ndarray:
 
 def word_counts(texts: DataFrame) -> dict[str, int]:
     """How often the most frequent words occur in the column ``text``."""
-    word = F.explode(F.split(lower_ascii(F.col("text")), r"[\s\p{Punct}]+")).alias("word")
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = Counter()
+        for batch in batches:
+            for text in batch["text"].dropna():
+                seen.update(text.encode().lower().translate(_NO_PUNCTUATION).split())
+                if len(seen) > WORDS_AT_ONCE:
+                    yield pd.DataFrame({"word": [*seen], "n": [*seen.values()]})
+                    seen.clear()
+        yield pd.DataFrame({"word": [*seen], "n": [*seen.values()]})
+
     counts = (
-        texts.select(word)
+        texts.select("text")
+        .mapInPandas(counted, "word binary, n bigint")
+        .select(F.col("word").cast("string").alias("word"), "n")
         .where(F.col("word").rlike(r"^\p{L}{1,%d}$" % LONGEST_WORD))
         .groupBy("word")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= MIN_COUNT)
         .orderBy(F.desc("n"), "word")
         .limit(MAX_WORDS)

@@ -156,7 +156,8 @@ def _logistic(fitted: DataFrame, names: list[bytes], clean: int, toxic: int) ->
             held = [[x.decode() for x in of_words(words.split())] for words in batch["words"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "held": held})
 
-    rows = fitted.mapInPandas(found, "toxic int, held array<string>").withColumn(
+    # The regression reads its rows several times.
+    rows = written(fitted.mapInPandas(found, "toxic int, held array<string>")).withColumn(
         "times", F.when(F.col("toxic") > 0, times).otherwise(1.0)
     )
     vectors = CountVectorizerModel.from_vocabulary([x.decode() for x in names], "held", "features").transform(rows)
