@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from inkwell.operators.merge import dense_ids
+from inkwell.operators.merge import dense_ids, missing_ids
 from inkwell.operators.sequence import with_last_matching_before, with_previous
 
 STATUSES = ["sent", "delivered", "completed", "declined", None]
@@ -61,3 +61,10 @@ def test_dense_ids_follow_order(spark):
     ids = {r.name: r.id for r in got}
     ordered = [name for name, _, _ in sorted(rows, key=lambda r: (r[1], r[2]))]
     assert [ids[n] for n in ordered] == list(range(42, 42 + len(rows)))
+
+
+def test_rows_keep_the_ids_they_have(spark):
+    rows = [(i, 1000 + i if i % 3 else None) for i in random.Random(5).sample(range(3000), 3000)]
+    df = spark.createDataFrame(rows, "place int, id bigint").repartition(7)
+    got = {r.place: r.id for r in missing_ids(df, F.col("place").asc(), 41).collect()}
+    assert got == {i: 1000 + i if i % 3 else 42 + i // 3 for i in range(3000)}
