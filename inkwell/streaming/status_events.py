@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from inkwell.operators.documents import classify_documents, map_envelopes
 from inkwell.operators.feed import ARRIVAL, explode_documents, parse_pages
-from inkwell.sources.schemas import ENVELOPE_PAGES
+from inkwell.streaming.keyed import landing_pages, start_keyed
 
 EVENTS = (
     "fetched_at timestamp_ntz, start_position int, position int, envelope_id string, "
@@ -26,13 +26,21 @@ EVENTS = (
 
 def status_changes(key: tuple, documents: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Events of one envelope's new documents, which may come in any order within a micro-batch."""
-    rows = pd.concat(documents).sort_values(ARRIVAL, ignore_index=True)
+    rows = pd.concat(documents)
+    if len(rows) > 1:
+        rows = rows.sort_values(ARRIVAL)
     now = [None if pd.isna(status) else status for status in rows["status"]]
     before = [state.get[0] if state.exists else None, *now[:-1]]
     first = [not state.exists, *[False] * (len(now) - 1)]
     state.update((now[-1],))
-    events = rows[ARRIVAL].assign(envelope_id=key[0], first_seen=first, from_status=before, to_status=now)
-    yield events[[new or old != status for new, old, status in zip(first, before, now)]]
+    kept = [i for i, (new, old, status) in enumerate(zip(first, before, now)) if new or old != status]
+    # Most envelopes have one document and often no event, so tables are made only for events.
+    if kept:
+        yield pd.DataFrame(
+            {c: rows[c].array[kept] for c in ARRIVAL}
+            | {"envelope_id": key[0]}
+            | {c: [v[i] for i in kept] for c, v in (("first_seen", first), ("from_status", before), ("to_status", now))}
+        )
 
 
 def status_events(pages: DataFrame) -> DataFrame:
@@ -50,6 +58,6 @@ def start_status_events(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Append the events of all pages that have landed in ``landing_dir`` to the table at ``out_dir``, then stop."""
-    pages = spark.readStream.schema(ENVELOPE_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-    out = status_events(pages).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
-    return out.outputMode("append").trigger(availableNow=True).start(out_dir)
+    out = status_events(landing_pages(spark, landing_dir, files_per_batch)).writeStream.format("parquet")
+    out = out.option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True)
+    return start_keyed(spark, lambda: out.start(out_dir))
