@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,10 @@ STEMS = range(3, 9)
 MIN_TOXIC, MIN_EVIDENCE = 3, 7.0
 #: Features that the classifier weighs at most, those with most evidence first.
 MAX_FEATURES = 20_000
-#: Features of one task that are counted before they are passed on.
-COUNTED_AT_ONCE = 500_000
+#: Documents whose features are counted at a time.
+COUNTED_AT_ONCE = 5_000
+#: Bits of the hashes by which labelled documents are told before they are moved.
+HASH_BITS = 26
 #: Penalty on the squared weights.
 PENALTY = 0.1
 #: Documents scored this high or higher are toxic.
@@ -55,10 +58,24 @@ class ToxicityModel:
 def _known_features(names: Collection[bytes]) -> Callable[[Iterable[bytes]], set[bytes]]:
     """A function that gives the features of words that are among ``names``.
 
-    A feature starts with the same three bytes as its word, so most words are passed over at once.
+    Of a word only beginnings are tried that have the length of a known one with the same three bytes.
     """
-    starts = {name[:3] for name in names}
-    return lambda words: {x for word in words if word[:3] in starts for x in features(word) if x in names}
+    whole = frozenset(names)
+    stems = {name[:-1]: name for name in names if name.endswith(b"*")}
+    lengths = defaultdict(set)
+    for stem in stems:
+        lengths[stem[:3]].add(len(stem))
+    lengths = {start: tuple(n) for start, n in lengths.items()}
+
+    def known(words: Iterable[bytes]) -> set[bytes]:
+        found = set(whole.intersection(words))
+        for word in words:
+            for n in lengths.get(word[:3], ()):
+                if len(word) > n and word[:n] in stems:
+                    found.add(stems[word[:n]])
+        return found
+
+    return known
 
 
 def fit_toxicity(
@@ -91,7 +108,8 @@ def fit_toxicity(
             yield pd.DataFrame({"toxic": batch["toxic"], "words": words})
 
     # Restoring takes longest, so it is done once for all that follows.
-    fitted = written(texts.join(labelled, "id").select("toxic", "text").mapInPandas(restored, "toxic int, words binary"))
+    chosen = _likely_among(texts, labelled).join(labelled, "id").select("toxic", "text")
+    fitted = written(chosen.mapInPandas(restored, "toxic int, words binary"))
     n, toxic = fitted.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic:
         return ToxicityModel(restorer, {}, -30.0)
@@ -104,13 +122,10 @@ def _telling_features(fitted: DataFrame, n: int, toxic: int, most: int) -> list[
     """Features that toxic documents have markedly more often than others."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = (Counter(), Counter())
         for batch in batches:
-            for label, words in zip(batch["toxic"], batch["words"]):
-                seen[label > 0].update(set().union(*map(features, words.split())))
-                if len(seen[0]) + len(seen[1]) > COUNTED_AT_ONCE:
-                    yield from _drained(seen)
-        yield from _drained(seen)
+            for i in range(0, len(batch), COUNTED_AT_ONCE):
+                some = batch[i : i + COUNTED_AT_ONCE]
+                yield from _feature_counts(some["toxic"].to_numpy() > 0, [words.split() for words in some["words"]])
 
     rate = toxic / n
     clean = F.col("n") - F.col("toxic")
@@ -132,12 +147,39 @@ def _telling_features(fitted: DataFrame, n: int, toxic: int, most: int) -> list[
     ]
 
 
-def _drained(seen: tuple[Counter, Counter]) -> Iterator[pd.DataFrame]:
-    """The counts so far as rows; counting starts anew."""
-    for label, counts in enumerate(seen):
-        n = list(counts.values())
-        yield pd.DataFrame({"feature": list(counts), "toxic": n if label else 0, "n": n})
-        counts.clear()
+def _feature_counts(toxic: np.ndarray, documents: list[list[bytes]]) -> Iterator[pd.DataFrame]:
+    """How many of the documents, whose words are distinct, have each feature, and how many of them are toxic."""
+    document = np.repeat(np.arange(len(documents)), [len(words) for words in documents])
+    held, words = pd.factorize(np.array([*chain.from_iterable(documents)], object))
+    yield _tally(words, held, toxic[document])
+    spelled = [word.decode() for word in words]
+    for n in STEMS:
+        # Words that are not longer have no beginning of this length: -1.
+        of_word, stems = pd.factorize(np.array([f"{word[:n]}*" if len(word) > n else None for word in spelled], object))
+        found = of_word[held]
+        # Words of a document may share a beginning, which counts once.
+        pairs = np.unique(found[found >= 0] * len(documents) + document[found >= 0])
+        stem, owner = np.divmod(pairs, max(len(documents), 1))
+        yield _tally([x.encode() for x in stems], stem, toxic[owner])
+
+
+def _tally(names: Collection[bytes], held: np.ndarray, toxic: np.ndarray) -> pd.DataFrame:
+    count = [np.bincount(x, minlength=len(names)) for x in (held[toxic], held)]
+    return pd.DataFrame({"feature": [*names], "toxic": count[0], "n": count[1]})
+
+
+def _likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``id`` is not in ``ids``, so that a join moves few texts in vain.
+
+    One bit tells whether any of the ids has a certain hash.  The table of bits has a bounded size.
+    """
+    if texts.schema["id"].dataType != ids.schema["id"].dataType:
+        return texts  # equal ids of different types have different hashes
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - HASH_BITS)
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    bits = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("row")).agg(F.bit_or(bit).alias("bits"))
+    hashed = texts.withColumn("place", place).withColumn("row", F.shiftright("place", 6))
+    return hashed.join(F.broadcast(bits), "row").where(F.col("bits").bitwiseAND(bit) != 0).select(texts.columns)
 
 
 def _logistic(fitted: DataFrame, names: list[bytes], clean: int, toxic: int) -> tuple[dict[bytes, float], float]:

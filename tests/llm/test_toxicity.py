@@ -1,12 +1,14 @@
 """Restoring disguised words, and scores on held-out documents."""
 
+from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from inkwell.llm.deobfuscation import Restorer, trigram_counts
-from inkwell.llm.toxicity import fit_toxicity, toxicity
+from inkwell.llm.toxicity import _feature_counts, _known_features, _likely_among, features, fit_toxicity, toxicity
 
 PLAIN = "the weather report says that rain and wind will reach the coast before the evening and people stay home".split()
 # Mild made-up insults stand for toxic words.
@@ -90,3 +92,31 @@ def test_without_labels(spark):
     nothing = spark.createDataFrame([(None, 1), (1, None)], "doc_id bigint, toxic int")
     assert fit_toxicity(documents, nothing).score("x") < 0.01
     assert isinstance(fit_toxicity(documents.limit(0), nothing).restorer, Restorer)
+
+
+def test_features_count_once_for_each_document():
+    draw = Random(3)
+    documents = [[w.encode() for w in {draw.choice(PLAIN) + draw.choice(("", "s", "ing", "é")) for _ in range(9)}] for _ in range(40)]
+    toxic = np.array([i % 3 == 0 for i in range(41)])
+    seen = Counter(x for words in documents for x in set().union(*map(features, words)))
+    rude = Counter(x for words in documents[::3] for x in set().union(*map(features, words)))
+    counted = [row for part in _feature_counts(toxic, [*documents, []]) for row in part.itertuples(index=False)]
+    assert {row.feature: (row.toxic, row.n) for row in counted} == {x: (rude[x], n) for x, n in seen.items()}
+    assert len(counted) == len(seen)
+
+
+def test_known_features_are_those_of_the_words():
+    words = [f"{a}{b}".encode() for a in ("crétin", "créa", "rain", "ra", "éé", *PLAIN) for b in ("", "s", "ing", "é", "éés")]
+    every = sorted({x for word in words for x in features(word)})
+    names = set(Random(4).sample(every, len(every) // 2))
+    known = _known_features(names)
+    for word in words:
+        assert known([word]) == names & set(features(word)), word
+    assert known(words) == names
+
+
+def test_few_texts_move_that_have_no_label(spark):
+    texts = spark.range(20_000).selectExpr("id - 9000 AS id", "'x' AS text")
+    labelled = texts.where("id % 10 = 0").select("id")
+    kept = [r.id for r in _likely_among(texts, labelled).collect()]
+    assert {r.id for r in labelled.collect()} <= set(kept) and len(kept) == len(set(kept)) < 2_100
