@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from inkwell.operators.merge import overlay
 from inkwell.plans.sync import apply_batch
 from inkwell.sources.store import StoredTables, SyncStore
 from inkwell.sources.tables import empty_table, read_table
@@ -102,3 +103,13 @@ def test_empty_store(spark):
     store.compact()
     assert store.remove_outdated() == []
     assert store.current().envelopes.schema == empty_table(spark, "envelopes").schema
+
+
+def test_reading_changed_rows_broadcasts_no_keys(spark):
+    table = spark.createDataFrame([(1, "a", "old"), (2, "b", "old"), (3, None, "old")], "id int, k string, v string")
+    changes = spark.createDataFrame(
+        [(1, "a", "new", 1), (1, "a", "newer", 2), (3, None, None, 1)], "id int, k string, v string, version bigint"
+    )
+    current = overlay(table, changes, ["k"])
+    assert {tuple(r) for r in current.collect()} == {(1, "a", "newer"), (2, "b", "old"), (3, None, None)}
+    assert "Broadcast" not in current._jdf.queryExecution().executedPlan().toString()
