@@ -71,7 +71,9 @@ def choose_collections(docs: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("recipients").alias("cv"),
     )
     needing = docs.where("NOT embedded").select(*kept)
-    wanted = latest_responses(responses.join(needing.select("envelope_id").distinct(), "envelope_id", "left_semi"))
+    # Not broadcast: each sync run would pass its responses through the driver.
+    ids = needing.select("envelope_id").distinct().hint("merge")
+    wanted = latest_responses(responses.join(ids, "envelope_id", "left_semi")).hint("merge")
     fetched = F.col("response_body").isNotNull()
     looked_up = read_bodies(needing.join(wanted, "envelope_id", "left")).select(
         *kept,
